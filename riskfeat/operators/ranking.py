@@ -1,14 +1,16 @@
-"""Global ranks and exact order statistics without a single-partition window.
+"""Global ranks, running sums and exact order statistics without a
+single-partition window.
 
 A window ``OVER (ORDER BY x)`` with no partition moves every row into one task.
-Instead rows are range-partitioned on the sort key and sorted inside each
-partition; each row's position is its partition's offset (the row counts of
-the earlier partitions, a table with one row per partition, broadcast) plus its
-index inside the partition. The work is one sort spread over the cluster.
-
-Hot values: callers that may see one value repeated across a large share of
-rows add a row-level tie breaker (``salted_order``) so the range partitioner can
-split the ties over many partitions.
+Instead the sort key space is cut into buckets at boundaries taken from a
+small sample (one boundary per bucket, collected once, so every later pass
+sees the same cut); the weight of each bucket is totalled, the totals (one row
+per bucket) are turned into offsets and broadcast, and the running sum inside
+a bucket is an ordinary window partitioned by bucket.
+
+Hot values: callers collapse equal sort keys into one weighted row first
+(``exact_quantiles``, ``exact_auc``), so a value repeated across a large share
+of the rows becomes a single row and cannot overload a bucket.
 """
 
 from __future__ import annotations
@@ -18,59 +20,107 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
-
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def with_position(
+# Sampled keys per bucket used to place the boundaries.
+_SAMPLES_PER_BUCKET = 64
+
+
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _boundaries(keyed: DataFrame, keys: list[str], buckets: int) -> list[tuple]:
+    """Up to ``buckets - 1`` sorted, distinct key tuples from a sample."""
+    if buckets <= 1:
+        return []
+    n = keyed.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / n)
+    sample = keyed.select(*keys).sample(False, fraction, seed=20170405) if fraction < 1.0 else keyed.select(*keys)
+    rows = [tuple(r) for r in sample.orderBy(*keys).collect()]
+    if not rows:
+        return []
+    picked = []
+    for i in range(1, buckets):
+        t = rows[min(len(rows) - 1, (i * len(rows)) // buckets)]
+        if not picked or t != picked[-1]:
+            picked.append(t)
+    return picked
+
+
+def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of boundaries at or below ``key``, by binary search over
+    ``bounds[lo:hi]`` (an expression of depth log2 of the bucket count)."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
+
+
+def with_running_sum(
     df: DataFrame,
     order: Sequence[Column],
-    pos_col: str = "_pos",
+    weight: Column | None = None,
+    before_col: str = "_before",
     total_col: str | None = None,
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Add the 0-based position of each row in the total order ``order``.
+    """Add the sum of ``weight`` (default 1) over all rows strictly before
+    each row in the order ``order``.
 
-    With a total order (ties broken down to a unique key) the positions are a
-    fixed function of the data, whatever the input partitioning. With ties the
-    tied rows share a run of positions in arbitrary order. ``total_col``, when
-    given, also carries the total row count.
+    Rows with equal keys are ordered arbitrarily among themselves, so callers
+    that need a fixed answer give distinct keys (or collapse ties into
+    weights). ``total_col`` also carries the total weight.
     """
-    keyed = df.select(*df.columns, *[o.alias(f"_k{i}") for i, o in enumerate(order)])
-    keys = [F.col(f"_k{i}") for i in range(len(order))]
-    ordered = (
-        keyed.repartitionByRange(_partitions(df, partitions), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_rid", _LOCAL_BITS))
+    keys = [f"_k{i}" for i in range(len(order))]
+    keyed = df.select(
+        *df.columns,
+        *[o.alias(k) for o, k in zip(order, keys)],
+        (weight if weight is not None else F.lit(1)).cast("long").alias("_w"),
     )
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select("_pid", (F.sum("_n").over(w) - F.col("_n")).alias("_off"))
+    types = {f.name: f.dataType for f in keyed.schema.fields}
+    bounds = _boundaries(keyed, keys, _buckets(df, buckets))
+    key_struct = F.struct(*[F.col(k) for k in keys])
+    bound_structs = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for v, k in zip(b, keys)]) for b in bounds]
+    bucketed = keyed.withColumn("_b", _bucket_of(key_struct, bound_structs, 0, len(bound_structs)))
+    totals = bucketed.groupBy("_b").agg(F.sum("_w").alias("_bw"))
+    # one row per bucket: bounded by the bucket count, safe to broadcast
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select("_b", (F.sum("_bw").over(upto) - F.col("_bw")).alias("_off"))
     if total_col:
-        offsets = counts.select(
-            "_pid",
-            (F.sum("_n").over(w) - F.col("_n")).alias("_off"),
-            F.sum("_n").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(total_col),
+        everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        offsets = totals.select(
+            "_b",
+            (F.sum("_bw").over(upto) - F.col("_bw")).alias("_off"),
+            F.sum("_bw").over(everything).alias(total_col),
         )
-    local = F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    out = ordered.join(F.broadcast(offsets), "_pid").select(
+    inside = Window.partitionBy("_b").orderBy(*[F.col(k) for k in keys]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = bucketed.withColumn("_local", F.sum("_w").over(inside) - F.col("_w"))
+    out = local.join(F.broadcast(offsets), "_b").select(
         *df.columns,
-        (F.col("_off") + local).alias(pos_col),
+        (F.col("_off") + F.col("_local")).alias(before_col),
         *([F.col(total_col)] if total_col else []),
     )
     return out
 
 
-def salted_order(*cols: Column, seed: int = 17) -> list[Column]:
-    """Sort key ``cols`` plus a row-level salt so hot ties spread over partitions."""
-    return [*cols, F.rand(seed)]
+def with_position(
+    df: DataFrame,
+    order: Sequence[Column],
+    pos_col: str = "_pos",
+    total_col: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add the 0-based position of each row in the order ``order``.
+
+    With distinct keys the positions are a fixed function of the data,
+    whatever the partitioning or row order.
+    """
+    return with_running_sum(df, order, None, pos_col, total_col, buckets)
 
 
 def exact_quantiles(
@@ -78,44 +128,55 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Quantiles with linear interpolation between order statistics.
 
-    For each group with n non-null values, quantile p is taken at position
-    p (n - 1) of the sorted values, interpolating between its floor and ceiling.
-    Returns ``group_cols + [prob, quantile, n]``; groups without values are absent.
-    One distributed sort of the values; the targets table has one row per
-    group and probability.
+    For a group with n non-null values, quantile p sits at position p (n - 1)
+    of the sorted values, interpolated between its floor and ceiling. Equal
+    values are first collapsed to (value, count), so the sort handles distinct
+    values only. ``group_cols`` must have few distinct values (columns, labels,
+    models): the lookup table of one row per group and probability is
+    broadcast. Returns ``group_cols + [prob, quantile, n]``.
     """
     groups = list(group_cols)
     vals = df.select(*groups, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = with_position(vals, salted_order(*[F.col(g) for g in groups], F.col("_v")), partitions=partitions)
-    stats = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
+    if not groups:
+        vals, groups = vals.withColumn("_nogroup", F.lit(0)), ["_nogroup"]
+    counted = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = with_running_sum(counted, [*[F.col(g) for g in groups], F.col("_v")], F.col("_c"), "_before", buckets=buckets)
+    stats = ranked.groupBy(*groups).agg(F.sum("_c").alias("_n"), F.min("_before").alias("_start"))
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = stats.select(*groups, "_n", "_start", F.explode(prob_arr).alias("prob")).select(
-        *groups,
-        "_n",
-        "_start",
-        "prob",
-        (F.col("prob") * (F.col("_n") - 1)).alias("_at"),
+    targets = stats.select(*groups, "_n", "_start", F.explode(prob_arr).alias("prob"))
+    targets = targets.withColumn("_at", F.col("prob") * (F.col("_n") - 1)).select(
+        "*", F.floor("_at").cast("long").alias("_lo"), F.ceil("_at").cast("long").alias("_hi")
     )
-    targets = targets.select(
-        "*",
-        F.floor("_at").cast("long").alias("_lo"),
-        F.ceil("_at").cast("long").alias("_hi"),
-    )
-    needed = targets.select(*groups, "_start", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_k")).select(
-        *groups, (F.col("_start") + F.col("_k")).alias("_pos")
-    )
-    picked = ranked.join(needed, [*groups, "_pos"], "inner").groupBy(*groups, "_pos").agg(F.first("_v").alias("_v"))
-    lo = picked.select(*groups, F.col("_pos").alias("_plo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*groups, F.col("_pos").alias("_phi"), F.col("_v").alias("_vhi"))
-    t = targets.withColumn("_plo", F.col("_start") + F.col("_lo")).withColumn("_phi", F.col("_start") + F.col("_hi"))
-    out = t.join(lo, [*groups, "_plo"]).join(hi, [*groups, "_phi"])
+    rel = ranked.select(*groups, "_v", "_c", "_before")
+    gnames = [f"_t{i}" for i in range(len(groups))]
+
+    def value_at(rank_col: str, name: str) -> DataFrame:
+        # one row per group and probability; groups are low-cardinality by contract
+        t = F.broadcast(
+            targets.select(
+                *[F.col(g).alias(a) for g, a in zip(groups, gnames)],
+                F.col("prob").alias("_tprob"),
+                (F.col("_start") + F.col(rank_col)).alias("_abs"),
+            )
+        )
+        cond = [F.col(g).eqNullSafe(F.col(a)) for g, a in zip(groups, gnames)]
+        cond += [F.col("_before") <= F.col("_abs"), F.col("_abs") < F.col("_before") + F.col("_c")]
+        joined = rel.join(t, cond)
+        return joined.select(*[F.col(a) for a in gnames], F.col("_tprob"), F.col("_v").alias(name))
+
+    lo = value_at("_lo", "_vlo")
+    hi = value_at("_hi", "_vhi").withColumnRenamed("_tprob", "_hprob")
+    for a in gnames:
+        hi = hi.withColumnRenamed(a, f"{a}h")
+    out = targets.join(lo, [F.col(g).eqNullSafe(F.col(a)) for g, a in zip(groups, gnames)] + [F.col("prob") == F.col("_tprob")])
+    out = out.join(hi, [F.col(g).eqNullSafe(F.col(f"{a}h")) for g, a in zip(groups, gnames)] + [F.col("prob") == F.col("_hprob")])
     frac = F.col("_at") - F.col("_lo")
     return out.select(
-        *groups,
+        *[g for g in groups if g != "_nogroup"],
         "prob",
         (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("quantile"),
         F.col("_n").alias("n"),
@@ -127,32 +188,27 @@ def exact_auc(
     label_col: str,
     score_col: str,
     group_cols: Sequence[str] = (),
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs in
     which the positive scores higher, ties counting one half.
 
-    Computed as the Mann-Whitney statistic from mid-ranks: one distributed sort
-    of the scores, then aggregates. Returns ``group_cols + [positives,
-    negatives, auc]``; auc is null when a class is empty.
+    Computed as the Mann-Whitney statistic from mid-ranks over distinct
+    scores. Returns ``group_cols + [positives, negatives, auc]``; auc is null
+    when a class is empty.
     """
     groups = list(group_cols)
     base = df.select(
         *groups, F.col(score_col).cast("double").alias("_s"), F.col(label_col).cast("int").alias("_y")
     ).where(F.col("_s").isNotNull() & F.col("_y").isNotNull())
-    ranked = with_position(base, salted_order(*[F.col(g) for g in groups], F.col("_s")), partitions=partitions)
-    ties = ranked.groupBy(*groups, "_s").agg(
-        F.min("_pos").alias("_first"),
-        F.max("_pos").alias("_last"),
-        F.sum("_y").alias("_p"),
-        F.count(F.lit(1)).alias("_c"),
-    )
-    per_group = ties.groupBy(*groups).agg(
-        F.min("_first").alias("_start"),
+    ties = base.groupBy(*groups, "_s").agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_p"))
+    ranked = with_running_sum(ties, [*[F.col(g) for g in groups], F.col("_s")], F.col("_c"), "_before", buckets=buckets)
+    per_group = ranked.groupBy(*groups).agg(
+        F.min("_before").alias("_start"),
         F.sum("_p").alias("positives"),
         (F.sum("_c") - F.sum("_p")).alias("negatives"),
-        # sum over tie blocks of positives * mid-rank (absolute, 1-based)
-        F.sum(F.col("_p") * ((F.col("_first") + F.col("_last")) / 2.0 + 1.0)).alias("_rank_sum"),
+        # positives of each tie block times the block's 1-based mid-rank (absolute)
+        F.sum(F.col("_p") * (F.col("_before") + (F.col("_c") + 1) / 2.0)).alias("_rank_sum"),
     )
     p, n = F.col("positives"), F.col("negatives")
     u = F.col("_rank_sum") - p * F.col("_start") - p * (p + 1) / 2.0

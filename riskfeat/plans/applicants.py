@@ -179,3 +179,73 @@ def family_fill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskfeat.plans.features import HISTORY_PREFIXES, applicant_feature_matrix
 
     return family_fill(applicant_feature_matrix(spark, data_dir), HISTORY_PREFIXES)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+APPLICATION_CATEGORY_RULES_SQL = """
+WITH b AS (
+  SELECT SK_ID_CURR, NAME_TYPE_SUITE, NAME_INCOME_TYPE, OCCUPATION_TYPE, HOUSETYPE_MODE, WALLSMATERIAL_MODE,
+         EMERGENCYSTATE_MODE FROM application_train
+  UNION ALL
+  SELECT SK_ID_CURR, NAME_TYPE_SUITE, NAME_INCOME_TYPE, OCCUPATION_TYPE, HOUSETYPE_MODE, WALLSMATERIAL_MODE,
+         EMERGENCYSTATE_MODE FROM application_test
+)
+SELECT SK_ID_CURR,
+  CASE WHEN NAME_TYPE_SUITE IS NULL OR NAME_TYPE_SUITE IN ('Other_A', 'Other_B') THEN 'Other' ELSE NAME_TYPE_SUITE END
+    AS NAME_TYPE_SUITE,
+  CASE WHEN NAME_INCOME_TYPE = 'Unemployed' THEN 'Unemployed'
+       WHEN OCCUPATION_TYPE IS NOT NULL THEN OCCUPATION_TYPE
+       WHEN NAME_INCOME_TYPE = 'Pensioner' THEN 'Pensioner' ELSE 'Laborers' END AS OCCUPATION_TYPE,
+  CASE WHEN HOUSETYPE_MODE = 'block of flats' THEN 'block of flats' ELSE 'not block of flats' END AS HOUSETYPE_MODE,
+  coalesce(WALLSMATERIAL_MODE, 'Unknown') AS WALLSMATERIAL_MODE,
+  coalesce(EMERGENCYSTATE_MODE, 'Unknown') AS EMERGENCYSTATE_MODE
+FROM b
+"""
+
+# Applicant columns named by the reference SQL below.
+APPLICANT_NUMERIC_COLUMNS = (
+    "TARGET", "CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "DAYS_BIRTH",
+    "DAYS_EMPLOYED", "DAYS_ID_PUBLISH", "OWN_CAR_AGE", "REGION_RATING_CLIENT", "EXT_SOURCE_1", "EXT_SOURCE_2",
+    "EXT_SOURCE_3", "APARTMENTS_AVG", "AMT_REQ_CREDIT_BUREAU_YEAR",
+)
+APPLICANT_STRING_COLUMNS = (
+    "NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "NAME_TYPE_SUITE", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE",
+    "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE", "OCCUPATION_TYPE", "ORGANIZATION_TYPE", "FONDKAPREMONT_MODE",
+    "HOUSETYPE_MODE", "WALLSMATERIAL_MODE", "EMERGENCYSTATE_MODE",
+)
+_NUM = ", ".join(APPLICANT_NUMERIC_COLUMNS)
+_NUM_AS_DOUBLE = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in APPLICANT_NUMERIC_COLUMNS)
+_STR = ", ".join(APPLICANT_STRING_COLUMNS)
+
+UNPIVOT_LONG_SQL = f"""
+SELECT SK_ID_CURR, variable, value
+FROM (SELECT SK_ID_CURR, {_NUM_AS_DOUBLE} FROM application_train)
+UNPIVOT INCLUDE NULLS (value FOR variable IN ({_NUM}))
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH b AS (
+  SELECT SK_ID_CURR, {_STR} FROM application_train
+  UNION ALL SELECT SK_ID_CURR, {_STR} FROM application_test
+),
+l AS (SELECT SK_ID_CURR, col, v FROM b UNPIVOT INCLUDE NULLS (v FOR col IN ({_STR}))),
+vocab AS (SELECT DISTINCT col, v FROM l WHERE v IS NOT NULL UNION ALL SELECT DISTINCT col, NULL FROM l),
+ids AS (SELECT DISTINCT SK_ID_CURR FROM b)
+SELECT ids.SK_ID_CURR, vocab.col || '_' || coalesce(vocab.v, 'nan') AS feature,
+       CAST(CASE WHEN l.v IS NOT DISTINCT FROM vocab.v THEN 1 ELSE 0 END AS INTEGER) AS value
+FROM ids CROSS JOIN vocab JOIN l ON l.SK_ID_CURR = ids.SK_ID_CURR AND l.col = vocab.col
+"""
+
+MODE_IMPUTE_SQL = f"""
+WITH l AS (SELECT col, v FROM (SELECT {_STR} FROM application_train) UNPIVOT (v FOR col IN ({_STR}))),
+c AS (SELECT col, v, count(*) AS n FROM l GROUP BY ALL),
+m AS (SELECT col, arg_min(v, (-n, v)) AS mode FROM c GROUP BY col),
+t AS (
+  SELECT SK_ID_CURR, col, v FROM (SELECT SK_ID_CURR, {_STR} FROM application_test)
+  UNPIVOT INCLUDE NULLS (v FOR col IN ({_STR}))
+),
+f AS (SELECT t.SK_ID_CURR, t.col, coalesce(t.v, m.mode) AS v FROM t LEFT JOIN m USING (col))
+SELECT SK_ID_CURR, {", ".join(f"max(v) FILTER (WHERE col = '{c}') AS {c}" for c in APPLICANT_STRING_COLUMNS)}
+FROM f GROUP BY SK_ID_CURR
+"""

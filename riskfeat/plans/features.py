@@ -275,3 +275,69 @@ def applicant_feature_matrix(
 
 def name_mapping_json(mapping: dict[str, str]) -> str:
     return json.dumps(mapping, sort_keys=True)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+BUREAU_LOAN_STATUS_FEATURES_SQL = """
+WITH l AS (SELECT SK_ID_BUREAU, max(MONTHS_BALANCE) AS m FROM bureau_balance GROUP BY SK_ID_BUREAU),
+latest AS (
+  SELECT b.SK_ID_BUREAU, l.m,
+    max(CASE WHEN STATUS = '0' THEN 1 ELSE 0 END) AS s0, max(CASE WHEN STATUS = '1' THEN 1 ELSE 0 END) AS s1,
+    max(CASE WHEN STATUS = '2' THEN 1 ELSE 0 END) AS s2, max(CASE WHEN STATUS = '3' THEN 1 ELSE 0 END) AS s3,
+    max(CASE WHEN STATUS = '4' THEN 1 ELSE 0 END) AS s4, max(CASE WHEN STATUS = '5' THEN 1 ELSE 0 END) AS s5,
+    max(CASE WHEN STATUS = 'C' THEN 1 ELSE 0 END) AS sc, max(CASE WHEN STATUS = 'X' THEN 1 ELSE 0 END) AS sx
+  FROM bureau_balance b JOIN l ON b.SK_ID_BUREAU = l.SK_ID_BUREAU AND b.MONTHS_BALANCE = l.m
+  GROUP BY b.SK_ID_BUREAU, l.m
+),
+tot AS (
+  SELECT SK_ID_BUREAU, count(*) AS n,
+    count(*) FILTER (WHERE STATUS = '0') AS t0, count(*) FILTER (WHERE STATUS = '1') AS t1,
+    count(*) FILTER (WHERE STATUS = '2') AS t2, count(*) FILTER (WHERE STATUS = '3') AS t3,
+    count(*) FILTER (WHERE STATUS = '4') AS t4, count(*) FILTER (WHERE STATUS = '5') AS t5,
+    count(*) FILTER (WHERE STATUS = 'C') AS tc, count(*) FILTER (WHERE STATUS = 'X') AS tx
+  FROM bureau_balance GROUP BY SK_ID_BUREAU
+)
+SELECT tot.SK_ID_BUREAU,
+  n AS bureau_balance_MONTH_COUNT,
+  t0 AS bureau_balance_total_STATUS_0, t1 AS bureau_balance_total_STATUS_1, t2 AS bureau_balance_total_STATUS_2,
+  t3 AS bureau_balance_total_STATUS_3, t4 AS bureau_balance_total_STATUS_4, t5 AS bureau_balance_total_STATUS_5,
+  tc AS bureau_balance_total_STATUS_C, tx AS bureau_balance_total_STATUS_X,
+  CAST(s0 AS INTEGER) AS bureau_balance_latest_STATUS_0, CAST(s1 AS INTEGER) AS bureau_balance_latest_STATUS_1,
+  CAST(s2 AS INTEGER) AS bureau_balance_latest_STATUS_2, CAST(s3 AS INTEGER) AS bureau_balance_latest_STATUS_3,
+  CAST(s4 AS INTEGER) AS bureau_balance_latest_STATUS_4, CAST(s5 AS INTEGER) AS bureau_balance_latest_STATUS_5,
+  CAST(sc AS INTEGER) AS bureau_balance_latest_STATUS_C, CAST(sx AS INTEGER) AS bureau_balance_latest_STATUS_X,
+  -m AS bureau_balance_age_of_latest_bureau_loan_status,
+  CAST(greatest(s2, s3, s4, s5) AS INTEGER) AS bureau_balance_latest_in_arrears,
+  CAST(greatest(s4, s5) AS INTEGER) AS bureau_balance_latest_in_default
+FROM tot JOIN latest USING (SK_ID_BUREAU)
+"""
+
+INSTALLMENTS_FEATURES_SQL = """
+WITH raw AS (
+  SELECT SK_ID_CURR, SK_ID_PREV,
+    CAST(NUM_INSTALMENT_VERSION AS DOUBLE) AS NUM_INSTALMENT_VERSION,
+    CAST(NUM_INSTALMENT_NUMBER AS DOUBLE) AS NUM_INSTALMENT_NUMBER,
+    CAST(DAYS_INSTALMENT AS DOUBLE) AS DAYS_INSTALMENT,
+    CASE WHEN isnan(DAYS_ENTRY_PAYMENT) THEN NULL ELSE DAYS_ENTRY_PAYMENT END AS DAYS_ENTRY_PAYMENT,
+    CASE WHEN isnan(AMT_INSTALMENT) THEN NULL ELSE AMT_INSTALMENT END AS AMT_INSTALMENT,
+    CASE WHEN isnan(AMT_PAYMENT) THEN NULL ELSE AMT_PAYMENT END AS AMT_PAYMENT
+  FROM installments_payments
+),
+l AS (
+  SELECT SK_ID_CURR, SK_ID_PREV, col, x FROM raw UNPIVOT INCLUDE NULLS (x FOR col IN (NUM_INSTALMENT_VERSION,
+    NUM_INSTALMENT_NUMBER, DAYS_INSTALMENT, DAYS_ENTRY_PAYMENT, AMT_INSTALMENT, AMT_PAYMENT))
+),
+one AS (
+  SELECT SK_ID_CURR, SK_ID_PREV, col, avg(x) AS "mean", coalesce(sum(x), 0) AS "sum", min(x) AS "min", max(x) AS "max"
+  FROM l GROUP BY ALL
+),
+one_long AS (SELECT SK_ID_CURR, col, s1, v FROM one UNPIVOT INCLUDE NULLS (v FOR s1 IN ("mean", "sum", "min", "max"))),
+two AS (
+  SELECT SK_ID_CURR, col, s1, avg(v) AS "mean", coalesce(sum(v), 0) AS "sum", min(v) AS "min", max(v) AS "max"
+  FROM one_long GROUP BY ALL
+),
+two_long AS (SELECT SK_ID_CURR, col, s1, s2, value FROM two UNPIVOT INCLUDE NULLS (value FOR s2 IN ("mean", "sum", "min", "max")))
+SELECT SK_ID_CURR, 'installments_payments_' || col || '_' || s1 || '_' || s2 AS feature, CAST(value AS DOUBLE) AS value
+FROM two_long
+"""

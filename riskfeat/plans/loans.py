@@ -38,7 +38,7 @@ def loan_group_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_history_preview(spark: SparkSession, data_dir: str, loan: int | None = None, rows: int = 10) -> DataFrame:
     """The first ``rows`` payment rows of one loan (by default the smallest
     loan id) in instalment order. The loan filter is pushed to the scan."""
-    inst = read_table(spark, data_dir, "installments_payments")
+    inst = read_table(spark, data_dir, "installments_payments", nan_as_null=False)
     if loan is None:
         loan = inst.agg(F.min("SK_ID_PREV")).first()[0]
     one = inst.where(F.col("SK_ID_PREV") == F.lit(loan))
@@ -55,3 +55,26 @@ def loan_history_preview(spark: SparkSession, data_dir: str, loan: int | None =
     numbered = [(i + 1, *[r[c] for c in inst.columns]) for i, r in enumerate(top)]
     schema = "row_no int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in inst.schema.fields)
     return spark.createDataFrame(numbered, schema)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+LATEST_RECORD_PER_LOAN_SQL = """
+SELECT p.* FROM pos_cash_balance p
+JOIN (SELECT SK_ID_PREV, max(MONTHS_BALANCE) AS m FROM pos_cash_balance GROUP BY SK_ID_PREV) l
+  ON p.SK_ID_PREV = l.SK_ID_PREV AND p.MONTHS_BALANCE = l.m
+"""
+
+LOAN_GROUP_IDS_SQL = """
+SELECT SK_ID_PREV, SK_ID_CURR, row_number() OVER (ORDER BY SK_ID_PREV, SK_ID_CURR) AS comb_id, count(*) AS rows
+FROM installments_payments GROUP BY SK_ID_PREV, SK_ID_CURR
+"""
+
+LOAN_HISTORY_PREVIEW_SQL = """
+WITH one AS (
+  SELECT * FROM installments_payments WHERE SK_ID_PREV = (SELECT min(SK_ID_PREV) FROM installments_payments)
+)
+SELECT CAST(row_number() OVER (ORDER BY NUM_INSTALMENT_NUMBER, DAYS_ENTRY_PAYMENT NULLS LAST, AMT_PAYMENT NULLS LAST,
+       NUM_INSTALMENT_VERSION, DAYS_INSTALMENT, AMT_INSTALMENT) AS INTEGER) AS row_no, *
+FROM one QUALIFY row_no <= 10
+"""

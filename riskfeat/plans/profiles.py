@@ -20,6 +20,7 @@ from riskfeat.operators.quality import DataCheckError, key_report
 from riskfeat.operators.ranking import exact_quantiles, with_position
 from riskfeat.operators.sampling import assign_split
 from riskfeat.sources.tables import APPLICATION_TABLES, HISTORY_TABLES, INPUT_TABLES, read_table
+from riskfeat.plans.applicants import APPLICANT_NUMERIC_COLUMNS, APPLICANT_STRING_COLUMNS
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -344,23 +345,28 @@ def kernel_density(spark: SparkSession, data_dir: str, column: str = "EXT_SOURCE
 def box_statistics(spark: SparkSession, data_dir: str, column: str = "AMT_CREDIT", group: str = LABEL) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per group."""
     train = _train(spark, data_dir)
-    v = train.select(F.col(group), F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    q = exact_quantiles(v, "x", [0.25, 0.5, 0.75], [group])
-    quart = q.groupBy(group).agg(
+    v = train.select(F.col(group).alias("_g"), F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    q = exact_quantiles(v, "x", [0.25, 0.5, 0.75], ["_g"])
+    quart = q.groupBy("_g").agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(nm) for p, nm in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))],
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = v.join(quart, group).groupBy(group).agg(
-        F.min(F.when(F.col("x") >= lo_fence, F.col("x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("x") <= hi_fence, F.col("x"))).alias("upper_whisker"),
+    fences = quart.select(
+        F.col("_g").alias("_fg"), (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi")
     )
-    outl = v.join(whiskers, group).groupBy(group).agg(
-        F.count_if((F.col("x") < F.col("lower_whisker")) | (F.col("x") > F.col("upper_whisker"))).alias("n_outliers")
+    # one row per group value (the label): safe to broadcast
+    tagged = v.join(F.broadcast(fences), v["_g"].eqNullSafe(fences["_fg"]))
+    whiskers = tagged.groupBy("_g").agg(
+        F.min(F.when(F.col("x") >= F.col("_lo"), F.col("x"))).alias("lower_whisker"),
+        F.max(F.when(F.col("x") <= F.col("_hi"), F.col("x"))).alias("upper_whisker"),
     )
-    return quart.join(whiskers, group).join(outl, group).select(
-        group, F.col("n").cast("long"), "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", F.col("n_outliers").cast("long")
+    w2 = whiskers.select(F.col("_g").alias("_wg"), F.col("lower_whisker").alias("_lw"), F.col("upper_whisker").alias("_uw"))
+    outl = v.join(F.broadcast(w2), v["_g"].eqNullSafe(w2["_wg"])).groupBy("_g").agg(
+        F.count_if((F.col("x") < F.col("_lw")) | (F.col("x") > F.col("_uw"))).alias("n_outliers")
+    )
+    return quart.join(whiskers, "_g").join(outl, "_g").select(
+        F.col("_g").alias(group), F.col("n").cast("long"), "q1", "median", "q3", "iqr",
+        "lower_whisker", "upper_whisker", F.col("n_outliers").cast("long"),
     )
 
 
@@ -515,3 +521,151 @@ def null_profile_with_descriptions(spark: SparkSession, data_dir: str) -> DataFr
     return prof.join(desc, "column", "left").select(
         "column", "null_share", "Description", F.row_number().over(w).alias("rank")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+WHOLE_TABLE_AGGREGATES_SQL = """
+SELECT count(*) AS rows, count(*) FILTER (WHERE TARGET = 1) AS positives,
+       count(*) FILTER (WHERE TARGET = 1) / count(*) AS positive_share,
+       avg(AMT_INCOME_TOTAL) AS income_mean, sum(AMT_INCOME_TOTAL) AS income_sum,
+       min(AMT_INCOME_TOTAL) AS income_min, max(AMT_INCOME_TOTAL) AS income_max
+FROM application_train
+"""
+
+ROWS_AT_EXTREME_SQL = """
+SELECT SK_ID_CURR, AMT_INCOME_TOTAL, TARGET FROM application_train
+WHERE AMT_INCOME_TOTAL = (SELECT max(AMT_INCOME_TOTAL) FROM application_train)
+"""
+
+SENTINEL_AUDIT_SQL = """
+SELECT NAME_CONTRACT_TYPE, DAYS_FIRST_DUE AS value, count(*) AS rows
+FROM previous_application WHERE DAYS_FIRST_DUE > 0 GROUP BY ALL
+"""
+
+APPLICATIONS_PER_APPLICANT_SQL = """
+WITH per AS (
+  SELECT SK_ID_CURR, count(*) AS n_all,
+         count(*) FILTER (WHERE NAME_CONTRACT_STATUS IN ('Approved', 'Unused offer')) AS n_taken
+  FROM previous_application GROUP BY SK_ID_CURR
+)
+SELECT 'all' AS scope, n_all AS n_applications, count(*) AS applicants FROM per GROUP BY n_all
+UNION ALL
+SELECT 'taken', n_taken, count(*) FROM per GROUP BY n_taken
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT AMT_CREDIT AS x FROM application_train WHERE AMT_CREDIT IS NOT NULL),
+m AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 100 AS w FROM v),
+b AS (
+  SELECT CASE WHEN m.w = 0 THEN 0 ELSE CAST(least(floor((x - m.lo) / m.w), 99) AS INTEGER) END AS bin, count(*) AS n
+  FROM v, m GROUP BY 1
+)
+SELECT CAST(r.i AS INTEGER) AS bin, m.lo + r.i * m.w AS lower, m.lo + (r.i + 1) * m.w AS upper,
+       coalesce(b.n, 0) AS count
+FROM range(100) r(i) CROSS JOIN m LEFT JOIN b ON b.bin = r.i
+"""
+
+PREVIOUS_LOAN_AGE_DISTRIBUTION_SQL = """
+WITH v AS (SELECT -DAYS_FIRST_DUE / 365.0 AS x FROM previous_application WHERE DAYS_FIRST_DUE < 0),
+m AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 100 AS w FROM v),
+b AS (
+  SELECT CASE WHEN m.w = 0 THEN 0 ELSE CAST(least(floor((x - m.lo) / m.w), 99) AS INTEGER) END AS bin, count(*) AS n
+  FROM v, m GROUP BY 1
+)
+SELECT CAST(r.i AS INTEGER) AS bin, m.lo + r.i * m.w AS lower, m.lo + (r.i + 1) * m.w AS upper,
+       coalesce(b.n, 0) AS count
+FROM range(100) r(i) CROSS JOIN m LEFT JOIN b ON b.bin = r.i
+"""
+
+LOAN_OWNER_CHECK_SQL = """
+SELECT 'installments_payments' AS "table", owners, count(*) AS loans
+FROM (SELECT SK_ID_PREV, count(DISTINCT SK_ID_CURR) AS owners FROM installments_payments GROUP BY 1) GROUP BY owners
+UNION ALL
+SELECT 'pos_cash_balance', owners, count(*)
+FROM (SELECT SK_ID_PREV, count(DISTINCT SK_ID_CURR) AS owners FROM pos_cash_balance GROUP BY 1) GROUP BY owners
+UNION ALL
+SELECT 'credit_card_balance', owners, count(*)
+FROM (SELECT SK_ID_PREV, count(DISTINCT SK_ID_CURR) AS owners FROM credit_card_balance GROUP BY 1) GROUP BY owners
+"""
+
+OCCUPATION_BY_INCOME_TYPE_SQL = """
+WITH b AS (
+  SELECT NAME_INCOME_TYPE, OCCUPATION_TYPE FROM application_train
+  UNION ALL SELECT NAME_INCOME_TYPE, OCCUPATION_TYPE FROM application_test
+),
+c AS (SELECT NAME_INCOME_TYPE, OCCUPATION_TYPE, count(*) AS count FROM b GROUP BY ALL)
+SELECT *, count / sum(count) OVER (PARTITION BY NAME_INCOME_TYPE) AS share FROM c
+"""
+
+BOX_STATISTICS_SQL = """
+WITH v AS (SELECT TARGET, AMT_CREDIT AS x FROM application_train WHERE AMT_CREDIT IS NOT NULL),
+q AS (
+  SELECT TARGET, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY TARGET
+),
+w AS (
+  SELECT q.TARGET, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+         max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+  FROM v JOIN q USING (TARGET) GROUP BY q.TARGET
+)
+SELECT q.TARGET, n, q1, median, q3, q3 - q1 AS iqr, lower_whisker, upper_whisker,
+       (SELECT count(*) FROM v WHERE v.TARGET = q.TARGET AND (x < lower_whisker OR x > upper_whisker)) AS n_outliers
+FROM q JOIN w USING (TARGET)
+"""
+
+SPLIT_COMPARISON_SQL = """
+WITH h AS (
+  SELECT SK_ID_CURR, TARGET, AMT_CREDIT, EXT_SOURCE_2,
+         row_number() OVER (ORDER BY CAST(('0x' || substr(md5('split42:' || CAST(SK_ID_CURR AS VARCHAR)), 1, 15)) AS BIGINT),
+                            SK_ID_CURR) - 1 AS pos,
+         count(*) OVER () AS n
+  FROM application_train
+),
+s AS (
+  SELECT *, CASE WHEN pos < ceil(0.2 * n) THEN 'test'
+                 WHEN pos < ceil(0.2 * n) + ceil(0.25 * (n - ceil(0.2 * n))) THEN 'dev' ELSE 'train' END AS split
+  FROM h
+)
+SELECT split, count(*) AS rows, count(*) FILTER (WHERE TARGET = 1) AS positives,
+       count(*) FILTER (WHERE TARGET = 1) / count(*) AS positive_rate, avg(AMT_CREDIT) AS mean_amt_credit,
+       quantile_cont(AMT_CREDIT, 0.5) AS median_amt_credit, avg(EXT_SOURCE_2) AS mean_ext_source_2
+FROM s GROUP BY split
+"""
+
+NUMERIC_SUMMARY_SQL = f"""
+WITH l AS (
+  SELECT "column", x
+  FROM (SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in APPLICANT_NUMERIC_COLUMNS)} FROM application_train)
+  UNPIVOT (x FOR "column" IN ({", ".join(APPLICANT_NUMERIC_COLUMNS)}))
+)
+SELECT "column", count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM l GROUP BY "column"
+"""
+
+APPLICANT_SPLIT_SQL = """
+WITH h AS (
+  SELECT SK_ID_CURR,
+         row_number() OVER (ORDER BY CAST(('0x' || substr(md5('split42:' || CAST(SK_ID_CURR AS VARCHAR)), 1, 15)) AS BIGINT),
+                            SK_ID_CURR) - 1 AS pos,
+         count(*) OVER () AS n
+  FROM application_train
+)
+SELECT SK_ID_CURR, CASE WHEN pos < ceil(0.2 * n) THEN 'test'
+                        WHEN pos < ceil(0.2 * n) + ceil(0.25 * (n - ceil(0.2 * n))) THEN 'dev' ELSE 'train' END AS split
+FROM h
+"""
+
+_APPLICATION_TRAIN_COLUMNS = ("SK_ID_CURR",) + APPLICANT_NUMERIC_COLUMNS + APPLICANT_STRING_COLUMNS
+
+SPARSE_COLUMN_DROP_SQL = f"""
+WITH l AS (
+  SELECT col, v
+  FROM (SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _APPLICATION_TRAIN_COLUMNS)} FROM application_train)
+  UNPIVOT INCLUDE NULLS (v FOR col IN ({", ".join(_APPLICATION_TRAIN_COLUMNS)}))
+)
+SELECT col AS "column", count(*) FILTER (WHERE v IS NULL) / count(*) AS null_share FROM l
+GROUP BY col HAVING count(*) FILTER (WHERE v IS NULL) / count(*) > 0.2
+"""

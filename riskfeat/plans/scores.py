@@ -115,3 +115,92 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str, model: str = "booste
     labels = read_table(spark, data_dir, "application_train").select(KEY, F.col("TARGET").alias("label"))
     a, b = platt_fit(s.join(labels, KEY), "score", "label")
     return s.select(KEY, "score", platt_apply(F.col("score"), a, b).alias("calibrated"), F.lit(a).alias("A"), F.lit(b).alias("B"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_LABELLED_SCORES_CTE = """
+s AS (SELECT DISTINCT SK_ID_CURR, MODEL, TARGET AS score FROM saved_scores),
+l AS (SELECT s.SK_ID_CURR, s.MODEL, s.score, a.TARGET AS y FROM s JOIN application_train a USING (SK_ID_CURR))
+"""
+
+EXACT_AUC_SQL = f"""
+WITH {_LABELLED_SCORES_CTE},
+pairs AS (
+  SELECT p.MODEL, avg(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS auc
+  FROM l p JOIN l n ON p.MODEL = n.MODEL AND p.y = 1 AND n.y = 0 GROUP BY p.MODEL
+)
+SELECT MODEL, count(*) FILTER (WHERE y = 1) AS positives, count(*) FILTER (WHERE y = 0) AS negatives, pairs.auc
+FROM l LEFT JOIN pairs USING (MODEL) GROUP BY MODEL, pairs.auc
+"""
+
+LOG_LOSS_SQL = f"""
+WITH {_LABELLED_SCORES_CTE},
+c AS (SELECT MODEL, y, least(greatest(score, 1e-7), 1 - 1e-7) AS p FROM l)
+SELECT MODEL, count(*) AS rows, avg(-(y * ln(p) + (1 - y) * ln(1 - p))) AS log_loss FROM c GROUP BY MODEL
+"""
+
+REGRESSION_ERRORS_SQL = f"""
+WITH {_LABELLED_SCORES_CTE},
+rate AS (SELECT MODEL, avg(y) AS r FROM l GROUP BY MODEL)
+SELECT MODEL, count(*) AS rows, avg((score - y) * (score - y)) AS mse, avg(abs(score - y)) AS mae FROM l GROUP BY MODEL
+UNION ALL
+SELECT l.MODEL || '_constant', count(*), avg((r - y) * (r - y)), avg(abs(r - y)) FROM l JOIN rate USING (MODEL) GROUP BY l.MODEL
+"""
+
+THRESHOLD_AUC_SQL = f"""
+WITH {_LABELLED_SCORES_CTE},
+t AS (
+  SELECT i, CASE WHEN i = 0 THEN -1e-7 WHEN i = 199 THEN 1 + 1e-7 ELSE i / 199.0 END AS th FROM range(200) r(i)
+),
+m AS (SELECT DISTINCT MODEL FROM l),
+rates AS (
+  SELECT m.MODEL, t.i,
+    (SELECT count(*) FILTER (WHERE y = 1 AND score > t.th) FROM l WHERE l.MODEL = m.MODEL)
+      / (SELECT count(*) FILTER (WHERE y = 1) FROM l WHERE l.MODEL = m.MODEL) AS tpr,
+    (SELECT count(*) FILTER (WHERE y = 0 AND score > t.th) FROM l WHERE l.MODEL = m.MODEL)
+      / (SELECT count(*) FILTER (WHERE y = 0) FROM l WHERE l.MODEL = m.MODEL) AS fpr
+  FROM m, t
+)
+SELECT a.MODEL, sum((a.fpr - b.fpr) * (a.tpr + b.tpr) / 2) AS auc_grid
+FROM rates a JOIN rates b ON a.MODEL = b.MODEL AND b.i = a.i + 1 GROUP BY a.MODEL
+"""
+
+CALIBRATION_CURVE_SQL = f"""
+WITH {_LABELLED_SCORES_CTE},
+e AS (
+  SELECT MODEL, quantile_cont(score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q FROM l GROUP BY MODEL
+),
+b AS (
+  SELECT l.MODEL, l.y, l.score, len(list_filter(e.q, lambda x: x <= l.score)) AS bin FROM l JOIN e USING (MODEL)
+)
+SELECT MODEL, CAST(bin AS INTEGER) AS bin, count(*) AS rows, avg(score) AS mean_score, avg(y) AS positive_share
+FROM b GROUP BY MODEL, bin
+"""
+
+SCORE_SATURATION_SQL = """
+WITH s AS (SELECT DISTINCT SK_ID_CURR, MODEL, TARGET AS score FROM saved_scores),
+m AS (SELECT MODEL, max(score) AS max_score, count(DISTINCT SK_ID_CURR) AS n_scored FROM s GROUP BY MODEL)
+SELECT m.MODEL, m.max_score, count(DISTINCT s.SK_ID_CURR) FILTER (WHERE s.score = m.max_score) AS n_at_max, m.n_scored
+FROM m JOIN s USING (MODEL) GROUP BY m.MODEL, m.max_score, m.n_scored
+"""
+
+_SCORE_PAIRS_CTE = """
+s AS (SELECT DISTINCT SK_ID_CURR, MODEL, TARGET AS score FROM saved_scores),
+p AS (
+  SELECT x.SK_ID_CURR, x.score AS x, y.score AS y
+  FROM s x JOIN s y ON x.SK_ID_CURR = y.SK_ID_CURR AND x.MODEL = 'boosted_trees' AND y.MODEL = 'feed_forward_net'
+)
+"""
+
+JOINT_SCORE_DISTRIBUTION_SQL = f"""
+WITH {_SCORE_PAIRS_CTE}
+SELECT CAST(least(floor(x * 20), 19) AS INTEGER) AS x_bin, CAST(least(floor(y * 20), 19) AS INTEGER) AS y_bin,
+       count(*) AS applicants
+FROM p GROUP BY ALL
+"""
+
+SCORE_BLEND_SQL = f"""
+WITH {_SCORE_PAIRS_CTE}
+SELECT SK_ID_CURR, (x + y) / 2 AS TARGET FROM p
+"""
