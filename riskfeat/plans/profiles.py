@@ -119,25 +119,26 @@ def missingness_map(spark: SparkSession, data_dir: str, buckets: int = 20) -> Da
 
 
 def co_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For ordered pairs of nullable columns: how often B is null when A is."""
+    """For ordered pairs of nullable columns: how often B is null when A is.
+
+    Each row emits one (a, b) record per pair of its null columns, which
+    are counted with a partial aggregation: the expansion is bounded by the
+    number of column pairs, and no aggregate grows with the pair count.
+    """
     train = _train(spark, data_dir)
     counts = {r["column"]: r["null_count"] for r in null_counts_long(train).collect()}
     cols = [c for c in train.columns if counts[c] > 0]
-    pairs = [(a, b) for a in cols for b in cols if a != b]
-    if not pairs:
+    if len(cols) < 2:
         return spark.createDataFrame([], "a string, b string, a_nulls long, both_nulls long, share double")
-    aggs = [F.count_if(F.col(a).isNull() & F.col(b).isNull()).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)]
-    idx = {c: i for i, c in enumerate(cols)}
-    arr = F.array(
-        *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"c{idx[a]}").alias("a_nulls"), F.col(f"p{i}").alias("both_nulls"))
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    return train.agg(*aggs).select(F.inline(arr)).select(
-        "a", "b", F.col("a_nulls").cast("long"), F.col("both_nulls").cast("long"),
-        (F.col("both_nulls") / F.col("a_nulls")).alias("share"),
+    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+    nulls = train.select(F.array_compact(names).alias("_n"))
+    pairs = nulls.select(F.explode("_n").alias("a"), "_n").select("a", F.explode("_n").alias("b")).where(F.col("a") != F.col("b"))
+    both = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both_nulls"))
+    grid = spark.createDataFrame([(a, b, counts[a]) for a in cols for b in cols if a != b], "a string, b string, a_nulls long")
+    # the grid has one row per column pair: schema-sized
+    return grid.join(F.broadcast(both), ["a", "b"], "left").select(
+        "a", "b", "a_nulls", F.coalesce(F.col("both_nulls"), F.lit(0)).cast("long").alias("both_nulls"),
+        (F.coalesce(F.col("both_nulls"), F.lit(0)) / F.col("a_nulls")).alias("share"),
     )
 
 
@@ -233,16 +234,28 @@ def _pearson(x: str, y: str):
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson r of every pair of numeric columns, pairwise complete, in one aggregation."""
+    """Pearson r of every pair of numeric columns, pairwise complete.
+
+    Rows are expanded into one (a, b, x, y) record per column pair (a factor
+    bounded by the schema) and grouped by pair, so the aggregation stays a
+    handful of expressions inside generated code.
+    """
     train = _train(spark, data_dir)
     cols = sorted(numeric_columns(train, exclude=(KEY,)))
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        n, r = _pearson(a, b)
-        aggs += [n.alias(f"n{i}"), r.alias(f"r{i}")]
-    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").cast("long").alias("n"), F.col(f"r{i}").alias("r")) for i, (a, b) in enumerate(pairs)])
-    return train.agg(*aggs).select(F.inline(arr))
+    recs = F.array(
+        *[
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
+        ]
+    )
+    long = train.select(F.inline(recs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    n, r = _pearson("x", "y")
+    return long.groupBy("a", "b").agg(n.cast("long").alias("n"), r.alias("r")).select("a", "b", "n", "r").unionByName(
+        # pairs without any complete row still get a row
+        spark.createDataFrame(pairs, "a string, b string").join(long.select("a", "b").distinct(), ["a", "b"], "left_anti")
+        .select("a", "b", F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("r"))
+    )
 
 
 def target_correlation_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
