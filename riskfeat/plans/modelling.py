@@ -490,3 +490,96 @@ def imputation_model_trial(spark: SparkSession, data_dir: str, target: str = "EX
     m = pred.agg(F.avg(e_model * e_model).alias("mse"), F.avg(F.abs(e_model)).alias("mae")).first()
     b = rows.agg(F.avg(e_mean * e_mean).alias("mse"), F.avg(F.abs(e_mean)).alias("mae")).first()
     return spark.createDataFrame([("mean", b["mse"], b["mae"]), ("model", m["mse"], m["mae"])], "method string, mse double, mae double")
+
+
+# --- adaptive (sequential model-based) search ---------------------------------------------
+
+def _to_unit(p: dict[str, float]) -> np.ndarray:
+    """Map a parameter set into [0, 1]^d (log scale where the space is log)."""
+    out = []
+    for name, lo, hi, kind, _ in SEARCH_SPACE:
+        v = p[name]
+        out.append((np.log(v) - np.log(lo)) / (np.log(hi) - np.log(lo)) if kind == "log" else (v - lo) / (hi - lo))
+    return np.array(out)
+
+
+def _from_unit(u: np.ndarray) -> dict[str, float]:
+    out = {}
+    for (name, lo, hi, kind, step), x in zip(SEARCH_SPACE, np.clip(u, 0.0, 1.0)):
+        if kind == "log":
+            out[name] = float(np.exp(np.log(lo) + x * (np.log(hi) - np.log(lo))))
+        elif kind == "uniform":
+            out[name] = float(lo + x * (hi - lo))
+        else:
+            out[name] = float(lo + step * round(x * (hi - lo) / step))
+    return out
+
+
+def propose(trials: list[tuple[dict, float]], rng: np.random.Generator, n_random: int = 20, gamma: float = 0.25, candidates: int = 24) -> dict[str, float]:
+    """Next parameter set: random for the first ``n_random`` trials, then the
+    candidate (drawn around good trials) with the best ratio of good to bad
+    Parzen densities (tree-structured Parzen estimator, Bergstra et al. 2011)."""
+    if len(trials) < n_random:
+        return draw_params(rng)
+    ordered = sorted(trials, key=lambda t: -t[1])
+    n_good = max(1, int(np.ceil(gamma * len(ordered))))
+    good = np.array([_to_unit(p) for p, _ in ordered[:n_good]])
+    bad = np.array([_to_unit(p) for p, _ in ordered[n_good:]])
+    bw = max(0.05, 1.0 / len(trials) ** 0.2 * 0.2)
+
+    def density(x: np.ndarray, pts: np.ndarray) -> float:
+        if len(pts) == 0:
+            return 1.0
+        d = np.exp(-0.5 * ((x[None, :] - pts) / bw) ** 2).prod(axis=1)
+        return float(d.mean()) + 1e-300
+
+    best, best_ratio = None, -np.inf
+    for _ in range(candidates):
+        centre = good[rng.integers(len(good))]
+        x = np.clip(centre + rng.normal(0, bw, size=centre.shape), 0.0, 1.0)
+        ratio = density(x, good) / density(x, bad)
+        if ratio > best_ratio:
+            best, best_ratio = x, ratio
+    return _from_unit(best)
+
+
+def adaptive_search(
+    spark: SparkSession,
+    data_dir: str,
+    budget: int = 40,
+    n_random: int = 20,
+    trees: int = 20,
+    seed: int = 42,
+    trials_dir: str | None = None,
+) -> DataFrame:
+    """Sequential search maximising dev AUC of the boosted-tree model.
+
+    Trials are stored as a Parquet table in ``trials_dir``; a later call
+    with the same folder and a larger budget resumes after the stored trials.
+    Returns every trial: trial, params, dev_auc, is_best.
+    """
+    trials_dir = trials_dir or new_work_dir(spark, "adaptive")
+    schema = "trial int, params map<string,double>, dev_auc double"
+    try:
+        stored = [(r["trial"], dict(r["params"]), r["dev_auc"]) for r in spark.read.schema(schema).parquet(trials_dir).collect()]
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        stored = []
+    stored.sort(key=lambda t: t[0])
+    filled, features = matrix_inputs(spark, data_dir, seed)
+    asm = L.assembler(features)
+    train = asm.transform(_split(filled, "train")).select(KEY, LABEL, "features").persist()
+    dev = asm.transform(_split(filled, "dev")).select(KEY, LABEL, "features").persist()
+    rng = np.random.default_rng(seed + len(stored))
+    trials = [(p, a) for _, p, a in stored]
+    for t in range(len(stored) + 1, budget + 1):
+        p = propose(trials, rng, n_random)
+        model = L.gbt(**gbt_params(p, trees)).fit(train)
+        a = L.auc(L.score(model, dev, [LABEL]))
+        trials.append((p, a))
+        spark.createDataFrame([(t, p, a)], schema).write.mode("append").parquet(trials_dir)
+    rows = spark.read.schema(schema).parquet(trials_dir)
+    best = Window.orderBy(F.desc("dev_auc"), F.asc("trial"))
+    # one row per trial: the table is as long as the budget
+    return rows.select("*", (F.row_number().over(best) == 1).alias("is_best"))
