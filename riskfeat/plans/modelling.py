@@ -435,14 +435,51 @@ def network_training_history(
     return spark.createDataFrame(out, "epoch int, train_auc double, dev_auc double, gap double, is_best boolean")
 
 
+def fit_network_early_stopped(
+    train: DataFrame,
+    n_inputs: int,
+    hidden: tuple[int, ...] = (100,),
+    checkpoints: tuple[int, ...] = (5, 10, 15, 20, 30, 40),
+    rebalance: bool = False,
+    seed: int = 42,
+):
+    """A network whose training length is chosen on held-out rows.
+
+    One stratified fifth of ``train`` is held out; the network is trained on
+    the rest (oversampled to 50/50 when ``rebalance``), continuing from the
+    previous weights up to each checkpoint, and the weights with the best
+    held-out AUC are kept. Stopping early keeps the scores away from 0 and 1,
+    where distinct scores would collapse into ties after calibration.
+    """
+    folded = assign_folds(train, KEY, LABEL, k=5, seed=seed).persist()
+    fit_rows = folded.where(F.col("fold") != 0).drop("fold")
+    held = folded.where(F.col("fold") == 0).drop("fold")
+    if rebalance:
+        fit_rows = oversample_positives(fit_rows, KEY, LABEL, seed=seed).drop("is_copy")
+    fit_rows = fit_rows.persist()
+    best, best_auc, weights, done = None, -1.0, None, 0
+    for stop in checkpoints:
+        clf = L.network(n_inputs, hidden, maxIter=stop - done)
+        if weights is not None:
+            clf.setInitialWeights(weights)
+        model = clf.fit(fit_rows)
+        weights, done = model.weights, stop
+        a = L.auc(L.score(model, held, [LABEL]))
+        if a is not None and a > best_auc:
+            best, best_auc = model, a
+    folded.unpersist()
+    fit_rows.unpersist()
+    return best
+
+
 def rebalanced_network_calibration(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (100,), seed: int = 42) -> DataFrame:
-    """Dev AUC, log loss and mean score of the network, the network retrained
-    on 50/50 oversampled train rows, and that network calibrated on dev."""
+    """Dev AUC, log loss and mean score of the tuned network, the network
+    retrained on 50/50 oversampled train rows, and that network calibrated
+    with a sigmoid fitted on the unsampled dev split."""
     ready, d = network_inputs(spark, data_dir)
-    train, dev = _split(ready, "train"), _split(ready, "dev").persist()
-    plain = L.network(d, hidden).fit(train)
-    balanced_rows = oversample_positives(train, KEY, LABEL, seed=seed).drop("is_copy")
-    balanced = L.network(d, hidden).fit(balanced_rows)
+    train, dev = _split(ready, "train").persist(), _split(ready, "dev").persist()
+    plain = fit_network_early_stopped(train, d, hidden, seed=seed)
+    balanced = fit_network_early_stopped(train, d, hidden, rebalance=True, seed=seed)
     s_plain = L.score(plain, dev, [KEY, LABEL]).persist()
     s_bal = L.score(balanced, dev, [KEY, LABEL]).persist()
     a, b = platt_fit(s_bal, "score", LABEL)
