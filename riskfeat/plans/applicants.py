@@ -249,3 +249,29 @@ f AS (SELECT t.SK_ID_CURR, t.col, coalesce(t.v, m.mode) AS v FROM t LEFT JOIN m
 SELECT SK_ID_CURR, {", ".join(f"max(v) FILTER (WHERE col = '{c}') AS {c}" for c in APPLICANT_STRING_COLUMNS)}
 FROM f GROUP BY SK_ID_CURR
 """
+
+_FEATURES = tuple(c for c in APPLICANT_NUMERIC_COLUMNS if c != "TARGET")
+
+MEAN_IMPUTE_SQL = f"""
+WITH m AS (SELECT {", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}" for c in _FEATURES)} FROM application_train)
+SELECT SK_ID_CURR, {", ".join(f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}" for c in _FEATURES)}
+FROM application_test, m
+"""
+
+MIN_MAX_SCALE_SQL = f"""
+WITH r AS (
+  SELECT {", ".join(f"CAST(min({c}) AS DOUBLE) AS lo_{c}, CAST(max({c}) AS DOUBLE) AS hi_{c}" for c in _FEATURES)}
+  FROM application_train
+)
+SELECT SK_ID_CURR, {", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN hi_{c} = lo_{c} THEN 0.0 "
+    f"ELSE (CAST({c} AS DOUBLE) - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in _FEATURES)}
+FROM application_test, r
+"""
+
+NULL_INDICATORS_SQL = f"""
+SELECT SK_ID_CURR, {", ".join(
+    f"({c} IS NULL{'' if c in APPLICANT_STRING_COLUMNS else f' OR isnan(CAST({c} AS DOUBLE))'}) AS {c}_is_null"
+    for c in APPLICANT_NUMERIC_COLUMNS + APPLICANT_STRING_COLUMNS)}
+FROM application_train
+"""

@@ -341,3 +341,80 @@ two_long AS (SELECT SK_ID_CURR, col, s1, s2, value FROM two UNPIVOT INCLUDE NULL
 SELECT SK_ID_CURR, 'installments_payments_' || col || '_' || s1 || '_' || s2 AS feature, CAST(value AS DOUBLE) AS value
 FROM two_long
 """
+
+# History columns named by the reference SQL below.
+PREVIOUS_APPLICATION_NUMERIC_COLUMNS = (
+    "AMT_ANNUITY", "AMT_APPLICATION", "AMT_CREDIT", "AMT_DOWN_PAYMENT", "AMT_GOODS_PRICE", "HOUR_APPR_PROCESS_START",
+    "DAYS_DECISION", "CNT_PAYMENT", "DAYS_FIRST_DUE", "DAYS_LAST_DUE_1ST_VERSION", "DAYS_TERMINATION",
+    "NFLAG_INSURED_ON_APPROVAL",
+)
+PREVIOUS_APPLICATION_STRING_COLUMNS = (
+    "NAME_CONTRACT_TYPE", "WEEKDAY_APPR_PROCESS_START", "NAME_CASH_LOAN_PURPOSE", "NAME_CONTRACT_STATUS",
+    "NAME_PAYMENT_TYPE", "CODE_REJECT_REASON", "NAME_TYPE_SUITE", "NAME_CLIENT_TYPE", "NAME_YIELD_GROUP",
+)
+POS_CASH_NUMERIC_COLUMNS = ("MONTHS_BALANCE", "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "SK_DPD", "SK_DPD_DEF")
+CREDIT_CARD_NUMERIC_COLUMNS = (
+    "MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_ATM_CURRENT", "AMT_DRAWINGS_CURRENT",
+    "AMT_PAYMENT_CURRENT", "AMT_INST_MIN_REGULARITY", "CNT_DRAWINGS_CURRENT", "CNT_INSTALMENT_MATURE_CUM", "SK_DPD",
+)
+
+
+def _as_double_sql(cols: tuple[str, ...]) -> str:
+    return ", ".join(f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}" for c in cols)
+
+
+def _category_counts_sql(table: str, prefix: str, cols: tuple[str, ...]) -> str:
+    """Per applicant, rows with each level of each string column (0 when absent)."""
+    names = ", ".join(cols)
+    return f"""
+SELECT ids.SK_ID_CURR, '{prefix}COUNT_' || lv.col || '_' || lv.v AS feature, CAST(coalesce(c.n, 0) AS DOUBLE) AS value
+FROM (SELECT DISTINCT SK_ID_CURR FROM {table}) ids
+CROSS JOIN (SELECT DISTINCT col, v FROM (SELECT {names} FROM {table}) UNPIVOT (v FOR col IN ({names}))) lv
+LEFT JOIN (
+  SELECT SK_ID_CURR, col, v, count(*) AS n
+  FROM (SELECT SK_ID_CURR, {names} FROM {table}) UNPIVOT (v FOR col IN ({names})) GROUP BY ALL
+) c ON c.SK_ID_CURR IS NOT DISTINCT FROM ids.SK_ID_CURR AND c.col = lv.col AND c.v = lv.v
+"""
+
+
+def _two_level_sql(table: str, prefix: str, numeric: tuple[str, ...], strings: tuple[str, ...]) -> str:
+    """Stats per (loan, applicant), stats of those per applicant, plus level counts."""
+    return f"""
+WITH raw AS (SELECT SK_ID_CURR, SK_ID_PREV, {_as_double_sql(numeric)} FROM {table}),
+l AS (SELECT SK_ID_CURR, SK_ID_PREV, col, x FROM raw UNPIVOT INCLUDE NULLS (x FOR col IN ({", ".join(numeric)}))),
+one AS (
+  SELECT SK_ID_CURR, SK_ID_PREV, col, avg(x) AS "mean", coalesce(sum(x), 0) AS "sum", min(x) AS "min", max(x) AS "max"
+  FROM l GROUP BY ALL
+),
+one_long AS (SELECT SK_ID_CURR, col, s1, v FROM one UNPIVOT INCLUDE NULLS (v FOR s1 IN ("mean", "sum", "min", "max"))),
+two AS (
+  SELECT SK_ID_CURR, col, s1, avg(v) AS "mean", coalesce(sum(v), 0) AS "sum", min(v) AS "min", max(v) AS "max"
+  FROM one_long GROUP BY ALL
+),
+two_long AS (SELECT SK_ID_CURR, col, s1, s2, value FROM two UNPIVOT INCLUDE NULLS (value FOR s2 IN ("mean", "sum", "min", "max")))
+SELECT SK_ID_CURR, '{prefix}' || col || '_' || s1 || '_' || s2 AS feature, CAST(value AS DOUBLE) AS value FROM two_long
+UNION ALL {_category_counts_sql(table, prefix, strings)}
+"""
+
+
+PREVIOUS_APPLICATION_FEATURES_SQL = f"""
+WITH raw AS (SELECT SK_ID_CURR, {_as_double_sql(PREVIOUS_APPLICATION_NUMERIC_COLUMNS)} FROM previous_application),
+l AS (
+  SELECT SK_ID_CURR, col, x FROM raw
+  UNPIVOT INCLUDE NULLS (x FOR col IN ({", ".join(PREVIOUS_APPLICATION_NUMERIC_COLUMNS)}))
+),
+one AS (
+  SELECT SK_ID_CURR, col, avg(x) AS "mean", coalesce(sum(x), 0) AS "sum", min(x) AS "min", max(x) AS "max"
+  FROM l GROUP BY ALL
+)
+SELECT SK_ID_CURR, 'previous_application_' || col || '_' || s AS feature, CAST(value AS DOUBLE) AS value
+FROM one UNPIVOT INCLUDE NULLS (value FOR s IN ("mean", "sum", "min", "max"))
+UNION ALL {_category_counts_sql("previous_application", "previous_application_", PREVIOUS_APPLICATION_STRING_COLUMNS)}
+"""
+
+POS_CASH_FEATURES_SQL = _two_level_sql(
+    "pos_cash_balance", "pos_cash_balance_", POS_CASH_NUMERIC_COLUMNS, ("NAME_CONTRACT_STATUS",)
+)
+CREDIT_CARD_FEATURES_SQL = _two_level_sql(
+    "credit_card_balance", "credit_card_balance_", CREDIT_CARD_NUMERIC_COLUMNS, ("NAME_CONTRACT_STATUS",)
+)

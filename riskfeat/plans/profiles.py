@@ -682,3 +682,38 @@ WITH l AS (
 SELECT col AS "column", count(*) FILTER (WHERE v IS NULL) / count(*) AS null_share FROM l
 GROUP BY col HAVING count(*) FILTER (WHERE v IS NULL) / count(*) > 0.2
 """
+
+VALUE_FREQUENCIES_SQL = f"""
+WITH c AS (
+  SELECT col, v, count(*) AS n
+  FROM (SELECT {", ".join(APPLICANT_STRING_COLUMNS)} FROM application_train)
+  UNPIVOT INCLUDE NULLS (v FOR col IN ({", ".join(APPLICANT_STRING_COLUMNS)}))
+  GROUP BY ALL
+)
+SELECT col AS "column", v AS value, n AS count, n / (SELECT count(*) FROM application_train) AS share,
+       CAST(row_number() OVER (PARTITION BY col ORDER BY n DESC, v ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""
+
+LABEL_RATE_BY_CATEGORY_SQL = f"""
+SELECT col AS "column", v AS value, count(*) AS rows, count(*) FILTER (WHERE TARGET = 1) AS positives,
+       count(*) FILTER (WHERE TARGET = 1) / count(*) AS rate
+FROM (SELECT TARGET, {", ".join(APPLICANT_STRING_COLUMNS)} FROM application_train)
+UNPIVOT INCLUDE NULLS (v FOR col IN ({", ".join(APPLICANT_STRING_COLUMNS)}))
+GROUP BY ALL
+"""
+
+
+def _is_missing_sql(c: str) -> str:
+    if c in APPLICANT_STRING_COLUMNS:
+        return f"{c} IS NULL"
+    return f"({c} IS NULL OR isnan(CAST({c} AS DOUBLE)))"
+
+
+NULL_PROFILE_SQL = f"""
+SELECT "column", null_count, null_count / n AS null_share, least(floor(null_count / n * 10) / 10, 0.9) AS share_band
+FROM (
+  SELECT count(*) AS n, {", ".join(f"count(*) FILTER (WHERE {_is_missing_sql(c)}) AS {c}" for c in _APPLICATION_TRAIN_COLUMNS)}
+  FROM application_train
+) UNPIVOT (null_count FOR "column" IN ({", ".join(_APPLICATION_TRAIN_COLUMNS)}))
+"""

@@ -52,6 +52,17 @@ CASES = {
     "unpivot_long": (applicants.unpivot_long, applicants.UNPIVOT_LONG_SQL, ["SK_ID_CURR", "variable"]),
     "one_hot_encode": (applicants.one_hot_encode, applicants.ONE_HOT_ENCODE_SQL, ["SK_ID_CURR", "feature"]),
     "mode_impute": (applicants.mode_impute, applicants.MODE_IMPUTE_SQL, ["SK_ID_CURR"]),
+    "mean_impute": (applicants.mean_impute, applicants.MEAN_IMPUTE_SQL, ["SK_ID_CURR"]),
+    "min_max_scale": (applicants.min_max_scale, applicants.MIN_MAX_SCALE_SQL, ["SK_ID_CURR"]),
+    "null_indicators": (applicants.null_indicators, applicants.NULL_INDICATORS_SQL, ["SK_ID_CURR"]),
+    "value_frequencies": (profiles.value_frequencies, profiles.VALUE_FREQUENCIES_SQL, ["column", "value"]),
+    "label_rate_by_category": (profiles.label_rate_by_category, profiles.LABEL_RATE_BY_CATEGORY_SQL, ["column", "value"]),
+    "null_profile": (profiles.null_profile, profiles.NULL_PROFILE_SQL, ["column"]),
+    "previous_application_features": (
+        features.previous_application_features, features.PREVIOUS_APPLICATION_FEATURES_SQL, ["SK_ID_CURR", "feature"],
+    ),
+    "pos_cash_features": (features.pos_cash_features, features.POS_CASH_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
+    "credit_card_features": (features.credit_card_features, features.CREDIT_CARD_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
 }
 
 
