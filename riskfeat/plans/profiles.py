@@ -717,3 +717,80 @@ FROM (
   FROM application_train
 ) UNPIVOT (null_count FOR "column" IN ({", ".join(_APPLICATION_TRAIN_COLUMNS)}))
 """
+
+MISSINGNESS_MAP_SQL = f"""
+WITH o AS (
+  SELECT *, CAST(floor(20 * (row_number() OVER (ORDER BY SK_ID_CURR) - 1) / count(*) OVER ()) AS INTEGER) AS bucket
+  FROM application_train
+)
+SELECT bucket, "column", rows, nulls / rows AS null_share
+FROM (
+  SELECT bucket, count(*) AS rows,
+         {", ".join(f"count(*) FILTER (WHERE {_is_missing_sql(c)}) AS {c}" for c in _APPLICATION_TRAIN_COLUMNS)}
+  FROM o GROUP BY bucket
+) UNPIVOT (nulls FOR "column" IN ({", ".join(_APPLICATION_TRAIN_COLUMNS)}))
+"""
+
+CO_MISSINGNESS_SQL = f"""
+WITH f AS (
+  SELECT row_number() OVER () AS rid, {", ".join(f"{_is_missing_sql(c)} AS {c}" for c in _APPLICATION_TRAIN_COLUMNS)}
+  FROM application_train
+),
+l AS (SELECT rid, col FROM f UNPIVOT (missing FOR col IN ({", ".join(_APPLICATION_TRAIN_COLUMNS)})) WHERE missing),
+cols AS (SELECT col, count(*) AS a_nulls FROM l GROUP BY col),
+both_null AS (SELECT x.col AS a, y.col AS b, count(*) AS n FROM l x JOIN l y ON x.rid = y.rid AND x.col <> y.col GROUP BY ALL)
+SELECT ca.col AS a, cb.col AS b, ca.a_nulls, coalesce(both_null.n, 0) AS both_nulls,
+       coalesce(both_null.n, 0) / ca.a_nulls AS share
+FROM cols ca JOIN cols cb ON ca.col <> cb.col
+LEFT JOIN both_null ON both_null.a = ca.col AND both_null.b = cb.col
+"""
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    sxy, sxx, syy = (f"regr_{s}(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE))" for s in ("sxy", "sxx", "syy"))
+    n = f"regr_count(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE))"
+    return f"CASE WHEN {n} >= 2 AND {sxx} * {syy} <> 0 THEN greatest(least({sxy} / sqrt({sxx} * {syy}), 1.0), -1.0) END"
+
+
+_CORRELATED = tuple(sorted(APPLICANT_NUMERIC_COLUMNS))
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, regr_count(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS n, "
+    f"{_pearson_sql(a, b)} AS r FROM application_train"
+    for i, a in enumerate(_CORRELATED)
+    for b in _CORRELATED[i + 1:]
+)
+
+_LABEL_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {_pearson_sql(c, 'TARGET')} AS r FROM application_train"
+    for c in APPLICANT_NUMERIC_COLUMNS
+    if c != "TARGET"
+)
+
+TARGET_CORRELATION_RANKING_SQL = f"""
+WITH rs AS ({_LABEL_CORRELATIONS_SQL}),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, "column") AS INTEGER) AS rank, "column", r, abs(r) AS abs_r
+  FROM rs WHERE r IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+_KEY_PAIRS = (
+    ("bureau", "SK_ID_CURR", "applications"), ("previous_application", "SK_ID_CURR", "applications"),
+    ("installments_payments", "SK_ID_CURR", "applications"), ("pos_cash_balance", "SK_ID_CURR", "applications"),
+    ("credit_card_balance", "SK_ID_CURR", "applications"), ("saved_scores", "SK_ID_CURR", "applications"),
+    ("bureau_balance", "SK_ID_BUREAU", "bureau"), ("installments_payments", "SK_ID_PREV", "previous_application"),
+    ("pos_cash_balance", "SK_ID_PREV", "previous_application"), ("credit_card_balance", "SK_ID_PREV", "previous_application"),
+)
+
+KEY_COVERAGE_CHECK_SQL = "WITH applications AS (SELECT SK_ID_CURR FROM application_train UNION SELECT SK_ID_CURR FROM application_test)\n" + (
+    "\nUNION ALL\n".join(
+        f"SELECT '{child}' AS child_table, '{key}' AS key_column, count(*) AS child_keys, "
+        f"count(*) FILTER (WHERE found) AS matched, count(*) FILTER (WHERE NOT found) AS orphan_keys, "
+        f"coalesce(sum(n) FILTER (WHERE NOT found), 0)::BIGINT AS orphan_rows "
+        f"FROM (SELECT {key}, count(*) AS n, {key} IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) AS found "
+        f"FROM {child} WHERE {key} IS NOT NULL GROUP BY {key})"
+        for child, key, parent in _KEY_PAIRS
+    )
+)

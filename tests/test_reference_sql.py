@@ -58,6 +58,13 @@ CASES = {
     "value_frequencies": (profiles.value_frequencies, profiles.VALUE_FREQUENCIES_SQL, ["column", "value"]),
     "label_rate_by_category": (profiles.label_rate_by_category, profiles.LABEL_RATE_BY_CATEGORY_SQL, ["column", "value"]),
     "null_profile": (profiles.null_profile, profiles.NULL_PROFILE_SQL, ["column"]),
+    "missingness_map": (profiles.missingness_map, profiles.MISSINGNESS_MAP_SQL, ["bucket", "column"]),
+    "co_missingness": (profiles.co_missingness, profiles.CO_MISSINGNESS_SQL, ["a", "b"]),
+    "correlation_matrix": (profiles.correlation_matrix, profiles.CORRELATION_MATRIX_SQL, ["a", "b"]),
+    "target_correlation_ranking": (
+        profiles.target_correlation_ranking, profiles.TARGET_CORRELATION_RANKING_SQL, ["rank"],
+    ),
+    "key_coverage_check": (profiles.key_coverage_check, profiles.KEY_COVERAGE_CHECK_SQL, ["child_table", "key_column"]),
     "previous_application_features": (
         features.previous_application_features, features.PREVIOUS_APPLICATION_FEATURES_SQL, ["SK_ID_CURR", "feature"],
     ),
