@@ -418,3 +418,36 @@ POS_CASH_FEATURES_SQL = _two_level_sql(
 CREDIT_CARD_FEATURES_SQL = _two_level_sql(
     "credit_card_balance", "credit_card_balance_", CREDIT_CARD_NUMERIC_COLUMNS, ("NAME_CONTRACT_STATUS",)
 )
+
+BUREAU_NUMERIC_COLUMNS = (
+    "DAYS_CREDIT", "CREDIT_DAY_OVERDUE", "DAYS_CREDIT_ENDDATE", "DAYS_ENDDATE_FACT", "AMT_CREDIT_MAX_OVERDUE",
+    "CNT_CREDIT_PROLONG", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM_OVERDUE", "DAYS_CREDIT_UPDATE",
+    "AMT_ANNUITY",
+)
+# The per-loan status features of BUREAU_LOAN_STATUS_FEATURES_SQL.
+BUREAU_STATUS_FEATURE_COLUMNS = (
+    ("bureau_balance_MONTH_COUNT",)
+    + tuple(f"bureau_balance_total_STATUS_{s}" for s in BUREAU_STATUSES)
+    + tuple(f"bureau_balance_latest_STATUS_{s}" for s in BUREAU_STATUSES)
+    + ("bureau_balance_age_of_latest_bureau_loan_status", "bureau_balance_latest_in_arrears",
+       "bureau_balance_latest_in_default")
+)
+_BUREAU_ROLLED = BUREAU_NUMERIC_COLUMNS + BUREAU_STATUS_FEATURE_COLUMNS
+
+BUREAU_APPLICANT_FEATURES_SQL = f"""
+WITH st AS ({BUREAU_LOAN_STATUS_FEATURES_SQL}),
+b AS (
+  SELECT *, CASE WHEN CREDIT_TYPE IN ({", ".join(f"'{t}'" for t in KEPT_CREDIT_TYPES)}) THEN CREDIT_TYPE ELSE 'Other' END
+         AS CREDIT_TYPE_CATEGORY
+  FROM bureau
+),
+raw AS (SELECT b.SK_ID_CURR, {_as_double_sql(_BUREAU_ROLLED)} FROM b LEFT JOIN st ON st.SK_ID_BUREAU = b.SK_ID_BUREAU),
+l AS (SELECT SK_ID_CURR, col, x FROM raw UNPIVOT INCLUDE NULLS (x FOR col IN ({", ".join(_BUREAU_ROLLED)}))),
+one AS (
+  SELECT SK_ID_CURR, col, avg(x) AS "mean", coalesce(sum(x), 0) AS "sum", min(x) AS "min", max(x) AS "max"
+  FROM l GROUP BY ALL
+)
+SELECT SK_ID_CURR, 'bureau_' || col || '_' || s AS feature, CAST(value AS DOUBLE) AS value
+FROM one UNPIVOT INCLUDE NULLS (value FOR s IN ("mean", "sum", "min", "max"))
+UNION ALL {_category_counts_sql("b", "bureau_", ("CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE", "CREDIT_TYPE_CATEGORY"))}
+"""

@@ -68,6 +68,9 @@ CASES = {
     "previous_application_features": (
         features.previous_application_features, features.PREVIOUS_APPLICATION_FEATURES_SQL, ["SK_ID_CURR", "feature"],
     ),
+    "bureau_applicant_features": (
+        features.bureau_applicant_features, features.BUREAU_APPLICANT_FEATURES_SQL, ["SK_ID_CURR", "feature"],
+    ),
     "pos_cash_features": (features.pos_cash_features, features.POS_CASH_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
     "credit_card_features": (features.credit_card_features, features.CREDIT_CARD_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
 }
