@@ -451,3 +451,16 @@ SELECT SK_ID_CURR, 'bureau_' || col || '_' || s AS feature, CAST(value AS DOUBLE
 FROM one UNPIVOT INCLUDE NULLS (value FOR s IN ("mean", "sum", "min", "max"))
 UNION ALL {_category_counts_sql("b", "bureau_", ("CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE", "CREDIT_TYPE_CATEGORY"))}
 """
+
+HISTORY_FEATURES_COMBINED_SQL = f"""
+WITH blocks AS (
+  SELECT * FROM ({PREVIOUS_APPLICATION_FEATURES_SQL})
+  UNION ALL SELECT * FROM ({INSTALLMENTS_FEATURES_SQL})
+  UNION ALL SELECT * FROM ({POS_CASH_FEATURES_SQL})
+  UNION ALL SELECT * FROM ({CREDIT_CARD_FEATURES_SQL})
+)
+SELECT ids.SK_ID_CURR, feats.feature, blocks.value
+FROM (SELECT DISTINCT SK_ID_CURR FROM blocks) ids
+CROSS JOIN (SELECT DISTINCT feature FROM blocks) feats
+LEFT JOIN blocks ON blocks.SK_ID_CURR IS NOT DISTINCT FROM ids.SK_ID_CURR AND blocks.feature = feats.feature
+"""

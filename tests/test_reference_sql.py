@@ -71,6 +71,9 @@ CASES = {
     "bureau_applicant_features": (
         features.bureau_applicant_features, features.BUREAU_APPLICANT_FEATURES_SQL, ["SK_ID_CURR", "feature"],
     ),
+    "history_features_combined": (
+        features.history_features_combined, features.HISTORY_FEATURES_COMBINED_SQL, ["SK_ID_CURR", "feature"],
+    ),
     "pos_cash_features": (features.pos_cash_features, features.POS_CASH_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
     "credit_card_features": (features.credit_card_features, features.CREDIT_CARD_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
 }
