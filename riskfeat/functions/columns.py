@@ -48,3 +48,13 @@ def sanitize_names(names: Iterable[str]) -> dict[str, str]:
         taken.add(candidate.lower())
         mapping[original] = candidate
     return mapping
+
+
+def sql_name(name: str) -> str:
+    """``name`` quoted as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -26,6 +26,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskfeat.functions.columns import sql_name, sql_string
+
 STATS = ("mean", "sum", "min", "max")
 
 # Upper bound on the levels of one categorical column that may become features.
@@ -49,17 +51,18 @@ class FeatureBlock:
 
     def wide(self) -> DataFrame:
         """Key plus one column per feature, named by the public names."""
-        return self.frame.select(F.col(self.key), *[F.col(i).alias(n) for i, n in self.features])
+        return self.frame.selectExpr(sql_name(self.key), *[f"{sql_name(i)} AS {sql_name(n)}" for i, n in self.features])
 
     def long(self, value_type: str = "double") -> DataFrame:
-        """One row per (key, feature) with the value cast to ``value_type``."""
-        pairs = F.array(
-            *[
-                F.struct(F.lit(name).alias("feature"), F.col(internal).cast(value_type).alias("value"))
-                for internal, name in self.features
-            ]
+        """One row per (key, feature) with the value cast to ``value_type``.
+
+        The expression is written as SQL text so that Spark parses it once,
+        however many features the block has.
+        """
+        pairs = ", ".join(
+            f"named_struct('feature', {sql_string(n)}, 'value', CAST({sql_name(i)} AS {value_type}))" for i, n in self.features
         )
-        return self.frame.select(F.col(self.key), F.inline(pairs))
+        return self.frame.selectExpr(sql_name(self.key), f"inline(array({pairs}))")
 
     def check_names_unique(self) -> None:
         seen: set[str] = set()
@@ -71,35 +74,42 @@ class FeatureBlock:
 def vocabulary(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
     """Sorted distinct non-null levels of each column, in one distributed job.
 
-    The columns are unpivoted and de-duplicated by Spark; only the distinct
-    (column, level) pairs reach the driver, and a column with more than
-    ``max_levels`` levels raises instead of flooding the driver.
+    The columns are unpivoted and de-duplicated by Spark in a single scan;
+    at most ``max_levels`` pairs per column (plus one) reach the driver, so a
+    column with more than ``max_levels`` levels raises instead of flooding it.
     """
     cols = list(cols)
     if not cols:
         return {}
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
     distinct = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    counts = distinct.groupBy("c").count().collect()
-    too_many = [r["c"] for r in counts if r["count"] > max_levels]
-    if too_many:
-        raise ValueError(f"columns with more than {max_levels} levels: {too_many}")
+    bound = max_levels * len(cols)
+    rows = distinct.limit(bound + 1).collect()
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for row in distinct.collect():
+    for row in rows:
         levels[row["c"]].append(row["v"])
+    too_many = [c for c, v in levels.items() if len(v) > max_levels]
+    if too_many or len(rows) > bound:
+        raise ValueError(f"columns with more than {max_levels} levels: {too_many or sorted(levels, key=lambda c: -len(levels[c]))[:1]}")
     return {c: sorted(v) for c, v in levels.items()}
 
 
-def _stat(stat: str, col: Column) -> Column:
+def _stat(stat: str, col: str, alias: str) -> Column:
+    """One roll-up statistic of ``col`` as a parsed SQL aggregate."""
+    c = sql_name(col)
     if stat == "mean":
-        return F.avg(col)
-    if stat == "sum":
-        return F.coalesce(F.sum(col), F.lit(0))
-    if stat == "min":
-        return F.min(col)
-    if stat == "max":
-        return F.max(col)
-    raise ValueError(stat)
+        sql = f"avg({c})"
+    elif stat == "sum":
+        sql = f"coalesce(sum({c}), 0)"
+    elif stat in ("min", "max"):
+        sql = f"{stat}({c})"
+    else:
+        raise ValueError(stat)
+    return F.expr(f"{sql} AS {sql_name(alias)}")
+
+
+def _level_count(col: str, level: str, alias: str) -> Column:
+    return F.expr(f"count_if({sql_name(col)} = {sql_string(level)}) AS {sql_name(alias)}")
 
 
 def rollup(
@@ -118,12 +128,12 @@ def rollup(
     for c in numeric:
         for s in stats:
             internal = f"f{len(features)}"
-            aggs.append(_stat(s, F.col(c)).alias(internal))
+            aggs.append(_stat(s, c, internal))
             features.append((internal, f"{prefix}{c}_{s}"))
     for c, levels in categorical.items():
         for v in levels:
             internal = f"f{len(features)}"
-            aggs.append(F.count_if(F.col(c) == F.lit(v)).alias(internal))
+            aggs.append(_level_count(c, v, internal))
             features.append((internal, f"{prefix}COUNT_{c}_{v}"))
     frame = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
     block = FeatureBlock(frame, key, features)
@@ -152,13 +162,13 @@ def two_level_rollup(
     for c in numeric:
         for s in stats:
             internal = f"l{len(level_one)}"
-            first.append(_stat(s, F.col(c)).alias(internal))
+            first.append(_stat(s, c, internal))
             level_one.append((internal, f"{c}_{s}"))
     counts: list[tuple[str, str]] = []
     for c, levels in categorical.items():
         for v in levels:
             internal = f"k{len(counts)}"
-            first.append(F.count_if(F.col(c) == F.lit(v)).alias(internal))
+            first.append(_level_count(c, v, internal))
             counts.append((internal, f"{prefix}COUNT_{c}_{v}"))
     pairs = (
         df.where(F.col(parent).isNotNull() & F.col(child).isNotNull())
@@ -170,11 +180,11 @@ def two_level_rollup(
     for internal, name in level_one:
         for s in stats:
             out = f"f{len(features)}"
-            second.append(_stat(s, F.col(internal)).alias(out))
+            second.append(_stat(s, internal, out))
             features.append((out, f"{prefix}{name}_{s}"))
     for internal, name in counts:
         out = f"f{len(features)}"
-        second.append(F.sum(internal).alias(out))
+        second.append(F.expr(f"sum({sql_name(internal)}) AS {sql_name(out)}"))
         features.append((out, name))
     frame = pairs.groupBy(parent).agg(*second)
     block = FeatureBlock(frame, parent, features)
@@ -182,12 +192,8 @@ def two_level_rollup(
     return block
 
 
-def combine_blocks(blocks: Sequence[FeatureBlock], how: str = "full") -> FeatureBlock:
-    """Join feature blocks on their shared key; names must not collide.
-
-    Every block is already hash-partitioned on the key by its aggregation, so
-    the joins line up partitions instead of re-shuffling raw rows.
-    """
+def _shared_key(blocks: Sequence[FeatureBlock]) -> str:
+    """The key of the blocks; raises when keys differ or names collide."""
     key = blocks[0].key
     if any(b.key != key for b in blocks):
         raise ValueError("blocks must share one key")
@@ -196,12 +202,47 @@ def combine_blocks(blocks: Sequence[FeatureBlock], how: str = "full") -> Feature
     dups = sorted({n for n in all_names if n in seen or seen.add(n)})
     if dups:
         raise ValueError(f"duplicate feature names across blocks: {dups[:10]}")
+    return key
+
+
+def combine_blocks(blocks: Sequence[FeatureBlock], how: str = "full") -> FeatureBlock:
+    """Join feature blocks on their shared key; names must not collide.
+
+    Every block is already hash-partitioned on the key by its aggregation, so
+    the joins line up partitions instead of re-shuffling raw rows.
+    """
+    key = _shared_key(blocks)
     features: list[tuple[str, str]] = []
     frame = None
     for bi, b in enumerate(blocks):
-        renamed = b.frame.select(
-            F.col(key), *[F.col(i).alias(f"b{bi}_{i}") for i, _ in b.features]
-        )
+        renamed = b.frame.selectExpr(sql_name(key), *[f"{sql_name(i)} AS {sql_name(f'b{bi}_{i}')}" for i, _ in b.features])
         features += [(f"b{bi}_{i}", n) for i, n in b.features]
         frame = renamed if frame is None else frame.join(renamed, key, how)
     return FeatureBlock(frame, key, features)
+
+
+def combine_blocks_long(blocks: Sequence[FeatureBlock], value_type: str = "double") -> DataFrame:
+    """Long rows of all blocks over every key found in any block.
+
+    Each block contributes its own long rows, plus a null-valued row for each
+    of its features and each key the block lacks. Only key columns are
+    shuffled to find the lacking keys (one distinct and one anti join per
+    block); the wide feature rows never meet in a join.
+    """
+    key = _shared_key(blocks)
+    keys = [b.frame.select(key) for b in blocks]
+    all_keys = keys[0]
+    for k in keys[1:]:
+        all_keys = all_keys.unionByName(k)
+    all_keys = all_keys.distinct().alias("_all")
+    out = None
+    for b, k in zip(blocks, keys):
+        present = k.alias("_present")
+        lacking = all_keys.join(present, F.col(f"_all.{key}").eqNullSafe(F.col(f"_present.{key}")), "left_anti")
+        names = ", ".join(sql_string(n) for n in b.names)
+        filler = lacking.selectExpr(
+            sql_name(key), f"explode(array({names})) AS feature", f"CAST(NULL AS {value_type}) AS value"
+        )
+        part = b.long(value_type).unionByName(filler)
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -21,10 +21,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeat.functions.columns import numeric_columns, sanitize_names, string_columns
+from riskfeat.functions.columns import numeric_columns, sanitize_names, sql_name, string_columns
 from riskfeat.operators.encoding import one_hot_block
-from riskfeat.operators.quality import assert_covers, assert_one_row_per_key
-from riskfeat.operators.rollup import FeatureBlock, combine_blocks, rollup, two_level_rollup, vocabulary
+from riskfeat.operators.quality import DataCheckError, assert_covers, assert_one_row_per_key
+from riskfeat.operators.rollup import FeatureBlock, combine_blocks, combine_blocks_long, rollup, two_level_rollup, vocabulary
 from riskfeat.operators.sampling import assign_split
 from riskfeat.session import new_work_dir
 from riskfeat.sources.tables import read_table
@@ -179,23 +179,28 @@ def history_blocks(spark: SparkSession, data_dir: str) -> list[FeatureBlock]:
     ]
 
 
-def history_block(spark: SparkSession, data_dir: str, check: bool = True) -> FeatureBlock:
-    """The four history blocks joined into one row per applicant found in any."""
+def history_features_combined(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
+    """All four history blocks as long rows over every applicant found in any
+    of them; a block that lacks the applicant gives nulls for its features.
+
+    The blocks are unioned as long rows rather than joined wide, so only
+    applicant ids are shuffled to find who each block lacks.
+    """
     blocks = history_blocks(spark, data_dir)
     if check:
         for b in blocks:
             b.frame = b.frame.persist()
             assert_one_row_per_key(b.frame, KEY, "history block")
-    combined = combine_blocks(blocks, how="full")
+    out = combine_blocks_long(blocks)
     if check:
-        combined.frame = combined.frame.persist()
-        assert_one_row_per_key(combined.frame, KEY, "combined history features")
-    return combined
-
-
-def history_features_combined(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """All four history blocks as long rows; absent blocks give nulls."""
-    return history_block(spark, data_dir, check).long()
+        counts = out.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(KEY).alias("applicants")).first()
+        rows, applicants = counts["rows"], counts["applicants"]
+        features = sum(len(b.features) for b in blocks)
+        if rows != applicants * features:
+            raise DataCheckError(
+                f"combined history features: {rows} rows for {applicants} applicants x {features} features"
+            )
+    return out
 
 
 def labelled_split(train: DataFrame, seed: int = 42) -> DataFrame:
@@ -230,7 +235,8 @@ def build_applicant_matrix(
         bureau = bureau_block(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
         hist = combine_blocks(history_blocks(spark, data_dir), how="full")
         for tag, b in (("b", bureau), ("h", hist)):
-            frame = frame.join(b.frame.select(KEY, *[F.col(i).alias(f"{tag}_{i}") for i, _ in b.features]), KEY, "left")
+            renamed = b.frame.selectExpr(KEY, *[f"{sql_name(i)} AS {sql_name(f'{tag}_{i}')}" for i, _ in b.features])
+            frame = frame.join(renamed, KEY, "left")
             features += [(f"{tag}_{i}", n) for i, n in b.features]
     names = [KEY] + [n for _, n in features]
     seen: set[str] = set()
@@ -239,10 +245,10 @@ def build_applicant_matrix(
         raise ValueError(f"duplicate feature names: {dups[:10]}")
     mapping = sanitize_names(names + ["split"])
     split = labelled_split(train, seed)
-    out = frame.join(split, KEY, "left").select(
-        F.col(KEY).alias(mapping[KEY]),
-        *[F.col(i).alias(mapping[n]) for i, n in features],
-        F.coalesce(F.col("split"), F.lit("unlabelled")).alias(mapping["split"]),
+    out = frame.join(split, KEY, "left").selectExpr(
+        f"{KEY} AS {sql_name(mapping[KEY])}",
+        *[f"{sql_name(i)} AS {sql_name(mapping[n])}" for i, n in features],
+        f"coalesce(split, 'unlabelled') AS {sql_name(mapping['split'])}",
     )
     return out, mapping
 
