@@ -320,22 +320,14 @@ def random_search_cv(
     best = max(rows, key=lambda r: r[2])
     model = L.gbt(**gbt_params(best[1], trees)).fit(folded)
     L.chain(asm, model).write().save(f"{out_dir}/best_model")
-    with open_text(spark, f"{out_dir}/best_params.json") as fh:
-        fh.write(json.dumps(best[1]))
+    # the chosen parameters as one JSON line, written through Spark so the
+    # output folder may be on any shared file system
+    spark.createDataFrame([(json.dumps(best[1]),)], "value string").coalesce(1).write.mode("errorifexists").text(
+        f"{out_dir}/best_params"
+    )
     return spark.createDataFrame(rows, "draw int, params map<string,double>, mean_cv_auc double, std_cv_auc double")
 
 
-def open_text(spark: SparkSession, path: str):
-    """A writable text file on the local file system for small metadata."""
-    import os
-
-    from riskfeat.session import local_path
-
-    p = local_path(path)
-    os.makedirs(os.path.dirname(p), exist_ok=True)
-    return open(p, "w")
-
-
 # Parameters used for the final refit unless a search result is passed in.
 CHOSEN_PARAMS = {
     "num_leaves": 31.0,
