@@ -794,3 +794,18 @@ KEY_COVERAGE_CHECK_SQL = "WITH applications AS (SELECT SK_ID_CURR FROM applicati
         for child, key, parent in _KEY_PAIRS
     )
 )
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}')::INTEGER AS n_columns"
+    for t in INPUT_TABLES
+)
+
+# Values are compared as text; -0.0 equals 0.0 as a number, so it is folded in.
+COLUMN_CARDINALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", col AS \"column\", "
+    f"count(DISTINCT CASE WHEN v = '-0.0' THEN '0.0' ELSE v END) AS \"distinct\" "
+    f"FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {t}) UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(*))) "
+    f"GROUP BY col"
+    for t in APPLICATION_TABLES + HISTORY_TABLES
+)

@@ -64,6 +64,8 @@ CASES = {
     "target_correlation_ranking": (
         profiles.target_correlation_ranking, profiles.TARGET_CORRELATION_RANKING_SQL, ["rank"],
     ),
+    "table_shape": (profiles.table_shape, profiles.TABLE_SHAPE_SQL, ["table"]),
+    "column_cardinality": (profiles.column_cardinality, profiles.COLUMN_CARDINALITY_SQL, ["table", "column"]),
     "key_coverage_check": (profiles.key_coverage_check, profiles.KEY_COVERAGE_CHECK_SQL, ["child_table", "key_column"]),
     "previous_application_features": (
         features.previous_application_features, features.PREVIOUS_APPLICATION_FEATURES_SQL, ["SK_ID_CURR", "feature"],
