@@ -809,3 +809,23 @@ COLUMN_CARDINALITY_SQL = "\nUNION ALL\n".join(
     f"GROUP BY col"
     for t in APPLICATION_TABLES + HISTORY_TABLES
 )
+
+
+def _key_check_sql(table: str, key: str, source: str) -> str:
+    return f"""SELECT '{table}' AS "table", '{key}' AS key_column, sum(n) AS rows,
+       count(*) FILTER (WHERE k IS NOT NULL) AS distinct_keys,
+       count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS duplicated_keys,
+       coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS null_keys,
+       sum(n) = count(*) FILTER (WHERE k IS NOT NULL) AND coalesce(sum(n) FILTER (WHERE k IS NULL), 0) = 0 AS ok
+FROM (SELECT {key} AS k, count(*) AS n FROM {source} GROUP BY {key})"""
+
+
+UNIQUE_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    _key_check_sql(
+        table,
+        key,
+        "(SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test)"
+        if table == "application_both" else table,
+    )
+    for table, key in DECLARED_KEYS
+)
