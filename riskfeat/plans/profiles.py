@@ -829,3 +829,19 @@ UNIQUE_KEY_CHECK_SQL = "\nUNION ALL\n".join(
     )
     for table, key in DECLARED_KEYS
 )
+
+KERNEL_DENSITY_SQL = """
+WITH v AS (
+  SELECT TARGET AS g, CAST(EXT_SOURCE_3 AS DOUBLE) AS x FROM application_train
+  WHERE EXT_SOURCE_3 IS NOT NULL AND NOT isnan(EXT_SOURCE_3) AND TARGET IS NOT NULL
+),
+s AS (
+  SELECT g, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, (max(x) - min(x)) / 199 AS step
+  FROM v GROUP BY g HAVING count(*) >= 2 AND stddev_samp(x) > 0
+),
+grid AS (SELECT s.*, p.point, s.lo + p.point * s.step AS gx FROM s, range(200) p(point))
+SELECT CAST(grid.g AS INTEGER) AS TARGET, CAST(grid.point AS INTEGER) AS point, grid.gx AS x,
+       sum(exp(-0.5 * pow((grid.gx - v.x) / grid.h, 2)) / sqrt(2 * pi())) / (grid.n * grid.h) AS density
+FROM grid JOIN v ON v.g = grid.g
+GROUP BY grid.g, grid.point, grid.gx, grid.n, grid.h
+"""

@@ -67,6 +67,7 @@ CASES = {
     "unique_key_check": (
         lambda spark, d: profiles.unique_key_check(spark, d, fail=False), profiles.UNIQUE_KEY_CHECK_SQL, ["table"],
     ),
+    "kernel_density": (profiles.kernel_density, profiles.KERNEL_DENSITY_SQL, ["TARGET", "point"]),
     "table_shape": (profiles.table_shape, profiles.TABLE_SHAPE_SQL, ["table"]),
     "column_cardinality": (profiles.column_cardinality, profiles.COLUMN_CARDINALITY_SQL, ["table", "column"]),
     "key_coverage_check": (profiles.key_coverage_check, profiles.KEY_COVERAGE_CHECK_SQL, ["child_table", "key_column"]),
