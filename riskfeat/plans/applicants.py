@@ -275,3 +275,11 @@ SELECT SK_ID_CURR, {", ".join(
     for c in APPLICANT_NUMERIC_COLUMNS + APPLICANT_STRING_COLUMNS)}
 FROM application_train
 """
+
+NULL_CATEGORY_GUARD_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", "column", null_count, "column" IN ({", ".join(f"'{c}'" for c in KNOWN_NULLABLE)}) AS known
+FROM (SELECT {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in APPLICANT_STRING_COLUMNS)} FROM {t})
+UNPIVOT (null_count FOR "column" IN ({_STR}))
+WHERE null_count > 0"""
+    for t in ("application_train", "application_test")
+)

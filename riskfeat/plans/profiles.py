@@ -845,3 +845,16 @@ SELECT CAST(grid.g AS INTEGER) AS TARGET, CAST(grid.point AS INTEGER) AS point,
 FROM grid JOIN v ON v.g = grid.g
 GROUP BY grid.g, grid.point, grid.gx, grid.n, grid.h
 """
+
+NULL_PROFILE_WITH_DESCRIPTIONS_SQL = f"""
+WITH p AS ({NULL_PROFILE_SQL}),
+d AS (
+  SELECT "Row" AS "column", Description FROM (
+    SELECT *, row_number() OVER (PARTITION BY "Row" ORDER BY ENTRY_ID DESC) AS rn FROM column_descriptions
+    WHERE "Table" = 'application_{{train|test}}.csv'
+  ) WHERE rn = 1
+)
+SELECT p."column", p.null_share, d.Description,
+       CAST(row_number() OVER (ORDER BY p.null_share DESC, p."column") AS INTEGER) AS rank
+FROM p LEFT JOIN d ON d."column" = p."column"
+"""

@@ -44,3 +44,10 @@ def resolve_dictionary(entries: DataFrame, pattern: str = "") -> DataFrame:
 def column_dictionary(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
     """The resolved dictionary, optionally filtered by a name fragment."""
     return resolve_dictionary(read_table(spark, data_dir, "column_descriptions"), pattern)
+
+
+COLUMN_DICTIONARY_SQL = """
+SELECT "Table", "Row", Description, Special FROM (
+  SELECT *, row_number() OVER (PARTITION BY "Table", "Row" ORDER BY ENTRY_ID DESC) AS rn FROM column_descriptions
+) WHERE rn = 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskfeat.plans import applicants, features, loans, profiles, scores, splits
+from riskfeat.sources import dictionary
 from tests.conftest import assert_frames_match, duck
 
 # (query, reference SQL, sort keys)
@@ -68,6 +69,14 @@ CASES = {
         lambda spark, d: profiles.unique_key_check(spark, d, fail=False), profiles.UNIQUE_KEY_CHECK_SQL, ["table"],
     ),
     "kernel_density": (profiles.kernel_density, profiles.KERNEL_DENSITY_SQL, ["TARGET", "point"]),
+    "null_category_guard": (
+        lambda spark, d: applicants.null_category_guard(spark, d, fail=False), applicants.NULL_CATEGORY_GUARD_SQL,
+        ["table", "column"],
+    ),
+    "column_dictionary": (dictionary.column_dictionary, dictionary.COLUMN_DICTIONARY_SQL, ["Table", "Row"]),
+    "null_profile_with_descriptions": (
+        profiles.null_profile_with_descriptions, profiles.NULL_PROFILE_WITH_DESCRIPTIONS_SQL, ["column"],
+    ),
     "table_shape": (profiles.table_shape, profiles.TABLE_SHAPE_SQL, ["table"]),
     "column_cardinality": (profiles.column_cardinality, profiles.COLUMN_CARDINALITY_SQL, ["table", "column"]),
     "key_coverage_check": (profiles.key_coverage_check, profiles.KEY_COVERAGE_CHECK_SQL, ["child_table", "key_column"]),
