@@ -12,7 +12,7 @@ from riskfeat.functions.stats import student_t_two_sided_p
 from riskfeat.models.stages import MeanImputer, MinMax, ModeImputer, SparseColumnDrop
 from riskfeat.operators.metrics import log_loss_by
 from riskfeat.operators.ranking import exact_auc
-from riskfeat.operators.rollup import two_level_rollup
+from riskfeat.operators.rollup import combine_blocks_long, rollup, two_level_rollup, vocabulary
 from riskfeat.operators.sampling import assign_split, oversample_positives, split_sizes
 from riskfeat.plans.applicants import clean_categories
 from riskfeat.plans.features import bureau_status_block
@@ -40,6 +40,26 @@ def test_two_level_rollup_is_a_mean_of_loan_means(spark):
     assert all(got[(2, f"x_sum_{s2}")] == 0 for s2 in ("mean", "sum", "min", "max"))
 
 
+def test_combined_long_blocks_fill_lacking_keys_with_nulls(spark):
+    a = rollup(spark.createDataFrame([(1, 2.0), (1, 4.0), (2, 5.0)], "k long, x double"), "k", ["x"], prefix="a_", stats=("sum",))
+    levels = {"s": ["it's", "plain"]}
+    b = rollup(spark.createDataFrame([(2, "it's"), (3, "plain"), (3, None)], "k long, s string"), "k", [], levels, prefix="b_")
+    got = {(r["k"], r["feature"]): r["value"] for r in combine_blocks_long([a, b]).collect()}
+    assert got == {
+        (1, "a_x_sum"): 6.0, (2, "a_x_sum"): 5.0, (3, "a_x_sum"): None,
+        (1, "b_COUNT_s_it's"): None, (1, "b_COUNT_s_plain"): None,
+        (2, "b_COUNT_s_it's"): 1.0, (2, "b_COUNT_s_plain"): 0.0,
+        (3, "b_COUNT_s_it's"): 0.0, (3, "b_COUNT_s_plain"): 1.0,
+    }
+
+
+def test_vocabulary_is_sorted_and_capped(spark):
+    df = spark.createDataFrame([("b", "x"), ("a", "x"), (None, "y"), ("a", "z")], "p string, q string")
+    assert vocabulary(df, ["p", "q"]) == {"p": ["a", "b"], "q": ["x", "y", "z"]}
+    with pytest.raises(ValueError, match="more than 2 levels"):
+        vocabulary(df, ["p", "q"], max_levels=2)
+
+
 def test_status_history_features(spark):
     rows = [
         (1, -2, "0"), (1, -1, "1"), (1, 0, "C"),
