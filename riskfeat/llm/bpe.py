@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex
@@ -89,7 +90,7 @@ class BytePairCodec:
         self.bytes_of |= {i: text.encode() for text, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self.split_special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
-        self.remembered: dict[str, tuple[str, str]] = {}
+        self.remembered: dict[str, tuple[str, str, bytes]] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -132,24 +133,28 @@ class BytePairCodec:
                         below = level
         return [t for t in ids if t >= 0]
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
+    def pieces(self, text: str) -> list[str]:
+        """The pieces of a text, special tokens whole."""
+        found: list[str] = []
         for part in self.split_special.split(text) if self.split_special else [text]:
             if part in self.special:
-                out.append(self.special[part])
+                found.append(part)
             else:
-                for piece in find_pieces(part):
-                    out += self.merge(piece.encode())
-        return out
+                found += find_pieces(part)
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        known, recall = self.remembered.get, self.recall
+        return np.frombuffer(b"".join([(known(piece) or recall(piece))[2] for piece in self.pieces(text)]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """Bytes that are no valid UTF-8 become the replacement character."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
-    def recall(self, piece: str) -> tuple[str, str]:
-        """A piece's ids joined by commas, and what those ids decode to."""
+    def recall(self, piece: str) -> tuple[str, str, bytes]:
+        """A piece's ids joined by commas, what they decode to, and the ids as 32-bit integers."""
         ids = [self.special[piece]] if piece in self.special else self.merge(piece.encode())
-        known = (",".join(map(str, ids)), self.decode(ids))
+        known = (",".join(map(str, ids)), self.decode(ids), np.array(ids, np.int32).tobytes())
         if len(self.remembered) >= REMEMBERED_PIECES:
             self.remembered.clear()
         if len(piece) <= LONGEST_REMEMBERED:
@@ -160,14 +165,8 @@ class BytePairCodec:
         """Number of ids, SHA-256 of the ids joined by commas, SHA-256 of the decoded text."""
         if not text:
             return 0, hashlib.sha256().hexdigest(), hashlib.sha256().hexdigest()
-        pieces: list[str] = []
-        for part in self.split_special.split(text) if self.split_special else [text]:
-            if part in self.special:
-                pieces.append(part)
-            else:
-                pieces += find_pieces(part)
         known, recall = self.remembered.get, self.recall
-        ids, decoded = zip(*[known(piece) or recall(piece) for piece in pieces])
+        ids, decoded, _ = zip(*[known(piece) or recall(piece) for piece in self.pieces(text)])
         listed = ",".join(ids)
         return (
             listed.count(",") + 1,
@@ -189,7 +188,7 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token ids of every whole text: (doc_id, ids, decoded).
+    """Token ids of every whole text: (doc_id, ids).
 
     A null text counts as empty and has no ids. Repeated rows give repeated
     rows; other columns are ignored.
@@ -199,15 +198,25 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(vocabulary.value)
         for batch in batches:
-            ids = [codec.encode(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())],
-                names=["doc_id", "ids", "decoded"],
-            )
+            ids = [codec.encode(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string"
-    )
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The texts of (doc_id, ids): (doc_id, text). Null ids count as none."""
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(vocabulary.value)
+        for batch in batches:
+            texts = pa.array([codec.decode(ids.as_py() or []) for ids in batch.column("ids")], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], names=["doc_id", "text"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, text string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

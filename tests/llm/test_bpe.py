@@ -7,7 +7,7 @@ import os
 
 from tokenizers import Tokenizer
 
-from riskfeat.llm.bpe import TOKENIZER_FILE, encode_documents, encoding_digests
+from riskfeat.llm.bpe import TOKENIZER_FILE, decode_documents, encode_documents, encoding_digests
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -28,9 +28,10 @@ def test_ids_and_text_equal_the_library(spark):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == sha(",".join(map(str, ids)))
         assert row.decoded_sha256 == sha(library.decode(ids, skip_special_tokens=False))
-    for row in encode_documents(docs.where("doc_id IS NOT NULL")).collect():
+    encoded = encode_documents(docs.where("doc_id IS NOT NULL"))
+    for row in encoded.collect():
         assert row.ids == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
-        assert row.decoded == (texts[row.doc_id] or "")
+    assert {r.doc_id: r.text for r in decode_documents(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
 def test_no_documents(spark):
