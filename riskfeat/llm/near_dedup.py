@@ -27,15 +27,18 @@ from riskfeat.llm.components import connected_components
 
 RUN_WORDS = 5
 SIMILAR_FROM = 0.8
-BANDS = 10
-PICKS_PER_BAND = 3
+# Each band is a fixed random choice among the picks. Five picks keep texts apart
+# that only share a common passage; many bands still bring similar texts together.
+PICKS = 30
+PICKS_PER_BAND = 5
+BANDS = 30
 # Classes of runs whose document frequencies are counted together.
 FREQUENCY_CLASSES = 1 << 16
 # Random numbers per kind; a run's hash chooses among them for each pick.
 POOL = 1 << 16
 RUNS_AT_ONCE = 1 << 15
 # Members of a bucket compared with all others in a step, after the first.
-LEADERS = 16
+LEADERS = 100
 
 
 class WeightedSampler:
@@ -130,6 +133,12 @@ def run_rarity(hashed: DataFrame) -> np.ndarray:
     return np.log1p(1 / (seen[:-1] / max(1, seen[-1]) + 0.5)).astype(np.float32)
 
 
+def band_choices() -> np.ndarray:
+    """Which picks make up each band."""
+    r = np.random.default_rng(5)
+    return np.array([r.choice(PICKS, PICKS_PER_BAND, replace=False) for _ in range(BANDS)])
+
+
 def band_keys(hashed: DataFrame, rarity: np.ndarray) -> DataFrame:
     """(doc_id, same, bands): a digest of the word sequence and the band keys,
     none for a text without words."""
@@ -137,8 +146,8 @@ def band_keys(hashed: DataFrame, rarity: np.ndarray) -> DataFrame:
     weights = hashed.sparkSession.sparkContext.broadcast(rarity)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = WeightedSampler(BANDS * PICKS_PER_BAND)
-        band = np.arange(BANDS, dtype=np.uint64)
+        sampler = WeightedSampler(PICKS)
+        band, chosen = np.arange(BANDS, dtype=np.uint64), band_choices()
         for batch in batches:
             same, bands = [], []
             for hashes in word_arrays(batch):
@@ -146,7 +155,7 @@ def band_keys(hashed: DataFrame, rarity: np.ndarray) -> DataFrame:
                 if not len(hashes):
                     bands.append(None)
                     continue
-                picks = sampler.draw(*weigh(runs_of(hashes), weights.value)).reshape(BANDS, PICKS_PER_BAND)
+                picks = sampler.draw(*weigh(runs_of(hashes), weights.value))[chosen]
                 key = band
                 for k in range(PICKS_PER_BAND):
                     key = (key ^ picks[:, k]) * np.uint64(0xD6E8FEB86659FD93)
