@@ -83,6 +83,13 @@ def segments_of(text: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.zeros(0, np.int64) for _ in range(4))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Stable argsort of non-negative 32-bit integers, by halves: numpy sorts
+    16-bit integers in linear time."""
+    order = np.argsort((values & 0xFFFF).astype(np.uint16), kind="stable")
+    return order[np.argsort((values >> 16).astype(np.uint16)[order], kind="stable")]
+
+
 def suffix_order(symbols: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Suffixes of one shard ordered by PASSES symbols, by doubling."""
     rank, depth, ahead = symbols, 1, following
@@ -90,7 +97,7 @@ def suffix_order(symbols: np.ndarray, following: np.ndarray) -> np.ndarray:
         pair = rank.astype(np.int64) << 32 | rank[ahead]
         _, rank = np.unique(pair, return_inverse=True)
         ahead, depth = ahead[ahead], 2 * depth
-    return np.argsort(rank, kind="stable")
+    return stable_order(rank)
 
 
 def merge_transforms(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +111,7 @@ def merge_transforms(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(PASSES):
         dealt = np.empty_like(symbols)
         dealt[np.argsort(interleave, kind="stable")] = symbols
-        moved = np.argsort(dealt, kind="stable")
+        moved = stable_order(dealt)
         interleave, parted = interleave[moved], np.diff(dealt[moved], prepend=-1) != 0
         block = np.cumsum(parted | (np.diff(block[moved], prepend=-1) != 0), dtype=np.int32)
     return interleave, block
@@ -172,7 +179,7 @@ def cut_segments(docs: DataFrame, variants: DataFrame) -> DataFrame:
 
 def judge_segments(segments: pd.DataFrame) -> pd.DataFrame:
     """Which windows of each segment's first occurrence occur earlier still:
-    (anchor, digest, doc_id, start, repeated)."""
+    (anchor, digest, repeated)."""
     segments = segments.sort_values(["doc_id", "start"], ignore_index=True)
     block, first = merged_blocks(list(segments["content"]))
     windows = segments["windows"].to_numpy()
@@ -184,7 +191,7 @@ def judge_segments(segments: pd.DataFrame) -> pd.DataFrame:
     repeated = np.ones(len(own), bool)
     repeated[originals] = False
     masks = np.split(repeated, np.cumsum(windows)[:-1])
-    return segments[["anchor", "digest", "doc_id", "start"]].assign(repeated=[np.packbits(m).tobytes() for m in masks])
+    return segments[["anchor", "digest"]].assign(repeated=[np.packbits(m).tobytes() for m in masks])
 
 
 def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -199,16 +206,25 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     segments = find_segments(docs)
     shared = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     met = saved(segments.join(shared, "anchor"), "repeats-segments")
-    variants = met.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first")).select("anchor", "digest", "first.*")
-    contents = saved(cut_segments(docs, variants), "repeats-contents")
+    first_of = F.min(F.struct("doc_id", "start", "windows")).alias("first")
+    variants = saved(met.groupBy("anchor", "digest").agg(first_of).select("anchor", "digest", "first.*"), "repeats-variants")
+    # segments with the same anchor but other bytes around it may share some windows
+    rivals = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    contents = saved(cut_segments(docs, variants.join(rivals, "anchor")), "repeats-contents")
     tasks = max(1, -(-contents.count() // SEGMENTS_PER_TASK))
     judged = contents.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInPandas(
-        lambda rows: judge_segments(rows), "anchor long, digest long, doc_id long, start long, repeated binary"
+        lambda rows: judge_segments(rows), "anchor long, digest long, repeated binary"
     )
-    first = saved(judged.select("anchor", "digest", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"), "repeated"), "repeats-judged")
+    judged = saved(judged, "repeats-judged")
+    firsts = variants.select("anchor", "digest", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
+    firsts = firsts.join(judged, ["anchor", "digest"], "left")
     # the first occurrence has its own windows judged, any other is a repeat throughout
     is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("start") == F.col("first_start"))
-    found = met.join(first, ["anchor", "digest"]).select("doc_id", F.struct("start", "windows", F.when(is_first, F.col("repeated")).alias("repeated")).alias("found"))
+    found = (
+        met.join(firsts, ["anchor", "digest"])
+        .where(~is_first | F.col("repeated").isNotNull())
+        .select("doc_id", F.struct("start", "windows", F.when(is_first, F.col("repeated")).alias("repeated")).alias("found"))
+    )
     by_document = found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
