@@ -35,14 +35,16 @@ def sanitize_names(names: Iterable[str]) -> dict[str, str]:
 
     Names are visited in binary (code point) order; the first to claim a
     sanitised name keeps it, later ones get ``_2``, ``_3``, ... skipping any
-    suffix that is already taken.
+    that is taken or that another name has without a suffix.
     """
+    ordered = sorted(set(names))
+    bases = {sanitize_name(name).lower() for name in ordered}
     taken: set[str] = set()
     mapping: dict[str, str] = {}
-    for original in sorted(set(names)):
+    for original in ordered:
         base = sanitize_name(original)
         candidate, k = base, 2
-        while candidate.lower() in taken:
+        while candidate.lower() in taken or (k > 2 and candidate.lower() in bases):
             candidate = f"{base}_{k}"
             k += 1
         taken.add(candidate.lower())

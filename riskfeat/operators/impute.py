@@ -65,5 +65,5 @@ def min_max_expr(col: str, lo: float | None, hi: float | None) -> Column:
     if lo is None or hi is None:
         return F.lit(None).cast("double").alias(col)
     if hi == lo:
-        return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(x - F.lit(float(lo))).alias(col)
+        return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0)).alias(col)
     return ((x - F.lit(float(lo))) / F.lit(float(hi - lo))).alias(col)

@@ -23,7 +23,7 @@ def latest_rows(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 def latest_record_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point-of-sale loan's rows at its most recent month."""
-    return latest_rows(read_table(spark, data_dir, "pos_cash_balance"), "SK_ID_PREV", "MONTHS_BALANCE")
+    return latest_rows(read_table(spark, data_dir, "pos_cash_balance", nan_as_null=False), "SK_ID_PREV", "MONTHS_BALANCE")
 
 
 def loan_group_ids(spark: SparkSession, data_dir: str) -> DataFrame:

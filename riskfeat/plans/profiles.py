@@ -56,7 +56,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of every numeric column."""
     train = _train(spark, data_dir)
     cols = numeric_columns(train, exclude=(KEY,))
-    long = _long(train, cols).where(F.col("value").isNotNull())
+    long = _long(train, cols)
     basic = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -218,9 +218,9 @@ def approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
     instalment column, with the exact count of non-null values."""
     inst = read_table(spark, data_dir, "installments_payments")
     cols = numeric_columns(inst, exclude=(KEY, "SK_ID_PREV"))
-    long = _long(inst, cols).where(F.col("value").isNotNull())
+    long = _long(inst, cols)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return long.groupBy("column").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    return long.groupBy("column").agg(F.count("value").alias("n"), q.alias("_q")).select(
         "column", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
     )
 

@@ -183,3 +183,26 @@ def test_auc_and_log_loss_known_answer(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8)], "y int, s double")
     assert exact_auc(df, "y", "s").first()["auc"] == pytest.approx(0.875)
     assert log_loss_by(df, "y", "s").first()["log_loss"] == pytest.approx(0.438905, abs=1e-6)
+
+
+def test_constant_column_scales_to_zero(spark):
+    from riskfeat.operators.impute import min_max_expr
+
+    rows = spark.createDataFrame([(5.0,), (9.0,), (None,)], "x double").select(min_max_expr("x", 5.0, 5.0)).collect()
+    assert [r.x for r in rows] == [0.0, 0.0, None]
+
+
+def test_suffix_never_takes_another_name():
+    from riskfeat.functions.columns import sanitize_names
+
+    assert sanitize_names(["a b", "a/b", "a_b_2"]) == {"a b": "a_b", "a/b": "a_b_3", "a_b_2": "a_b_2"}
+
+
+def test_columns_without_values_are_summarised(spark, tmp_path):
+    from riskfeat.plans.profiles import approx_quantiles, numeric_summary
+
+    rows = spark.createDataFrame([(1, 2.0, None), (2, 4.0, None)], "SK_ID_CURR long, AMT double, EMPTY double")
+    for name in ("application_train", "installments_payments"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert {r["column"]: r["count"] for r in numeric_summary(spark, str(tmp_path)).collect()} == {"AMT": 2, "EMPTY": 0}
+    assert {r["column"]: r["n"] for r in approx_quantiles(spark, str(tmp_path)).collect()} == {"AMT": 2, "EMPTY": 0}
