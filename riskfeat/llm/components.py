@@ -13,6 +13,12 @@ def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on just one smaller node, and that on none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("above"), F.min("hangs").alias("least")).where("above > 1 OR (above = 1 AND least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected ``links`` (u, v); a
     component is named by its smallest node.
@@ -23,8 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a node with very many links is no burden, and long chains shorten fast.
     """
     edges = saved(links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "component-links")
-    before = None
-    while True:
+    while not _is_settled(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = both.join(_smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).where("u <> v").distinct()
         down = large.groupBy("u").agg(F.min("v").alias("least"))
@@ -33,8 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             moved.select("u", F.col("least").alias("v")).union(moved.select(F.col("v").alias("u"), F.col("least").alias("v"))).where("u <> v").distinct(),
             "component-links",
         )
-        now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())

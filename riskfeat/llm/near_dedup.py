@@ -8,8 +8,8 @@ in all picks of a band meet in a bucket, and their similarity is then computed.
 
 A bucket never expands into all its pairs. Its most popular member is compared
 with the others first, which joins most buckets into one class. As long as a
-bucket holds members of different classes, more members are compared with all
-the rest and then leave it, so every link between its texts is found.
+bucket holds members of different classes, members of its smaller classes are
+compared with all the rest and then leave it, so no link between classes is lost.
 """
 
 from __future__ import annotations
@@ -181,7 +181,8 @@ def node_runs(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The (u, v) of ``pairs`` whose similarity reaches SIMILAR_FROM."""
+    """The labels (label_u, label_v) of those ``pairs`` (u, v) whose similarity
+    reaches SIMILAR_FROM."""
     weights = pairs.sparkSession.sparkContext.broadcast(rarity)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,37 +191,56 @@ def similar_pairs(pairs: DataFrame, runs: DataFrame, rarity: np.ndarray) -> Data
                 similarity(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32), weights.value) >= SIMILAR_FROM
                 for a, b in zip(batch.column("runs_u"), batch.column("runs_v"))
             ]
-            yield batch.select(["u", "v"]).filter(pa.array(close, pa.bool_()))
+            yield batch.select(["label_u", "label_v"]).filter(pa.array(close, pa.bool_()))
 
     kind = pairs.schema["u"].dataType.simpleString()
     joined = pairs.join(runs.select(F.col("node").alias("v"), F.col("runs").alias("runs_v")), "v")
     joined = joined.join(runs.select(F.col("node").alias("u"), F.col("runs").alias("runs_u")), "u")
-    return joined.select("u", "v", "runs_u", "runs_v").mapInArrow(compare, f"u {kind}, v {kind}")
+    return joined.select("label_u", "label_v", "runs_u", "runs_v").mapInArrow(compare, f"label_u {kind}, label_v {kind}")
 
 
-def find_links(members: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Components of similar nodes, from the (bucket, node) they meet in:
-    (node, component) for nodes with a link."""
+def relabelled(components: DataFrame, joined: DataFrame) -> DataFrame:
+    """``components`` (node, component) after some of them were ``joined``,
+    which names the new component of each old one and of nodes alone so far."""
+    change = joined.select(F.col("node").alias("old"), F.col("component").alias("new"))
+    moved = components.join(change, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+    return moved.union(joined.join(components.select("node"), "node", "left_anti").select("node", "component"))
+
+
+def find_links(members: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFrame | None:
+    """Components of similar nodes, from the (bucket, node, popularity) they
+    meet in: (node, component) for nodes with a link, None if no nodes meet.
+
+    The first leader of a bucket is its most popular member. Later ones come
+    from its smaller classes, since a bucket is done when one class is left.
+    """
+    members, components = members.withColumn("label", F.col("node")), None
     by_popularity = Window.partitionBy("bucket").orderBy(F.desc("popularity"), "node")
-    links, components, leaders = None, None, 1
+    by_class = Window.partitionBy("bucket").orderBy("label_members", "label", "node")
     while True:
-        if components is None:
-            labelled = members.withColumn("label", F.col("node"))
-        else:
-            labelled = members.join(components, "node", "left").select("bucket", "node", "popularity", F.coalesce("component", "node").alias("label"))
-        mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("bucket")
-        members = saved(labelled.join(mixed, "bucket"), "near-dedup-members")
+        classes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("label_members"))
+        mixed = classes.groupBy("bucket").agg(F.count(F.lit(1)).alias("labels")).where("labels > 1").select("bucket")
+        members = saved(members.join(classes.join(mixed, "bucket"), ["bucket", "label"]), "near-dedup-members")
         if members.isEmpty():
             return components
-        first = saved(members.withColumn("place", F.row_number().over(by_popularity)).where(F.col("place") <= leaders), "near-dedup-leaders")
+        order, leaders = (by_popularity, 1) if components is None else (by_class, LEADERS)
+        first = saved(members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders), "near-dedup-leaders")
         lead = first.select("bucket", F.col("node").alias("u"), F.col("label").alias("label_u"))
         pairs = members.join(lead, "bucket").where("u <> node AND label <> label_u")
-        pairs = pairs.select(F.least("u", "node").alias("u"), F.greatest("u", "node").alias("v")).distinct()
-        found = saved(similar_pairs(pairs, runs, rarity), "near-dedup-links")
-        links = found if links is None else links.union(found)
-        components = saved(connected_components(links), "near-dedup-components")
-        members = members.drop("label").join(first.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        leaders = LEADERS
+        # two leaders meet in both orders; one is enough
+        ends = F.array_sort(F.array(F.struct(F.col("u").alias("id"), F.col("label_u").alias("label")), F.struct(F.col("node").alias("id"), "label")))
+        pairs = pairs.select(ends.alias("ends")).distinct().select(
+            *[F.col("ends")[k][part].alias(name) for k, part, name in ((0, "id", "u"), (0, "label", "label_u"), (1, "id", "v"), (1, "label", "label_v"))]
+        )
+        found = similar_pairs(pairs, runs, rarity).select(F.col("label_u").alias("u"), F.col("label_v").alias("v"))
+        joined = saved(connected_components(found), "near-dedup-joined")
+        components = joined if components is None else saved(relabelled(components, joined), "near-dedup-components")
+        change = joined.select(F.col("node").alias("label"), "component")
+        members = (
+            members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti")
+            .join(change, "label", "left")
+            .select("bucket", "node", "popularity", F.coalesce("component", "label").alias("label"))
+        )
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
