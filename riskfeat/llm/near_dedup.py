@@ -37,6 +37,8 @@ FREQUENCY_CLASSES = 1 << 16
 # Random numbers per kind; a run's hash chooses among them for each pick.
 POOL = 1 << 16
 RUNS_AT_ONCE = 1 << 15
+# Pairs whose similarities are computed together.
+PAIRS_AT_ONCE = 64
 # Members of a bucket compared with all others in a step, after the first.
 LEADERS = 100
 
@@ -90,13 +92,31 @@ def weigh(runs: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return distinct, ((1 + np.log(count)) * rarity[distinct % FREQUENCY_CLASSES]).astype(np.float32)
 
 
-def similarity(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two lists of runs."""
-    (runs_a, weights_a), (runs_b, weights_b) = weigh(a, rarity), weigh(b, rarity)
-    _, in_a, in_b = np.intersect1d(runs_a, runs_b, assume_unique=True, return_indices=True)
-    shared = float(np.minimum(weights_a[in_a], weights_b[in_b]).sum())
-    total = float(weights_a.sum() + weights_b.sum()) - shared
-    return shared / total if total else 0.0
+def weighted_runs(runs: pa.ListArray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weigh the sorted runs of many documents: keys of row and run, in order,
+    and their weights."""
+    ends = runs.offsets.to_numpy()
+    row = np.repeat(np.arange(len(runs), dtype=np.uint64), np.diff(ends))
+    key = row << np.uint64(32) | runs.values.to_numpy()[ends[0] : ends[-1]].view(np.uint32)
+    start = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    count, key = np.diff(start, append=len(key)), key[start]
+    return key, (1 + np.log(count)) * rarity[key % np.uint64(FREQUENCY_CLASSES)]
+
+
+def similarities(a: pa.ListArray, b: pa.ListArray, rarity: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each pair of lists of sorted runs."""
+    (key_a, weight_a), (key_b, weight_b) = weighted_runs(a, rarity), weighted_runs(b, rarity)
+    if not len(key_a) or not len(key_b):
+        return np.zeros(len(a))
+    at = np.minimum(np.searchsorted(key_a, key_b), len(key_a) - 1)
+    common = np.where(key_a[at] == key_b, np.minimum(weight_a[at], weight_b), 0)
+
+    def per_pair(key: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return np.bincount((key >> np.uint64(32)).astype(np.int64), weight, len(a))
+
+    shared = per_pair(key_b, common)
+    total = per_pair(key_a, weight_a) + per_pair(key_b, weight_b) - shared
+    return shared / np.where(total > 0, total, 1)
 
 
 def hashed_words(docs: DataFrame) -> DataFrame:
@@ -173,11 +193,11 @@ def node_runs(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = pa.array([np.sort(runs_of(h)).tobytes() for h in word_arrays(batch)], pa.binary())
+            runs = pa.array([np.sort(runs_of(h)).view(np.int32) for h in word_arrays(batch)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), runs], names=["node", "runs"])
 
     wanted = docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return hashed_words(wanted).mapInArrow(pack, f"node {docs.schema['doc_id'].dataType.simpleString()}, runs binary")
+    return hashed_words(wanted).mapInArrow(pack, f"node {docs.schema['doc_id'].dataType.simpleString()}, runs array<int>")
 
 
 def similar_pairs(pairs: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -187,11 +207,11 @@ def similar_pairs(pairs: DataFrame, runs: DataFrame, rarity: np.ndarray) -> Data
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = [
-                similarity(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32), weights.value) >= SIMILAR_FROM
-                for a, b in zip(batch.column("runs_u"), batch.column("runs_v"))
-            ]
-            yield batch.select(["label_u", "label_v"]).filter(pa.array(close, pa.bool_()))
+            close = [np.zeros(0, bool)]
+            for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                part = batch.slice(start, PAIRS_AT_ONCE)
+                close.append(similarities(part.column("runs_u"), part.column("runs_v"), weights.value) >= SIMILAR_FROM)
+            yield batch.select(["label_u", "label_v"]).filter(pa.array(np.concatenate(close)))
 
     kind = pairs.schema["u"].dataType.simpleString()
     joined = pairs.join(runs.select(F.col("node").alias("v"), F.col("runs").alias("runs_v")), "v")

@@ -7,9 +7,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from riskfeat.llm.components import connected_components
-from riskfeat.llm.near_dedup import WeightedSampler, group_near_copies
+from riskfeat.llm.near_dedup import FREQUENCY_CLASSES, WeightedSampler, group_near_copies, similarities, weigh
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -85,3 +86,25 @@ def test_components(spark):
     got = dict(connected_components(spark.createDataFrame(links, "u long, v long")).collect())
     lone = {u for u, v in links if u == v} - set(got)
     assert got == {n: c for n, c in label.items() if n not in lone}
+
+
+def test_similarities_match_pairwise_sums():
+    r = np.random.default_rng(1)
+    rarity = r.random(FREQUENCY_CLASSES).astype(np.float32) + 0.1
+    pairs = []
+    for length in (0, 1, 3, 40, 200, 0, 77):
+        a = np.repeat(r.integers(0, 1 << 32, length, dtype=np.uint32), 1 + r.integers(0, 3, length))
+        pairs.append((np.sort(a), np.sort(np.where(r.random(len(a)) < 0.3, np.uint32(7), a))))
+    pairs.append((pairs[3][0], pairs[0][0]))
+
+    def plain(a, b):
+        a, b = (dict(zip(*weigh(runs, rarity))) for runs in (a, b))
+        shared = sum(min(a[run], b[run]) for run in a.keys() & b.keys())
+        total = sum(a.values()) + sum(b.values()) - shared
+        return shared / total if total else 0
+
+    lists = [pa.array([p[k].view(np.int32) for p in pairs], pa.list_(pa.int32())) for k in (0, 1)]
+    want = [plain(a, b) for a, b in pairs]
+    assert np.allclose(similarities(*lists, rarity), want, atol=1e-5)
+    # a part of a longer column
+    assert np.allclose(similarities(*(c.slice(3, 4) for c in lists), rarity), want[3:7], atol=1e-5)
