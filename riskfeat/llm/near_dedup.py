@@ -40,7 +40,7 @@ RUNS_AT_ONCE = 1 << 15
 # Pairs whose similarities are computed together.
 PAIRS_AT_ONCE = 64
 # Members of a bucket compared with all others in a step, after the first.
-LEADERS = 100
+LEADERS = 500
 
 
 class WeightedSampler:
