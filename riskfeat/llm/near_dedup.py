@@ -7,9 +7,10 @@ with the probability of their weighted Jaccard similarity. Documents that agree
 in all picks of a band meet in a bucket, and their similarity is then computed.
 
 A bucket never expands into all its pairs. Its most popular member is compared
-with the others first, which joins most buckets into one class. As long as a
-bucket holds members of different classes, members of its smaller classes are
-compared with all the rest and then leave it, so no link between classes is lost.
+with the others first, which joins most buckets into one class. Members of
+buckets that still hold several classes meet again if they share one of their
+rarest runs, as all similar texts do; texts that only share a common passage
+don't. All of these that aren't in one class yet are compared.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ POOL = 1 << 16
 RUNS_AT_ONCE = 1 << 15
 # Pairs whose similarities are computed together.
 PAIRS_AT_ONCE = 64
-# Members of a bucket compared with all others in a step, after the first.
+# Members compared with all others that share a rare run in a step.
 LEADERS = 500
+# Relative error of summed weights.
+ROUNDING = 1e-5
 
 
 class WeightedSampler:
@@ -227,40 +230,92 @@ def relabelled(components: DataFrame, joined: DataFrame) -> DataFrame:
     return moved.union(joined.join(components.select("node"), "node", "left_anti").select("node", "component"))
 
 
+def rare_runs(nodes: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The rarest runs of every one of ``nodes`` (node, label): (bucket, node,
+    label, weight, ahead), a bucket being a run, ``weight`` that of the whole text
+    and ``ahead`` that of this run and those after it.
+
+    Similar texts differ in at most a fifth of either one's weight. If each
+    gives its runs in the same order until they exceed that, the first run that
+    both have is among those given. With rare runs first, texts that only share
+    a common passage give none of it.
+    """
+    kind = nodes.schema["node"].dataType.simpleString()
+    weights = nodes.sparkSession.sparkContext.broadcast(rarity)
+
+    def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("runs")
+            ends, values = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint32)
+            for row, (a, b) in enumerate(zip(ends, ends[1:])):
+                distinct, weight = weigh(values[a:b], weights.value)
+                order = np.lexsort((distinct, -weights.value[distinct % FREQUENCY_CLASSES]))
+                upto = np.cumsum(weight[order], dtype=np.float64)
+                given = distinct[order[upto - weight[order] <= (1 - SIMILAR_FROM) * upto[-1] * (1 + ROUNDING)]]
+                at = pa.array(np.full(len(given), row))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(pa.array(given.astype(np.int64)), batch.column("node").take(at), batch.column("label").take(at)),
+                        *(pa.array(np.full(len(given), upto[-1])), pa.array((upto[-1] - upto + weight[order])[: len(given)])),
+                    ],
+                    names=["bucket", "node", "label", "weight", "ahead"],
+                )
+
+    return nodes.join(runs, "node").select("node", "label", "runs").mapInArrow(give, f"bucket long, node {kind}, label {kind}, weight double, ahead double")
+
+
+def still_mixed(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several labels, with the number of
+    members of their label there."""
+    classes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("label_members"))
+    mixed = classes.groupBy("bucket").agg(F.count(F.lit(1)).alias("labels")).where("labels > 1").select("bucket")
+    return members.join(classes.join(mixed, "bucket"), ["bucket", "label"])
+
+
+def join_classes(pairs: DataFrame, members: DataFrame, components: DataFrame | None, runs: DataFrame, rarity: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Compare ``pairs``; return ``members`` and ``components`` with the labels
+    of those found similar joined."""
+    found = similar_pairs(pairs, runs, rarity).select(F.col("label_u").alias("u"), F.col("label_v").alias("v"))
+    joined = saved(connected_components(found), "near-dedup-joined")
+    components = joined if components is None else saved(relabelled(components, joined), "near-dedup-components")
+    change = joined.select(F.col("node").alias("label"), "component")
+    return members.join(change, "label", "left").withColumn("label", F.coalesce("component", "label")).drop("component", "label_members"), components
+
+
 def find_links(members: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFrame | None:
     """Components of similar nodes, from the (bucket, node, popularity) they
     meet in: (node, component) for nodes with a link, None if no nodes meet.
 
-    The first leader of a bucket is its most popular member. Later ones come
-    from its smaller classes, since a bucket is done when one class is left.
+    The most popular member of a bucket is compared with all others. Nodes in
+    buckets that still hold several classes then meet anew by their rare runs.
+    There members of the smaller classes are compared with the rest and leave,
+    until each bucket is left with one class.
     """
-    members, components = members.withColumn("label", F.col("node")), None
-    by_popularity = Window.partitionBy("bucket").orderBy(F.desc("popularity"), "node")
+    members = saved(members.withColumn("label", F.col("node")), "near-dedup-members")
+    if members.isEmpty():
+        return None
+    lead = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("popularity"), "node")).alias("u"))
+    pairs = members.join(lead, "bucket").where("u <> node").select("u", F.col("u").alias("label_u"), F.col("node").alias("v"), F.col("node").alias("label_v"))
+    members, components = join_classes(pairs.distinct(), members, None, runs, rarity)
+    undecided = saved(still_mixed(members).select("node", "label").distinct(), "near-dedup-undecided")
+    members = rare_runs(undecided, runs, rarity)
     by_class = Window.partitionBy("bucket").orderBy("label_members", "label", "node")
     while True:
-        classes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("label_members"))
-        mixed = classes.groupBy("bucket").agg(F.count(F.lit(1)).alias("labels")).where("labels > 1").select("bucket")
-        members = saved(members.join(classes.join(mixed, "bucket"), ["bucket", "label"]), "near-dedup-members")
+        members = saved(still_mixed(members), "near-dedup-members")
         if members.isEmpty():
             return components
-        order, leaders = (by_popularity, 1) if components is None else (by_class, LEADERS)
-        first = saved(members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders), "near-dedup-leaders")
-        lead = first.select("bucket", F.col("node").alias("u"), F.col("label").alias("label_u"))
-        pairs = members.join(lead, "bucket").where("u <> node AND label <> label_u")
+        first = saved(members.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= LEADERS), "near-dedup-leaders")
+        lead = first.select("bucket", F.col("node").alias("u"), F.col("label").alias("label_u"), F.col("weight").alias("weight_u"), F.col("ahead").alias("ahead_u"))
+        # where two texts first meet, all that they share lies ahead
+        near = F.least("ahead", "ahead_u") >= SIMILAR_FROM / (1 + SIMILAR_FROM) * (1 - ROUNDING) * (F.col("weight") + F.col("weight_u"))
+        pairs = members.join(lead, "bucket").where("u <> node AND label <> label_u").where(near)
         # two leaders meet in both orders; one is enough
         ends = F.array_sort(F.array(F.struct(F.col("u").alias("id"), F.col("label_u").alias("label")), F.struct(F.col("node").alias("id"), "label")))
         pairs = pairs.select(ends.alias("ends")).distinct().select(
             *[F.col("ends")[k][part].alias(name) for k, part, name in ((0, "id", "u"), (0, "label", "label_u"), (1, "id", "v"), (1, "label", "label_v"))]
         )
-        found = similar_pairs(pairs, runs, rarity).select(F.col("label_u").alias("u"), F.col("label_v").alias("v"))
-        joined = saved(connected_components(found), "near-dedup-joined")
-        components = joined if components is None else saved(relabelled(components, joined), "near-dedup-components")
-        change = joined.select(F.col("node").alias("label"), "component")
-        members = (
-            members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti")
-            .join(change, "label", "left")
-            .select("bucket", "node", "popularity", F.coalesce("component", "label").alias("label"))
-        )
+        rest = members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti")
+        members, components = join_classes(pairs, rest, components, runs, rarity)
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
