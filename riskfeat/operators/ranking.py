@@ -2,61 +2,48 @@
 single-partition window.
 
 A window ``OVER (ORDER BY x)`` with no partition moves every row into one task.
-Instead the sort key space is cut into buckets at boundaries taken from a
-small sample (one boundary per bucket, collected once, so every later pass
-sees the same cut); the weight of each bucket is totalled, the totals (one row
-per bucket) are turned into offsets and broadcast, and the running sum inside
-a bucket is an ordinary window partitioned by bucket.
+Instead Spark range-partitions the rows by the sort key, and they are written
+once with the number of their range. The ranges' total weights (one number per
+range) become offsets, and the running sum inside a range is an ordinary window.
 
 Hot values: callers collapse equal sort keys into one weighted row first
 (``exact_quantiles``, ``exact_auc``), so a value repeated across a large share
-of the rows becomes a single row and cannot overload a bucket.
+of the rows becomes a single row and cannot overload a range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled keys per bucket used to place the boundaries.
-_SAMPLES_PER_BUCKET = 64
-
-
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _boundaries(keyed: DataFrame, keys: list[str], buckets: int) -> list[tuple]:
-    """Up to ``buckets - 1`` sorted, distinct key tuples from a sample."""
-    if buckets <= 1:
-        return []
-    n = keyed.count()
-    if n == 0:
-        return []
-    fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / n)
-    sample = keyed.select(*keys).sample(False, fraction, seed=20170405) if fraction < 1.0 else keyed.select(*keys)
-    rows = [tuple(r) for r in sample.orderBy(*keys).collect()]
-    if not rows:
-        return []
-    picked = []
-    for i in range(1, buckets):
-        t = rows[min(len(rows) - 1, (i * len(rows)) // buckets)]
-        if not picked or t != picked[-1]:
-            picked.append(t)
-    return picked
-
-
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of boundaries at or below ``key``, by binary search over
-    ``bounds[lo:hi]`` (an expression of depth log2 of the bucket count)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
+from riskfeat.session import new_work_dir
+
+
+# Rows that make it worth another range, up to one for each shuffle partition.
+ROWS_PER_RANGE = 20_000
+
+
+def _in_ranges(keyed: DataFrame, keys: list[str], ranges: int | None) -> DataFrame:
+    """``keyed`` with the number ``_b`` of the range of ``keys`` each row is in.
+
+    Placing the ranges takes a sample, so the rows are kept until all are
+    written: what computes them runs only once. The written table fixes the
+    ranges for every later step.
+    """
+    path = new_work_dir(keyed.sparkSession, "ranges")
+    keyed.persist()
+    try:
+        if not ranges:
+            partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            ranges = min(partitions, 1 + keyed.count() // ROWS_PER_RANGE)
+        ranged = keyed.repartitionByRange(ranges, *keys).withColumn("_b", F.spark_partition_id())
+        ranged.write.parquet(path)
+    finally:
+        keyed.unpersist()
+    return keyed.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def with_running_sum(
@@ -80,32 +67,17 @@ def with_running_sum(
         *[o.alias(k) for o, k in zip(order, keys)],
         (weight if weight is not None else F.lit(1)).cast("long").alias("_w"),
     )
-    types = {f.name: f.dataType for f in keyed.schema.fields}
-    bounds = _boundaries(keyed, keys, _buckets(df, buckets))
-    key_struct = F.struct(*[F.col(k) for k in keys])
-    bound_structs = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for v, k in zip(b, keys)]) for b in bounds]
-    bucketed = keyed.withColumn("_b", _bucket_of(key_struct, bound_structs, 0, len(bound_structs)))
-    totals = bucketed.groupBy("_b").agg(F.sum("_w").alias("_bw"))
-    # one row per bucket: bounded by the bucket count, safe to broadcast
-    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select("_b", (F.sum("_bw").over(upto) - F.col("_bw")).alias("_off"))
-    if total_col:
-        everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offsets = totals.select(
-            "_b",
-            (F.sum("_bw").over(upto) - F.col("_bw")).alias("_off"),
-            F.sum("_bw").over(everything).alias(total_col),
-        )
-    inside = Window.partitionBy("_b").orderBy(*[F.col(k) for k in keys]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = bucketed.withColumn("_local", F.sum("_w").over(inside) - F.col("_w"))
-    out = local.join(F.broadcast(offsets), "_b").select(
+    bucketed = _in_ranges(keyed, keys, buckets)
+    # at most one row per range
+    totals = {row["_b"]: row["weight"] for row in bucketed.groupBy("_b").agg(F.sum("_w").alias("weight")).collect()}
+    weights = [totals.get(b, 0) for b in range(max(totals, default=0) + 1)]
+    offsets = F.expr(f"array({', '.join(f'{n}L' for n in accumulate(weights, initial=0))})")
+    inside = Window.partitionBy("_b").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return bucketed.withColumn("_local", F.sum("_w").over(inside) - F.col("_w")).select(
         *df.columns,
-        (F.col("_off") + F.col("_local")).alias(before_col),
-        *([F.col(total_col)] if total_col else []),
+        (offsets[F.col("_b")] + F.col("_local")).alias(before_col),
+        *([F.lit(sum(weights)).cast("long").alias(total_col)] if total_col else []),
     )
-    return out
 
 
 def with_position(

@@ -53,8 +53,8 @@ def assign_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42
     by at most one."""
     ranked = with_position(df, [F.col(label), uniform_int(f"fold{seed}", F.col(key)), F.col(key)], pos_col="_fpos")
     starts = ranked.groupBy(label).agg(F.min("_fpos").alias("_fstart"))
-    # one row per label value; Spark broadcasts it when it is small
-    out = ranked.join(starts, label, "left")
+    # a label has two values, each of which holds a large share of the rows
+    out = ranked.join(F.broadcast(starts), label, "left")
     fold = F.pmod(F.col("_fpos") - F.col("_fstart"), F.lit(k)).cast("int")
     return out.select(*df.columns, fold.alias(fold_col))
 

@@ -437,10 +437,10 @@ def fit_network_early_stopped(
 ):
     """A network whose training length is chosen on held-out rows.
 
-    One stratified fifth of ``train`` is held out; the network is trained on
-    the rest (oversampled to 50/50 when ``rebalance``), continuing from the
-    previous weights up to each checkpoint, and the weights with the best
-    held-out AUC are kept. Stopping early keeps the scores away from 0 and 1,
+    One stratified fifth of ``train`` is held out; a network is trained on the
+    rest, continuing from the previous weights up to each checkpoint. The length
+    with the best held-out AUC is then used to train on all rows. With
+    ``rebalance`` training rows are oversampled to 50/50. Stopping early keeps the scores away from 0 and 1,
     where distinct scores would collapse into ties after calibration.
     """
     folded = assign_folds(train, KEY, LABEL, k=5, seed=seed).persist()
@@ -449,7 +449,7 @@ def fit_network_early_stopped(
     if rebalance:
         fit_rows = oversample_positives(fit_rows, KEY, LABEL, seed=seed).drop("is_copy")
     fit_rows = fit_rows.persist()
-    best, best_auc, weights, done = None, -1.0, None, 0
+    best, best_auc, weights, done = checkpoints[0], -1.0, None, 0
     for stop in checkpoints:
         clf = L.network(n_inputs, hidden, maxIter=stop - done)
         if weights is not None:
@@ -458,10 +458,13 @@ def fit_network_early_stopped(
         weights, done = model.weights, stop
         a = L.auc(L.score(model, held, [LABEL]))
         if a is not None and a > best_auc:
-            best, best_auc = model, a
+            best, best_auc = stop, a
     folded.unpersist()
     fit_rows.unpersist()
-    return best
+    all_rows = (oversample_positives(train, KEY, LABEL, seed=seed).drop("is_copy") if rebalance else train).persist()
+    model = L.network(n_inputs, hidden, maxIter=best).fit(all_rows)
+    all_rows.unpersist()
+    return model
 
 
 def rebalanced_network_calibration(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (100,), seed: int = 42) -> DataFrame:

@@ -191,25 +191,18 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("table", "column", F.col("distinct").cast("long"))
 
 
-def approx_column_cardinality(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Approximate distinct counts (HyperLogLog++) of the large history tables.
+def approx_column_cardinality(spark: SparkSession, data_dir: str, log_entries: int = 15) -> DataFrame:
+    """Approximate distinct counts of the large history tables, from one theta
+    sketch per column in a single pass.
 
-    Columns whose estimate is small are recounted exactly, which is cheap for
-    them and removes the estimator's error where it matters most.
+    A sketch keeps 2 ** ``log_entries`` hashes: columns with fewer distinct
+    values are counted without error, others to within about 1% in 95% of cases.
     """
     rows = []
     for name in ("bureau_balance", "installments_payments", "pos_cash_balance", "credit_card_balance"):
         df = read_table(spark, data_dir, name, nan_as_null=False)
-        est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)]).first()
-        small = [c for i, c in enumerate(df.columns) if est[f"d{i}"] <= exact_below]
-        exact = {}
-        if small:
-            r = df.agg(*[F.count_distinct(F.col(c)).alias(f"e{i}") for i, c in enumerate(small)]).first()
-            exact = {c: r[f"e{i}"] for i, c in enumerate(small)}
-        for i, c in enumerate(df.columns):
-            rows.append((name, c, int(exact.get(c, est[f"d{i}"]))))
+        counts = [F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c).cast("string"), log_entries)) for c in df.columns]
+        rows += [(name, c, int(n or 0)) for c, n in zip(df.columns, df.agg(*[n.alias(f"d{i}") for i, n in enumerate(counts)]).first())]
     return spark.createDataFrame(rows, "table string, column string, approx_distinct long")
 
 

@@ -87,7 +87,8 @@ def score_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest score of each model and how many applicants tie at it."""
     s = saved_scores(spark, data_dir)
     top = s.groupBy("MODEL").agg(F.max("score").alias("max_score"), F.count_distinct(KEY).alias("n_scored"))
-    at = s.join(top, "MODEL").where(F.col("score") == F.col("max_score")).groupBy("MODEL").agg(
+    # one row per model, each of which scores every applicant
+    at = s.join(F.broadcast(top), "MODEL").where(F.col("score") == F.col("max_score")).groupBy("MODEL").agg(
         F.count_distinct(KEY).alias("n_at_max")
     )
     return top.join(at, "MODEL", "left").select(

@@ -206,3 +206,16 @@ def test_columns_without_values_are_summarised(spark, tmp_path):
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert {r["column"]: r["count"] for r in numeric_summary(spark, str(tmp_path)).collect()} == {"AMT": 2, "EMPTY": 0}
     assert {r["column"]: r["n"] for r in approx_quantiles(spark, str(tmp_path)).collect()} == {"AMT": 2, "EMPTY": 0}
+
+
+def test_approximate_cardinality(spark, sf001):
+    from riskfeat.plans.profiles import approx_column_cardinality
+    from riskfeat.sources.tables import read_table
+
+    got = {(r["table"], r["column"]): r["approx_distinct"] for r in approx_column_cardinality(spark, sf001).collect()}
+    for name in ("bureau_balance", "installments_payments", "pos_cash_balance", "credit_card_balance"):
+        df = read_table(spark, sf001, name, nan_as_null=False)
+        exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+        for c, n in exact.items():
+            assert abs(got.pop((name, c)) - n) <= (0.05 * n if n > 100 else 0)
+    assert not got

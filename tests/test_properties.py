@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from riskfeat.models.trees import Leaf, tree_shap
 from riskfeat.operators.metrics import threshold_auc_by
-from riskfeat.operators.ranking import exact_auc, exact_quantiles, with_position
+from riskfeat.operators.ranking import exact_auc, exact_quantiles, with_position, with_running_sum
 from pyspark.sql import functions as F
 
 
@@ -109,3 +109,24 @@ def test_tree_shap_matches_brute_force_shapley():
             assert phi[r, i] == pytest.approx(val, abs=1e-12)
         assert phi[r].sum() + expected == pytest.approx(_expectation(leaves, x[r], set(range(m))))
     assert np.all(phi[:, 3] == 0)
+
+
+@pytest.mark.parametrize("ranges", [None, 1, 7, 40])
+def test_running_sum_over_ranges(spark, ranges):
+    """Any number of ranges gives the same sums, from an input computed once."""
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    rows = [((i * 37) % 101 if i else None, i % 5) for i in range(101)]
+    df = spark.createDataFrame(rows, "`a key, of sorts` long, w long").mapInArrow(counted, "`a key, of sorts` long, w long")
+    out = with_running_sum(df, [F.col("`a key, of sorts`")], F.col("w"), "before", "total", ranges).collect()
+    assert {r["total"] for r in out} == {sum(w for _, w in rows)}
+    before = 0
+    for key, w in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
+        assert next(r["before"] for r in out if r[0] == key) == before
+        before += w
+    assert runs.value == len(rows)
