@@ -205,22 +205,6 @@ def _shared_key(blocks: Sequence[FeatureBlock]) -> str:
     return key
 
 
-def combine_blocks(blocks: Sequence[FeatureBlock], how: str = "full") -> FeatureBlock:
-    """Join feature blocks on their shared key; names must not collide.
-
-    Every block is already hash-partitioned on the key by its aggregation, so
-    the joins line up partitions instead of re-shuffling raw rows.
-    """
-    key = _shared_key(blocks)
-    features: list[tuple[str, str]] = []
-    frame = None
-    for bi, b in enumerate(blocks):
-        renamed = b.frame.selectExpr(sql_name(key), *[f"{sql_name(i)} AS {sql_name(f'b{bi}_{i}')}" for i, _ in b.features])
-        features += [(f"b{bi}_{i}", n) for i, n in b.features]
-        frame = renamed if frame is None else frame.join(renamed, key, how)
-    return FeatureBlock(frame, key, features)
-
-
 def combine_blocks_long(blocks: Sequence[FeatureBlock], value_type: str = "double") -> DataFrame:
     """Long rows of all blocks over every key found in any block.
 

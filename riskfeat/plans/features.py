@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskfeat.functions.columns import numeric_columns, sanitize_names, sql_name, string_columns
 from riskfeat.operators.encoding import one_hot_block
 from riskfeat.operators.quality import DataCheckError, assert_covers, assert_one_row_per_key
-from riskfeat.operators.rollup import FeatureBlock, combine_blocks, combine_blocks_long, rollup, two_level_rollup, vocabulary
+from riskfeat.operators.rollup import FeatureBlock, combine_blocks_long, rollup, two_level_rollup, vocabulary
 from riskfeat.operators.sampling import assign_split
 from riskfeat.session import new_work_dir
 from riskfeat.sources.tables import read_table
@@ -233,11 +233,10 @@ def build_applicant_matrix(
     features = [(c, c) for c in keep] + onehot.features
     if history:
         bureau = bureau_block(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
-        hist = combine_blocks(history_blocks(spark, data_dir), how="full")
-        for tag, b in (("b", bureau), ("h", hist)):
-            renamed = b.frame.selectExpr(KEY, *[f"{sql_name(i)} AS {sql_name(f'{tag}_{i}')}" for i, _ in b.features])
+        for k, b in enumerate([bureau, *history_blocks(spark, data_dir)]):
+            renamed = b.frame.selectExpr(KEY, *[f"{sql_name(i)} AS {sql_name(f'b{k}_{i}')}" for i, _ in b.features])
             frame = frame.join(renamed, KEY, "left")
-            features += [(f"{tag}_{i}", n) for i, n in b.features]
+            features += [(f"b{k}_{i}", n) for i, n in b.features]
     names = [KEY] + [n for _, n in features]
     seen: set[str] = set()
     dups = sorted({n for n in names if n in seen or seen.add(n)})

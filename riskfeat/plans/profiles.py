@@ -244,11 +244,10 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     long = train.select(F.inline(recs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     n, r = _pearson("x", "y")
-    return long.groupBy("a", "b").agg(n.cast("long").alias("n"), r.alias("r")).select("a", "b", "n", "r").unionByName(
-        # pairs without any complete row still get a row
-        spark.createDataFrame(pairs, "a string, b string").join(long.select("a", "b").distinct(), ["a", "b"], "left_anti")
-        .select("a", "b", F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("r"))
-    )
+    found = long.groupBy("a", "b").agg(n.cast("long").alias("n"), r.alias("r"))
+    # pairs without any complete row still get a row
+    every = spark.createDataFrame(pairs, "a string, b string").join(found, ["a", "b"], "left")
+    return every.select("a", "b", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "r")
 
 
 def target_correlation_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
