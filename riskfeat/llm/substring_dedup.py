@@ -4,7 +4,9 @@ corpus has earlier.
 Equal 100-byte strings have the same smallest 32-byte string in them. It is the
 anchor under which they meet: all windows with the same anchor form a segment,
 and only segments whose anchor occurs elsewhere are looked at again. Segments
-are dealt into tasks by anchor, equal ones once.
+are dealt into tasks by anchor, equal ones once. An anchor with too many
+different segments for a task, as at the edges of a very common passage, has its
+windows compared one by one instead, spread over all tasks.
 
 In a task, segments form shards. Each shard has its suffixes in order and a
 Burrows-Wheeler transform over symbols of ten bytes. The transforms are merged
@@ -37,6 +39,8 @@ PASSES = SHORTEST // SYMBOL_BYTES
 PIECE = 1 << 20
 SEGMENTS_PER_TASK = 20_000
 SEGMENTS_PER_SHARD = 2_500
+# Different segments of one anchor that a task takes; of more, single windows are compared.
+SEGMENTS_PER_ANCHOR = 1_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -172,9 +176,9 @@ def cut_segments(docs: DataFrame, variants: DataFrame) -> DataFrame:
                 content = [text[s : s + w + SHORTEST - 1] for s, w in zip(wanted["start"], wanted["windows"])]
                 yield pa.RecordBatch.from_pandas(wanted.assign(doc_id=doc_id.as_py(), content=content), preserve_index=False)
 
-    wanted = variants.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows")).alias("wanted"))
+    wanted = variants.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "crowded")).alias("wanted"))
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).join(wanted, "doc_id")
-    return texts.mapInArrow(cut, "anchor long, digest long, start long, windows long, doc_id long, content binary")
+    return texts.mapInArrow(cut, "anchor long, digest long, start long, windows long, crowded boolean, doc_id long, content binary")
 
 
 def judge_segments(segments: pd.DataFrame) -> pd.DataFrame:
@@ -194,6 +198,36 @@ def judge_segments(segments: pd.DataFrame) -> pd.DataFrame:
     return segments[["anchor", "digest"]].assign(repeated=[np.packbits(m).tobytes() for m in masks])
 
 
+def judge_windows(segments: DataFrame) -> DataFrame:
+    """The same as ``judge_segments`` for any number of segments with one anchor.
+
+    Windows meet by 128 bits of hash, whatever their anchor, and equal ones are
+    combined before they are sent; the earliest is the original.
+    """
+    window = F.expr(f"substring(content, offset + 1, {SHORTEST})")
+    windows = segments.select("doc_id", "start", "content", F.explode(F.expr("sequence(0, CAST(windows AS int) - 1)")).alias("offset"))
+    originals = (
+        windows.select("doc_id", "start", "offset", F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
+        .groupBy("high", "low")
+        .agg(F.min(F.struct("doc_id", "start", "offset")).alias("first"))
+        .groupBy("first.doc_id", "first.start")
+        .agg(F.collect_list("first.offset").alias("originals"))
+    )
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            masks = []
+            for windows, originals in zip(rows["windows"], rows["originals"]):
+                repeated = np.ones(windows, bool)
+                if originals is not None:
+                    repeated[originals] = False
+                masks.append(np.packbits(repeated).tobytes())
+            yield rows[["anchor", "digest"]].assign(repeated=masks)
+
+    judged = segments.select("anchor", "digest", "doc_id", "start", "windows").join(originals, ["doc_id", "start"], "left")
+    return judged.mapInPandas(mark, "anchor long, digest long, repeated binary")
+
+
 def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """Remove every byte covered by a 100-byte string that starts earlier in
     the corpus, by doc_id and place: (doc_id, n_bytes, n_removed, n_spans,
@@ -209,13 +243,15 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     first_of = F.min(F.struct("doc_id", "start", "windows")).alias("first")
     variants = saved(met.groupBy("anchor", "digest").agg(first_of).select("anchor", "digest", "first.*"), "repeats-variants")
     # segments with the same anchor but other bytes around it may share some windows
-    rivals = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    rivals = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rivals = rivals.select("anchor", (F.col("n") > SEGMENTS_PER_ANCHOR).alias("crowded"))
     contents = saved(cut_segments(docs, variants.join(rivals, "anchor")), "repeats-contents")
-    tasks = max(1, -(-contents.count() // SEGMENTS_PER_TASK))
-    judged = contents.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInPandas(
+    merged = contents.where("NOT crowded")
+    tasks = max(1, -(-merged.count() // SEGMENTS_PER_TASK))
+    judged = merged.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInPandas(
         lambda rows: judge_segments(rows), "anchor long, digest long, repeated binary"
     )
-    judged = saved(judged, "repeats-judged")
+    judged = saved(judged.unionByName(judge_windows(contents.where("crowded"))), "repeats-judged")
     firsts = variants.select("anchor", "digest", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
     firsts = firsts.join(judged, ["anchor", "digest"], "left")
     # the first occurrence has its own windows judged, any other is a repeat throughout

@@ -52,6 +52,22 @@ def test_repeats(spark, monkeypatch, small):
     assert all(bytes(got[i][4]) == want[i][4] for i in want)
 
 
+def test_common_passage_in_many_surroundings(spark, monkeypatch):
+    """No task gets more segments of one anchor than it can hold."""
+    monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_ANCHOR", 20)
+    judge, passage = substring_dedup.judge_segments, prose(7, 60)
+
+    def judge_few(segments):
+        assert segments.groupby("anchor").size().max() <= 20
+        return judge(segments)
+
+    monkeypatch.setattr(substring_dedup, "judge_segments", judge_few)
+    texts = {i: prose(300 + i // 2, 12) + passage + prose(500 + i // 3, 12) for i in range(90)}
+    texts |= {i: prose(i, 20) + prose(8, 40) + prose(i + 50, 20) for i in range(100, 110)}
+    got = {row.doc_id: tuple(row)[1:5] for row in remove_repeats(documents(spark, [(i, t, "s") for i, t in texts.items()])).collect()}
+    assert got == {i: w[:4] for i, w in brute_force(texts).items()}
+
+
 def test_odd_rows(spark):
     long = prose(1, 50)
     rows = remove_repeats(documents(spark, [(None, long, "s"), (1, long, None), (2, None, None)])).collect()
