@@ -152,18 +152,25 @@ def merged_blocks(contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return of_place, first
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, text): the texts as bytes. ``version`` tells texts with
+    the same doc_id apart and is equal for repeated rows."""
+    return docs.select("doc_id", text_or_empty().cast("binary").alias("text")).select("doc_id", F.xxhash64("text").alias("version"), "text")
+
+
 def find_segments(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, windows, anchor, digest) for every text of 100 bytes or more."""
+    """(doc_id, version, start, windows, anchor, digest) for every text of 100 bytes or more."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [segments_of(np.frombuffer(text.as_py(), np.uint8)) for text in batch.column("text")]
             of = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
             columns = [pa.array(np.concatenate(c)) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(of)), *columns], names=["doc_id", "start", "windows", "anchor", "digest"])
+            names = [batch.column(c).take(pa.array(of)) for c in ("doc_id", "version")]
+            yield pa.RecordBatch.from_arrays([*names, *columns], names=["doc_id", "version", "start", "windows", "anchor", "digest"])
 
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).where(f"doc_id IS NOT NULL AND length(text) >= {SHORTEST}")
-    return texts.mapInArrow(cut, "doc_id long, start long, windows long, anchor long, digest long")
+    texts = texts_of(docs).where(f"doc_id IS NOT NULL AND length(text) >= {SHORTEST}")
+    return texts.mapInArrow(cut, "doc_id long, version long, start long, windows long, anchor long, digest long")
 
 
 def cut_segments(docs: DataFrame, variants: DataFrame) -> DataFrame:
@@ -171,20 +178,22 @@ def cut_segments(docs: DataFrame, variants: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, doc_id, wanted in zip(*(batch.column(c) for c in ("text", "doc_id", "wanted"))):
+            for text, doc_id, version, wanted in zip(*(batch.column(c) for c in ("text", "doc_id", "version", "wanted"))):
                 text, wanted = text.as_py(), pd.DataFrame(wanted.as_py())
                 content = [text[s : s + w + SHORTEST - 1] for s, w in zip(wanted["start"], wanted["windows"])]
-                yield pa.RecordBatch.from_pandas(wanted.assign(doc_id=doc_id.as_py(), content=content), preserve_index=False)
+                yield pa.RecordBatch.from_pandas(wanted.assign(doc_id=doc_id.as_py(), version=version.as_py(), content=content), preserve_index=False)
 
-    wanted = variants.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "crowded")).alias("wanted"))
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).join(wanted, "doc_id")
-    return texts.mapInArrow(cut, "anchor long, digest long, start long, windows long, crowded boolean, doc_id long, content binary")
+    wanted = variants.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "crowded")).alias("wanted"))
+    texts = texts_of(docs).join(wanted, ["doc_id", "version"])
+    contents = texts.mapInArrow(cut, "anchor long, digest long, start long, windows long, crowded boolean, doc_id long, version long, content binary")
+    # a repeated row gives its segments again
+    return contents.dropDuplicates(["anchor", "digest"])
 
 
 def judge_segments(segments: pd.DataFrame) -> pd.DataFrame:
     """Which windows of each segment's first occurrence occur earlier still:
     (anchor, digest, repeated)."""
-    segments = segments.sort_values(["doc_id", "start"], ignore_index=True)
+    segments = segments.sort_values(["doc_id", "version", "start"], ignore_index=True)
     block, first = merged_blocks(list(segments["content"]))
     windows = segments["windows"].to_numpy()
     owner = np.repeat(np.arange(len(windows)), windows)
@@ -205,12 +214,12 @@ def judge_windows(segments: DataFrame) -> DataFrame:
     combined before they are sent; the earliest is the original.
     """
     window = F.expr(f"substring(content, offset + 1, {SHORTEST})")
-    windows = segments.select("doc_id", "start", "content", F.explode(F.expr("sequence(0, CAST(windows AS int) - 1)")).alias("offset"))
+    windows = segments.select("doc_id", "version", "start", "content", F.explode(F.expr("sequence(0, CAST(windows AS int) - 1)")).alias("offset"))
     originals = (
-        windows.select("doc_id", "start", "offset", F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
+        windows.select("doc_id", "version", "start", "offset", F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
         .groupBy("high", "low")
-        .agg(F.min(F.struct("doc_id", "start", "offset")).alias("first"))
-        .groupBy("first.doc_id", "first.start")
+        .agg(F.min(F.struct("doc_id", "version", "start", "offset")).alias("first"))
+        .groupBy("first.doc_id", "first.version", "first.start")
         .agg(F.collect_list("first.offset").alias("originals"))
     )
 
@@ -224,7 +233,7 @@ def judge_windows(segments: DataFrame) -> DataFrame:
                 masks.append(np.packbits(repeated).tobytes())
             yield rows[["anchor", "digest"]].assign(repeated=masks)
 
-    judged = segments.select("anchor", "digest", "doc_id", "start", "windows").join(originals, ["doc_id", "start"], "left")
+    judged = segments.select("anchor", "digest", "doc_id", "version", "start", "windows").join(originals, ["doc_id", "version", "start"], "left")
     return judged.mapInPandas(mark, "anchor long, digest long, repeated binary")
 
 
@@ -234,13 +243,15 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     kept_sha256), with ``keep_text`` also ``kept_text``, the rest as bytes.
 
     Strings are judged on the input, overlaps count, matches never cross
-    documents, and texts are UTF-8 bytes; null counts as empty. doc_id must be
-    unique; a document without one is left as it is. Other columns are ignored.
+    documents, and texts are UTF-8 bytes; null counts as empty. Rows that repeat
+    both doc_id and text are one document, and each gets its result; different
+    texts with the same doc_id are documents of their own. A document without a
+    doc_id is left as it is. Other columns are ignored.
     """
     segments = find_segments(docs)
     shared = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    met = saved(segments.join(shared, "anchor"), "repeats-segments")
-    first_of = F.min(F.struct("doc_id", "start", "windows")).alias("first")
+    met = saved(segments.join(shared, "anchor").distinct(), "repeats-segments")
+    first_of = F.min(F.struct("doc_id", "version", "start", "windows")).alias("first")
     variants = saved(met.groupBy("anchor", "digest").agg(first_of).select("anchor", "digest", "first.*"), "repeats-variants")
     # segments with the same anchor but other bytes around it may share some windows
     rivals = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -252,16 +263,16 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
         lambda rows: judge_segments(rows), "anchor long, digest long, repeated binary"
     )
     judged = saved(judged.unionByName(judge_windows(contents.where("crowded"))), "repeats-judged")
-    firsts = variants.select("anchor", "digest", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
+    firsts = variants.select("anchor", "digest", F.struct("doc_id", "version", "start").alias("first"))
     firsts = firsts.join(judged, ["anchor", "digest"], "left")
     # the first occurrence has its own windows judged, any other is a repeat throughout
-    is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("start") == F.col("first_start"))
+    is_first = F.struct("doc_id", "version", "start") == F.col("first")
     found = (
         met.join(firsts, ["anchor", "digest"])
         .where(~is_first | F.col("repeated").isNotNull())
-        .select("doc_id", F.struct("start", "windows", F.when(is_first, F.col("repeated")).alias("repeated")).alias("found"))
+        .select("doc_id", "version", F.struct("start", "windows", F.when(is_first, F.col("repeated")).alias("repeated")).alias("found"))
     )
-    by_document = found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+    by_document = found.groupBy("doc_id", "version").agg(F.collect_list("found").alias("found"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,7 +296,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
             )
 
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).join(by_document, "doc_id", "left")
+    texts = texts_of(docs).join(by_document, ["doc_id", "version"], "left")
     out = texts.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")
     return out if keep_text else out.drop("kept_text")
 

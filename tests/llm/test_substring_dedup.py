@@ -68,6 +68,20 @@ def test_common_passage_in_many_surroundings(spark, monkeypatch):
     assert got == {i: w[:4] for i, w in brute_force(texts).items()}
 
 
+@pytest.mark.parametrize("most", [1000, 1])
+def test_repeated_rows(spark, monkeypatch, most):
+    """A repeated row doesn't count as an earlier copy of itself; other texts with its doc_id do."""
+    monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_ANCHOR", most)
+    passage = prose(1, 60)
+    first, second = prose(2, 20) + passage + prose(3, 20), prose(4, 20) + passage + prose(5, 20)
+    rows = [(1, first, "s"), (1, first, "s"), (2, second, "s"), (2, second, "t")]
+    want = brute_force({1: first, 2: second})
+    got = remove_repeats(documents(spark, rows)).collect()
+    assert sorted(tuple(r) for r in got) == sorted((i, *want[i][:4]) for i in (1, 1, 2, 2))
+    other = remove_repeats(documents(spark, [(1, first, "s"), (1, second, "s")]), keep_text=True).collect()
+    assert sum(passage.encode() in bytes(r.kept_text) for r in other) == 1
+
+
 def test_odd_rows(spark):
     long = prose(1, 50)
     rows = remove_repeats(documents(spark, [(None, long, "s"), (1, long, None), (2, None, None)])).collect()
