@@ -16,35 +16,61 @@ from riskfeat.llm.exact_dedup import group_copies
 from riskfeat.llm.mixing import mix_sources
 from riskfeat.llm.near_dedup import group_near_copies
 from riskfeat.llm.quality import score_quality
+from riskfeat.operators.ranking import with_position
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in ``dropped``. The dropped ones are
-    the fewer, so Spark can often send just their ids around."""
-    gone = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["dropped_id"]), "left_anti")
+# Names a row within a stage, whatever its doc_id.
+KEY = "_row_key"
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add a key that no two rows share and that sorts as doc_id does, rows without one last.
+
+    Where every row has a doc_id of its own, that is the key. Otherwise it is
+    the row's position, written with the rows so that it stays the same.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(KEY, F.col("doc_id"))
+    order = [F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(*docs.columns), F.monotonically_increasing_id()]
+    return saved(with_position(docs, order, KEY), "pipeline-keys")
+
+
+def by_key(keyed: DataFrame) -> DataFrame:
+    """The rows with their keys for doc_ids, for an operator to judge."""
+    return keyed.withColumn("doc_id", F.col(KEY)).drop(KEY)
+
+
+def without(keyed: DataFrame, dropped: DataFrame, name: str = "doc_id") -> DataFrame:
+    """The rows whose key isn't in the column ``name`` of ``dropped``. The
+    dropped ones are the fewer, so Spark can often send just their keys around."""
+    gone = dropped.select(F.col(name).alias("dropped_key"))
+    return keyed.join(gone, keyed[KEY] == gone["dropped_key"], "left_anti").drop(KEY)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return without(docs, score_quality(docs, read_corpus(spark, sf_dir, "labels")).where("predicted = 0"))
+    keyed = with_keys(docs)
+    return without(keyed, score_quality(keyed, read_corpus(spark, sf_dir, "labels"), KEY).where("predicted = 0"), KEY)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts. Rows that repeat a doc_id stay together."""
-    return without(docs, group_copies(docs).where("NOT kept"))
+    """Keep one row of each group of equal texts."""
+    keyed = with_keys(docs)
+    return without(keyed, group_copies(by_key(keyed)).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar texts. Rows that repeat a doc_id stay together."""
-    return without(docs, group_near_copies(docs).where("NOT kept AND doc_id IS NOT NULL"))
+    """Keep one row of each group of similar texts."""
+    keyed = with_keys(docs)
+    return without(keyed, group_near_copies(by_key(keyed)).where("NOT kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take every document as often as the mix wants it: never, once or twice."""
-    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies_taken"))
-    times = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    return times.withColumn("copy_number", F.explode(F.sequence(F.lit(1), "copies_taken"))).select(*[docs[c] for c in docs.columns])
+    """Take every row as often as the mix wants it: never, once or twice."""
+    keyed = with_keys(docs)
+    taken = mix_sources(by_key(keyed)).where("copies > 0").select(F.col("doc_id").alias("taken_key"), F.col("copies").alias("copies_taken"))
+    times = keyed.join(taken, keyed[KEY] == taken["taken_key"])
+    return times.withColumn("copy_number", F.explode(F.sequence(F.lit(1), "copies_taken"))).select(*[keyed[c] for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

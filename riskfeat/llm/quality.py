@@ -137,8 +137,9 @@ def fit_vote(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
     return vote
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every whole text: (doc_id, held_out, score, predicted).
+def score_quality(docs: DataFrame, labels: DataFrame, row_key: str | None = None) -> DataFrame:
+    """Score every whole text: (doc_id, held_out, score, predicted), after the
+    column ``row_key`` if one is named.
 
     ``score`` is between 0 and 1, higher for better text; ``predicted`` is 1
     from 0.3 on. Labels of held-out documents are never used. Null and empty
@@ -153,12 +154,13 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 block = batch.slice(start, BLOCK)
                 counts = np.stack([term_counts(text.as_py()) for text in block.column("text")])
                 scores = pa.array(vote.value.score(counts).astype(np.float64))
-                yield pa.RecordBatch.from_arrays([block.column("doc_id"), scores], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*[block.column(c) for c in names], scores], names=[*names, "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).mapInArrow(score, f"doc_id {kind}, score double")
+    names = [row_key, "doc_id"] if row_key else ["doc_id"]
+    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in names]
+    scored = docs.select(*names, text_or_empty().cast("binary").alias("text")).mapInArrow(score, ", ".join([*kinds, "score double"]))
     return scored.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPTED_FROM).cast("int").alias("predicted")
+        *names, held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPTED_FROM).cast("int").alias("predicted")
     )
 
 
