@@ -10,8 +10,9 @@ Semantics kept throughout:
   * nulls are skipped; an all-null group has sum 0 and null mean, min, max;
   * a two-level roll-up aggregates level-one results, so a mean of loan means
     is unweighted by rows;
-  * category levels come from the data (a vocabulary collected once, bounded
-    and checked), and an absent level counts 0.
+  * category levels come from the data, and an absent level counts 0. Wide
+    frames need a vocabulary, collected once, bounded and checked; for long
+    rows the levels stay a table in Spark and may be any number.
 
 Results are :class:`FeatureBlock` objects: a wide frame with short internal
 column names plus the list of public feature names, viewable as wide columns
@@ -30,7 +31,7 @@ from riskfeat.functions.columns import sql_name, sql_string
 
 STATS = ("mean", "sum", "min", "max")
 
-# Upper bound on the levels of one categorical column that may become features.
+# Upper bound on the levels of one categorical column that may become columns.
 MAX_LEVELS = 1000
 
 
@@ -39,11 +40,15 @@ class FeatureBlock:
     """A wide per-key feature frame with internal column names.
 
     ``features`` pairs each internal column of ``frame`` with its public name.
+    A block for long rows may also have ``counts``, a map from feature to count
+    for each key, and ``levels``, the table of all features counted there.
     """
 
     frame: DataFrame
     key: str
     features: list[tuple[str, str]] = field(default_factory=list)
+    counts: DataFrame | None = None
+    levels: DataFrame | None = None
 
     @property
     def names(self) -> list[str]:
@@ -51,6 +56,8 @@ class FeatureBlock:
 
     def wide(self) -> DataFrame:
         """Key plus one column per feature, named by the public names."""
+        if self.levels is not None:
+            raise ValueError("a block with counted levels has long rows only")
         return self.frame.selectExpr(sql_name(self.key), *[f"{sql_name(i)} AS {sql_name(n)}" for i, n in self.features])
 
     def long(self, value_type: str = "double") -> DataFrame:
@@ -62,7 +69,14 @@ class FeatureBlock:
         pairs = ", ".join(
             f"named_struct('feature', {sql_string(n)}, 'value', CAST({sql_name(i)} AS {value_type}))" for i, n in self.features
         )
-        return self.frame.selectExpr(sql_name(self.key), f"inline(array({pairs}))")
+        rows = self.frame.selectExpr(sql_name(self.key), f"inline(array({pairs}))")
+        if self.levels is None:
+            return rows
+        counted = self.counts.crossJoin(self.levels)
+        return rows.unionByName(counted.selectExpr(sql_name(self.key), "feature", f"CAST(coalesce(counts[feature], 0) AS {value_type}) AS value"))
+
+    def n_features(self) -> int:
+        return len(self.features) + (0 if self.levels is None else self.levels.count())
 
     def check_names_unique(self) -> None:
         seen: set[str] = set()
@@ -112,6 +126,23 @@ def _level_count(col: str, level: str, alias: str) -> Column:
     return F.expr(f"count_if({sql_name(col)} = {sql_string(level)}) AS {sql_name(alias)}")
 
 
+def count_levels(df: DataFrame, rows: DataFrame, key: str, cols: Sequence[str], prefix: str) -> tuple[DataFrame, DataFrame]:
+    """``counts`` and ``levels`` of a block: how often each key has each level
+    of ``cols`` in ``rows``, over all levels in ``df``."""
+    pairs = ", ".join(f"named_struct('source', {sql_string(f'{prefix}COUNT_{c}_')}, 'level', CAST({sql_name(c)} AS STRING))" for c in cols)
+    levels = (
+        df.selectExpr(f"inline(array({pairs}))").where("level IS NOT NULL").distinct()
+        .groupBy(F.concat("source", "level").alias("feature")).agg(F.count(F.lit(1)).alias("n"))
+        .selectExpr("if(n = 1, feature, CAST(raise_error('duplicate feature name: ' || feature) AS STRING)) AS feature")
+    )
+    counts = (
+        rows.where(F.col(key).isNotNull()).selectExpr(sql_name(key), f"inline(array({pairs}))")
+        .groupBy(key, F.concat("source", "level").alias("feature")).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(key).agg(F.map_from_entries(F.collect_list(F.when(F.col("feature").isNotNull(), F.struct("feature", "n")))).alias("counts"))
+    )
+    return counts, levels
+
+
 def rollup(
     df: DataFrame,
     key: str,
@@ -119,9 +150,11 @@ def rollup(
     categorical: dict[str, list[str]] | None = None,
     prefix: str = "",
     stats: Sequence[str] = STATS,
+    counted: Sequence[str] = (),
 ) -> FeatureBlock:
     """One-level roll-up: ``<prefix><col>_<stat>`` for numeric columns and
-    ``<prefix>COUNT_<col>_<level>`` for each level of the given vocabularies."""
+    ``<prefix>COUNT_<col>_<level>`` for each level of the given vocabularies and,
+    in long rows only, of the columns ``counted``."""
     categorical = categorical or {}
     aggs: list[Column] = []
     features: list[tuple[str, str]] = []
@@ -136,7 +169,7 @@ def rollup(
             aggs.append(_level_count(c, v, internal))
             features.append((internal, f"{prefix}COUNT_{c}_{v}"))
     frame = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    block = FeatureBlock(frame, key, features)
+    block = FeatureBlock(frame, key, features, *(count_levels(df, df, key, counted, prefix) if counted else ()))
     block.check_names_unique()
     return block
 
@@ -149,12 +182,14 @@ def two_level_rollup(
     categorical: dict[str, list[str]] | None = None,
     prefix: str = "",
     stats: Sequence[str] = STATS,
+    counted: Sequence[str] = (),
 ) -> FeatureBlock:
     """Roll rows up per (child, parent) pair, then roll those results up per
     parent: ``<prefix><col>_<stat1>_<stat2>``, sixteen features per column.
 
     Category counts are counted per pair and summed per parent, giving
-    ``<prefix>COUNT_<col>_<level>`` = the parent's rows with that level.
+    ``<prefix>COUNT_<col>_<level>`` = the parent's rows with that level; those
+    of the columns ``counted`` are in long rows only.
     """
     categorical = categorical or {}
     first: list[Column] = []
@@ -188,6 +223,8 @@ def two_level_rollup(
         features.append((out, name))
     frame = pairs.groupBy(parent).agg(*second)
     block = FeatureBlock(frame, parent, features)
+    if counted:
+        block.counts, block.levels = count_levels(df, df.where(F.col(child).isNotNull()), parent, counted, prefix)
     block.check_names_unique()
     return block
 
@@ -228,5 +265,7 @@ def combine_blocks_long(blocks: Sequence[FeatureBlock], value_type: str = "doubl
             sql_name(key), f"explode(array({names})) AS feature", f"CAST(NULL AS {value_type}) AS value"
         )
         part = b.long(value_type).unionByName(filler)
+        if b.levels is not None:
+            part = part.unionByName(lacking.crossJoin(b.levels).selectExpr(sql_name(key), "feature", f"CAST(NULL AS {value_type}) AS value"))
         out = part if out is None else out.unionByName(part)
     return out

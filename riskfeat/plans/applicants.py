@@ -18,7 +18,7 @@ from riskfeat.operators.cleaning import (
     one_versus_rest,
     remap_with_null,
 )
-from riskfeat.operators.encoding import null_indicator_columns, one_hot_block
+from riskfeat.operators.encoding import null_indicator_columns, one_hot_block, one_hot_rows
 from riskfeat.operators.impute import fit_means, fit_modes, fit_ranges, min_max_expr
 from riskfeat.operators.rollup import FeatureBlock, vocabulary
 from riskfeat.sources.tables import read_table
@@ -69,17 +69,23 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select(F.col(KEY), *[min_max_expr(c, *ranges[c]) for c in cols])
 
 
-def shared_one_hot(spark: SparkSession, data_dir: str) -> FeatureBlock:
-    """One-hot block over the vocabulary of both applicant tables."""
+def _categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The categorical columns of both applicant tables, and their names."""
     train, test = _apps(spark, data_dir)
     cols = string_columns(train)
-    both = train.select(KEY, *cols).unionByName(test.select(KEY, *cols))
+    return train.select(KEY, *cols).unionByName(test.select(KEY, *cols)), cols
+
+
+def shared_one_hot(spark: SparkSession, data_dir: str) -> FeatureBlock:
+    """One-hot block over the vocabulary of both applicant tables."""
+    both, cols = _categories(spark, data_dir)
     return one_hot_block(both, KEY, vocabulary(both, cols))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators of every applicant's categorical values as long rows."""
-    return shared_one_hot(spark, data_dir).long("int")
+    both, cols = _categories(spark, data_dir)
+    return one_hot_rows(both, KEY, cols)
 
 
 def null_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,13 @@ def bureau_loan_status_features(spark: SparkSession, data_dir: str, check: bool
     return wide
 
 
-def bureau_block(bureau: DataFrame, bureau_balance: DataFrame, prefix: str = "bureau_") -> FeatureBlock:
+def level_features(df: DataFrame, cols: list[str], wide: bool) -> dict:
+    """Roll-up arguments that count the levels of ``cols``: as columns, which
+    limits their number, or in long rows only."""
+    return {"categorical": vocabulary(df, cols)} if wide else {"counted": cols}
+
+
+def bureau_block(bureau: DataFrame, bureau_balance: DataFrame, prefix: str = "bureau_", wide: bool = False) -> FeatureBlock:
     """Per applicant: statistics of bureau loans enriched with their status
     features, and counts of each credit level (raw and bucketed type)."""
     status = bureau_status_block(bureau_balance).wide()
@@ -106,8 +112,7 @@ def bureau_block(bureau: DataFrame, bureau_balance: DataFrame, prefix: str = "bu
     ).join(status, "SK_ID_BUREAU", "left")
     numeric = numeric_columns(loans, exclude=(KEY, "SK_ID_BUREAU"))
     cats = ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE", "CREDIT_TYPE_CATEGORY"]
-    levels = vocabulary(loans, cats)
-    return rollup(loans, KEY, numeric, levels, prefix=prefix)
+    return rollup(loans, KEY, numeric, prefix=prefix, **level_features(loans, cats, wide))
 
 
 def bureau_applicant_features(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
@@ -121,12 +126,11 @@ def bureau_applicant_features(spark: SparkSession, data_dir: str, check: bool =
     return block.long()
 
 
-def previous_application_block(prev: DataFrame, prefix: str = "previous_application_") -> FeatureBlock:
+def previous_application_block(prev: DataFrame, prefix: str = "previous_application_", wide: bool = False) -> FeatureBlock:
     """Per applicant: statistics of every numeric column of earlier
     applications (the loan id excluded) and counts of every category level."""
     numeric = numeric_columns(prev, exclude=(KEY, "SK_ID_PREV"))
-    levels = vocabulary(prev, string_columns(prev))
-    return rollup(prev, KEY, numeric, levels, prefix=prefix)
+    return rollup(prev, KEY, numeric, prefix=prefix, **level_features(prev, string_columns(prev), wide))
 
 
 def installments_block(inst: DataFrame, prefix: str = "installments_payments_") -> FeatureBlock:
@@ -135,12 +139,11 @@ def installments_block(inst: DataFrame, prefix: str = "installments_payments_")
     return two_level_rollup(inst, KEY, "SK_ID_PREV", numeric, prefix=prefix)
 
 
-def monthly_balance_block(df: DataFrame, prefix: str) -> FeatureBlock:
+def monthly_balance_block(df: DataFrame, prefix: str, wide: bool = False) -> FeatureBlock:
     """Two-level roll-up of a monthly balance table, with contract-status
     counts summed over the applicant's loans."""
     numeric = numeric_columns(df, exclude=(KEY, "SK_ID_PREV"))
-    levels = vocabulary(df, ["NAME_CONTRACT_STATUS"])
-    return two_level_rollup(df, KEY, "SK_ID_PREV", numeric, levels, prefix=prefix)
+    return two_level_rollup(df, KEY, "SK_ID_PREV", numeric, prefix=prefix, **level_features(df, ["NAME_CONTRACT_STATUS"], wide))
 
 
 def _block_job(block: FeatureBlock, what: str, check: bool) -> DataFrame:
@@ -170,12 +173,12 @@ def credit_card_features(spark: SparkSession, data_dir: str, check: bool = True)
     return _block_job(monthly_balance_block(cc, "credit_card_balance_"), "credit card features", check)
 
 
-def history_blocks(spark: SparkSession, data_dir: str) -> list[FeatureBlock]:
+def history_blocks(spark: SparkSession, data_dir: str, wide: bool = False) -> list[FeatureBlock]:
     return [
-        previous_application_block(read_table(spark, data_dir, "previous_application")),
+        previous_application_block(read_table(spark, data_dir, "previous_application"), wide=wide),
         installments_block(read_table(spark, data_dir, "installments_payments")),
-        monthly_balance_block(read_table(spark, data_dir, "pos_cash_balance"), "pos_cash_balance_"),
-        monthly_balance_block(read_table(spark, data_dir, "credit_card_balance"), "credit_card_balance_"),
+        monthly_balance_block(read_table(spark, data_dir, "pos_cash_balance"), "pos_cash_balance_", wide),
+        monthly_balance_block(read_table(spark, data_dir, "credit_card_balance"), "credit_card_balance_", wide),
     ]
 
 
@@ -195,7 +198,7 @@ def history_features_combined(spark: SparkSession, data_dir: str, check: bool =
     if check:
         counts = out.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(KEY).alias("applicants")).first()
         rows, applicants = counts["rows"], counts["applicants"]
-        features = sum(len(b.features) for b in blocks)
+        features = sum(b.n_features() for b in blocks)
         if rows != applicants * features:
             raise DataCheckError(
                 f"combined history features: {rows} rows for {applicants} applicants x {features} features"
@@ -232,8 +235,8 @@ def build_applicant_matrix(
     frame = onehot.frame
     features = [(c, c) for c in keep] + onehot.features
     if history:
-        bureau = bureau_block(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
-        for k, b in enumerate([bureau, *history_blocks(spark, data_dir)]):
+        bureau = bureau_block(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"), wide=True)
+        for k, b in enumerate([bureau, *history_blocks(spark, data_dir, wide=True)]):
             renamed = b.frame.selectExpr(KEY, *[f"{sql_name(i)} AS {sql_name(f'b{k}_{i}')}" for i, _ in b.features])
             frame = frame.join(renamed, KEY, "left")
             features += [(f"b{k}_{i}", n) for i, n in b.features]

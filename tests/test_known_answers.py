@@ -12,6 +12,7 @@ from riskfeat.functions.stats import student_t_two_sided_p
 from riskfeat.models.stages import MeanImputer, MinMax, ModeImputer, SparseColumnDrop
 from riskfeat.operators.metrics import log_loss_by
 from riskfeat.operators.ranking import exact_auc
+from riskfeat.operators.encoding import one_hot_rows
 from riskfeat.operators.rollup import combine_blocks_long, rollup, two_level_rollup, vocabulary
 from riskfeat.operators.sampling import assign_split, oversample_positives, split_sizes
 from riskfeat.plans.applicants import clean_categories
@@ -53,6 +54,17 @@ def test_combined_long_blocks_fill_lacking_keys_with_nulls(spark):
     }
 
 
+def test_long_rows_take_any_number_of_levels(spark):
+    df = spark.range(1100).selectExpr("id % 2 AS k", "id AS loan", "1.0D AS x", "concat('v', id) AS c")
+    for block in (rollup(df, "k", ["x"], counted=["c"], stats=["sum"]), two_level_rollup(df, "k", "loan", ["x"], counted=["c"], stats=["sum"])):
+        other = rollup(spark.createDataFrame([(5, 1.0)], "k long, y double"), "k", ["y"], stats=["sum"])
+        rows = combine_blocks_long([block, other]).where("feature LIKE 'COUNT%'").groupBy("k").agg(F.count("*"), F.sum("value")).collect()
+        assert sorted(map(tuple, rows)) == [(0, 1100, 550.0), (1, 1100, 550.0), (5, 1100, None)]
+    hot = one_hot_rows(df, "loan", ["c"])
+    assert hot.count() == 1100 * 1101
+    assert hot.where("value = 1 AND feature = concat('c_v', loan)").count() == hot.agg(F.sum("value")).first()[0] == 1100
+
+
 def test_vocabulary_is_sorted_and_capped(spark):
     df = spark.createDataFrame([("b", "x"), ("a", "x"), (None, "y"), ("a", "z")], "p string, q string")
     assert vocabulary(df, ["p", "q"]) == {"p": ["a", "b"], "q": ["x", "y", "z"]}
