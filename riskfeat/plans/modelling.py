@@ -30,7 +30,7 @@ from riskfeat.models.stages import (
 )
 from riskfeat.models.trees import attribution_rows, split_counts
 from riskfeat.operators.metrics import log_loss_by, platt_apply, platt_fit
-from riskfeat.operators.ranking import with_position
+from riskfeat.operators.ranking import exact_auc, with_position
 from riskfeat.operators.sampling import assign_folds, oversample_positives
 from riskfeat.plans.features import HISTORY_PREFIXES, applicant_feature_matrix, labelled_split
 from riskfeat.session import new_work_dir
@@ -290,7 +290,7 @@ def random_search_cv(
     data_dir: str,
     draws: int = 80,
     folds: int = 5,
-    trees: int = 20,
+    trees: int = 100,
     seed: int = 42,
     parallelism: int = 4,
     out_dir: str | None = None,
@@ -309,10 +309,12 @@ def random_search_cv(
     params = [draw_params(rng) for _ in range(draws)]
 
     def evaluate(i: int):
-        scores = []
+        scored = None
         for k in range(folds):
             m = L.gbt(**gbt_params(params[i], trees)).fit(folded.where(F.col("fold") != k))
-            scores.append(L.auc(L.score(m, folded.where(F.col("fold") == k), [LABEL])))
+            part = L.score(m, folded.where(F.col("fold") == k), [LABEL, "fold"])
+            scored = part if scored is None else scored.unionByName(part)
+        scores = [r["auc"] for r in exact_auc(scored, LABEL, "score", ["fold"]).orderBy("fold").collect()]
         return (i + 1, params[i], float(np.mean(scores)), float(np.std(scores)))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -580,7 +582,7 @@ def adaptive_search(
     data_dir: str,
     budget: int = 40,
     n_random: int = 20,
-    trees: int = 20,
+    trees: int = 100,
     seed: int = 42,
     trials_dir: str | None = None,
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from riskfeat.models import learners as L
 from riskfeat.models.trees import attribution_rows, split_counts
 from riskfeat.operators.metrics import platt_apply, platt_fit
 from riskfeat.operators.ranking import exact_auc
+from riskfeat.plans import modelling
 from riskfeat.plans.modelling import fit_pipeline
 
 
@@ -35,6 +36,23 @@ def planted(spark):
     return df
 
 
+def test_searches_fit_100_trees(spark, planted, monkeypatch, tmp_path):
+    """Low learning rates need many trees. The fits themselves are cut short here."""
+    asked, gbt = [], L.gbt
+
+    def short_fit(**params):
+        asked.append(params["maxIter"])
+        return gbt(**params | {"maxIter": 1, "maxDepth": 2, "minInstancesPerNode": 5})
+
+    table = planted.select("SK_ID_CURR", "TARGET", "x1", F.when(F.col("SK_ID_CURR") % 4 == 0, "dev").otherwise("train").alias("split"))
+    monkeypatch.setattr(L, "gbt", short_fit)
+    monkeypatch.setattr(modelling, "matrix_inputs", lambda *_: (table, ["x1"]))
+    found = modelling.random_search_cv(spark, "", draws=1, folds=2, out_dir=str(tmp_path / "random")).first()
+    assert 0.6 < found["mean_cv_auc"] < 1 and found["std_cv_auc"] < 0.2
+    assert modelling.adaptive_search(spark, "", budget=1, trials_dir=str(tmp_path / "adaptive")).count() == 1
+    assert asked == [100] * 4
+
+
 def test_pipeline_learns_and_reloads_identically(spark, planted, tmp_path):
     model, inputs = fit_pipeline(planted, ["x1", "x2", "cat"])
     scored = L.score(model, planted, ["SK_ID_CURR", "TARGET"])
