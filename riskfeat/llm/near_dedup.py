@@ -30,9 +30,9 @@ RUN_WORDS = 5
 SIMILAR_FROM = 0.8
 # Each band is a fixed random choice among the picks. Five picks keep texts apart
 # that only share a common passage; many bands still bring similar texts together.
-PICKS = 30
+PICKS = 60
 PICKS_PER_BAND = 5
-BANDS = 30
+BANDS = 60
 # Classes of runs whose document frequencies are counted together.
 FREQUENCY_CLASSES = 1 << 16
 # Random numbers per kind; a run's hash chooses among them for each pick.

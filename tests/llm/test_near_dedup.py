@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskfeat.llm.components import connected_components
-from riskfeat.llm.near_dedup import FREQUENCY_CLASSES, WeightedSampler, group_near_copies, similarities, weigh
+from riskfeat.llm.near_dedup import FREQUENCY_CLASSES, PICKS, WeightedSampler, band_choices, group_near_copies, similarities, weigh
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -52,6 +52,15 @@ def test_sampling_estimates_similarity():
     assert abs((a == b).mean() - 1600 / 2000) < 0.06
 
 
+def test_similar_texts_meet_in_a_band():
+    """Of pairs that agree in each pick with probability 0.8, hardly any meet in no band."""
+    agree = np.random.default_rng(3).random((200_000, PICKS)) < 0.8
+    met = np.zeros(len(agree), bool)
+    for band in band_choices():
+        met |= agree[:, band].all(1)
+    assert (~met).mean() < 2e-4
+
+
 def test_classes(spark):
     base = {i: prose(i, 200 + i) for i in range(12)}
     texts = dict(base)
