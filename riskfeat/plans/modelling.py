@@ -12,12 +12,14 @@ import json
 import time
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfeat.functions.columns import numeric_columns, string_columns
 from riskfeat.models import learners as L
+from riskfeat.models.boosting import Settings, fit_boosted
 from riskfeat.models.stages import (
     BelowRangeFill,
     CastDoubleModel,
@@ -255,10 +257,6 @@ SEARCH_SPACE = (
     ("subsample", 0.5, 1.0, "uniform", None),
 )
 
-# Search parameters without an MLlib counterpart: drawn and recorded, not applied.
-UNMAPPED_PARAMETERS = ("subsample_for_bin", "reg_alpha", "reg_lambda")
-
-
 def draw_params(rng: np.random.Generator) -> dict[str, float]:
     out = {}
     for name, lo, hi, kind, step in SEARCH_SPACE:
@@ -271,88 +269,78 @@ def draw_params(rng: np.random.Generator) -> dict[str, float]:
     return out
 
 
-def gbt_params(p: dict[str, float], trees: int) -> dict:
-    """MLlib settings for one draw: leaves become depth, the learning rate the
-    step size, min child samples the minimum rows per node, the column share
-    the per-node feature subset and the row share the subsampling rate."""
-    return {
-        "maxIter": trees,
-        "maxDepth": L.depth_for_leaves(p["num_leaves"]),
-        "stepSize": p["learning_rate"],
-        "minInstancesPerNode": int(p["min_child_samples"]),
-        "featureSubsetStrategy": repr(min(1.0, p["colsample_bytree"])),
-        "subsamplingRate": p["subsample"],
-    }
+def tree_settings(params: dict[str, float], trees: int, left_out: int = -1) -> Settings:
+    """Settings of the boosted trees for one draw. Bins always come from all
+    rows, so ``subsample_for_bin`` is drawn and reported only."""
+    return Settings(
+        trees=trees,
+        leaves=int(params["num_leaves"]),
+        learning_rate=params["learning_rate"],
+        min_rows=int(params["min_child_samples"]),
+        l1=params["reg_alpha"],
+        l2=params["reg_lambda"],
+        column_share=params["colsample_bytree"],
+        row_share=params["subsample"],
+        left_out=left_out,
+    )
 
 
-def random_search_cv(
-    spark: SparkSession,
-    data_dir: str,
-    draws: int = 80,
-    folds: int = 5,
-    trees: int = 100,
-    seed: int = 42,
-    parallelism: int = 4,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Random search over the boosted-tree parameters scored by stratified
-    k-fold AUC on the train split; the best draw is refitted on all train
-    rows and saved."""
-    from concurrent.futures import ThreadPoolExecutor
+def fit_chosen(rows: DataFrame, features: list[str], params: dict[str, float], trees: int) -> PipelineModel:
+    """One boosted-tree model with chosen parameters, fitted on all ``rows``."""
+    fitted = fit_boosted(rows, features, [tree_settings(params, trees)], KEY, LABEL, keep=True)
+    return L.chain(L.assembler(features), fitted.model())
 
-    out_dir = out_dir or new_work_dir(spark, "search")
-    filled, features = matrix_inputs(spark, data_dir, seed)
-    asm = L.assembler(features)
-    train = asm.transform(_split(filled, "train")).select(KEY, LABEL, "features")
-    folded = assign_folds(train, KEY, LABEL, k=folds, seed=seed).persist()
+
+def search_draws(
+    spark: SparkSession, filled: DataFrame, features: list[str], out_dir: str, draws: int = 80, folds: int = 5, trees: int = 100, seed: int = 42
+) -> DataFrame:
+    """Score random parameter draws by cross-validation on the train rows of an
+    applicant matrix, refit the best on all of them, and write it to ``out_dir``:
+    the model to best_model, its parameters as a line of JSON to best_params."""
+    train = _split(filled, "train")
+    dealt = assign_folds(train.select(KEY, LABEL), KEY, LABEL, k=folds, seed=seed).select(KEY, "fold")
+    train = train.join(dealt, KEY).persist()
     rng = np.random.default_rng(seed)
     params = [draw_params(rng) for _ in range(draws)]
-
-    def evaluate(i: int):
-        scored = None
-        for k in range(folds):
-            m = L.gbt(**gbt_params(params[i], trees)).fit(folded.where(F.col("fold") != k))
-            part = L.score(m, folded.where(F.col("fold") == k), [LABEL, "fold"])
-            scored = part if scored is None else scored.unionByName(part)
-        scores = [r["auc"] for r in exact_auc(scored, LABEL, "score", ["fold"]).orderBy("fold").collect()]
-        return (i + 1, params[i], float(np.mean(scores)), float(np.std(scores)))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(evaluate, range(draws)))
+    fitted = fit_boosted(train, features, [tree_settings(p, trees, k) for p in params for k in range(folds)], KEY, LABEL, "fold")
+    aucs = {r["model"]: r["auc"] for r in exact_auc(fitted.left_out_scores(spark), "label", "score", ["model"]).collect()}
+    rows = []
+    for i, p in enumerate(params):
+        scores = [aucs[i * folds + k] for k in range(folds) if aucs.get(i * folds + k) is not None]
+        rows.append((i + 1, p, float(np.mean(scores)), float(np.std(scores))))
     best = max(rows, key=lambda r: r[2])
-    model = L.gbt(**gbt_params(best[1], trees)).fit(folded)
-    L.chain(asm, model).write().save(f"{out_dir}/best_model")
-    # the chosen parameters as one JSON line, written through Spark so the
-    # output folder may be on any shared file system
-    spark.createDataFrame([(json.dumps(best[1]),)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{out_dir}/best_params"
-    )
+    fit_chosen(train, features, best[1], trees).write().save(f"{out_dir}/best_model")
+    train.unpersist()
+    # written through Spark, so that the folder may be on any shared file system
+    spark.createDataFrame([(json.dumps(best[1]),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{out_dir}/best_params")
     return spark.createDataFrame(rows, "draw int, params map<string,double>, mean_cv_auc double, std_cv_auc double")
 
 
-# Parameters used for the final refit unless a search result is passed in.
-CHOSEN_PARAMS = {
-    "num_leaves": 31.0,
-    "learning_rate": 0.05,
-    "subsample_for_bin": 200000.0,
-    "min_child_samples": 20.0,
-    "reg_alpha": 0.01,
-    "reg_lambda": 0.01,
-    "colsample_bytree": 1.0,
-    "subsample": 1.0,
-}
+def random_search_cv(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None, **search) -> DataFrame:
+    """Random search over the boosted-tree parameters: 80 draws, each scored by
+    the AUC of five stratified folds of the train split. See ``search_draws``."""
+    filled, features = matrix_inputs(spark, data_dir, seed)
+    return search_draws(spark, filled, features, out_dir or new_work_dir(spark, "search"), seed=seed, **search)
+
+
+def chosen_params(spark: SparkSession, search_dir: str) -> dict[str, float]:
+    """The parameters that a random search found best."""
+    return json.loads(spark.read.text(f"{search_dir}/best_params").first()["value"])
 
 
 def final_refit_and_score(
-    spark: SparkSession, data_dir: str, params: dict | None = None, trees: int = 100, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, search_dir: str | None = None, trees: int = 100, out_dir: str | None = None
 ) -> DataFrame:
-    """Refit on train plus dev with the chosen parameters, score the test
+    """Refit on train plus dev with the parameters that the random search in
+    ``search_dir`` chose (without one, a search is run first), score the test
     split and the unlabelled applicants, and write the unlabelled prediction file."""
     out_dir = out_dir or new_work_dir(spark, "final")
     filled, features = matrix_inputs(spark, data_dir)
-    asm, model = _fit_matrix_gbt(filled, features, ["train", "dev"], **gbt_params(params or CHOSEN_PARAMS, trees))
-    held = asm.transform(filled.where(F.col("split").isin("test", "unlabelled")))
-    scored = L.score(model, held, [KEY, "split"]).persist()
+    if search_dir is None:
+        search_dir = f"{out_dir}/search"
+        search_draws(spark, filled, features, search_dir, trees=trees)
+    model = fit_chosen(filled.where(F.col("split").isin("train", "dev")), features, chosen_params(spark, search_dir), trees)
+    scored = L.score(model, filled.where(F.col("split").isin("test", "unlabelled")), [KEY, "split"]).persist()
     write_predictions_csv(scored.where(F.col("split") == "unlabelled").withColumnRenamed("score", "TARGET"), f"{out_dir}/predictions")
     return scored
 
@@ -577,43 +565,70 @@ def propose(trials: list[tuple[dict, float]], rng: np.random.Generator, n_random
     return _from_unit(best)
 
 
-def adaptive_search(
+def propose_together(trials: list[tuple[dict, float]], n: int, rng: np.random.Generator, n_random: int = 20) -> list[dict[str, float]]:
+    """Several parameter sets to try at once. Each counts those before it as
+    finished, with the median score so far, so that they differ."""
+    pending = []
+    middle = float(np.median([score for _, score in trials])) if trials else 0.5
+    for _ in range(n):
+        pending.append(propose([*trials, *((p, middle) for p in pending)], rng, n_random))
+    return pending
+
+
+TRIALS = "trial int, params map<string,double>, dev_auc double"
+
+
+def stored_trials(spark: SparkSession, trials_dir: str) -> list[tuple[int, dict[str, float], float]]:
+    try:
+        rows = spark.read.schema(TRIALS).parquet(trials_dir).collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    return sorted((r["trial"], dict(r["params"]), r["dev_auc"]) for r in rows)
+
+
+def run_trials(
     spark: SparkSession,
-    data_dir: str,
+    filled: DataFrame,
+    features: list[str],
+    trials_dir: str,
     budget: int = 40,
     n_random: int = 20,
+    together: int = 5,
     trees: int = 100,
     seed: int = 42,
-    trials_dir: str | None = None,
-) -> DataFrame:
-    """Sequential search maximising dev AUC of the boosted-tree model.
+) -> None:
+    """Add trials to the table in ``trials_dir`` until it has ``budget``, each a
+    model fitted on the train rows of an applicant matrix and scored on dev.
 
-    Trials are stored as a Parquet table in ``trials_dir``; a later call
-    with the same folder and a larger budget resumes after the stored trials.
-    Returns every trial: trial, params, dev_auc, is_best.
+    The first ``n_random`` are random; after them ``together`` trials are
+    proposed and fitted at once.
+    """
+    trials = [(p, a) for _, p, a in stored_trials(spark, trials_dir)]
+    rows = filled.where(F.col("split").isin("train", "dev")).withColumn("is_dev", (F.col("split") == "dev").cast("int")).persist()
+    rng = np.random.default_rng(seed + len(trials))
+    while len(trials) < budget:
+        n = min(budget, n_random) - len(trials) if len(trials) < n_random else min(together, budget - len(trials))
+        params = propose_together(trials, n, rng, n_random)
+        fitted = fit_boosted(rows, features, [tree_settings(p, trees, left_out=1) for p in params], KEY, LABEL, "is_dev")
+        aucs = {r["model"]: r["auc"] for r in exact_auc(fitted.left_out_scores(spark), "label", "score", ["model"]).collect()}
+        new = [(len(trials) + i + 1, p, aucs[i]) for i, p in enumerate(params)]
+        spark.createDataFrame(new, TRIALS).coalesce(1).write.mode("append").parquet(trials_dir)
+        trials += [(p, a) for _, p, a in new]
+    rows.unpersist()
+
+
+def adaptive_search(spark: SparkSession, data_dir: str, budget: int = 40, seed: int = 42, trials_dir: str | None = None, **search) -> DataFrame:
+    """Adaptive search maximising the dev AUC of the boosted-tree model: 20
+    random trials, then 20 near the best ones so far. See ``run_trials``.
+
+    A later call with the same ``trials_dir`` goes on after the stored trials, up
+    to its ``budget``. Returns every trial: trial, params, dev_auc, is_best.
     """
     trials_dir = trials_dir or new_work_dir(spark, "adaptive")
-    schema = "trial int, params map<string,double>, dev_auc double"
-    try:
-        stored = [(r["trial"], dict(r["params"]), r["dev_auc"]) for r in spark.read.schema(schema).parquet(trials_dir).collect()]
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        stored = []
-    stored.sort(key=lambda t: t[0])
-    filled, features = matrix_inputs(spark, data_dir, seed)
-    asm = L.assembler(features)
-    train = asm.transform(_split(filled, "train")).select(KEY, LABEL, "features").persist()
-    dev = asm.transform(_split(filled, "dev")).select(KEY, LABEL, "features").persist()
-    rng = np.random.default_rng(seed + len(stored))
-    trials = [(p, a) for _, p, a in stored]
-    for t in range(len(stored) + 1, budget + 1):
-        p = propose(trials, rng, n_random)
-        model = L.gbt(**gbt_params(p, trees)).fit(train)
-        a = L.auc(L.score(model, dev, [LABEL]))
-        trials.append((p, a))
-        spark.createDataFrame([(t, p, a)], schema).write.mode("append").parquet(trials_dir)
-    rows = spark.read.schema(schema).parquet(trials_dir)
+    if len(stored_trials(spark, trials_dir)) < budget:
+        run_trials(spark, *matrix_inputs(spark, data_dir, seed), trials_dir, budget, seed=seed, **search)
+    # one row for each trial
     best = Window.orderBy(F.desc("dev_auc"), F.asc("trial"))
-    # one row per trial: the table is as long as the budget
-    return rows.select("*", (F.row_number().over(best) == 1).alias("is_best"))
+    return spark.read.schema(TRIALS).parquet(trials_dir).select("*", (F.row_number().over(best) == 1).alias("is_best"))

@@ -4,6 +4,8 @@ and calibration keeps the order of scores."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from riskfeat.models import learners as L
+from riskfeat.models.boosting import fit_boosted
 from riskfeat.models.trees import attribution_rows, split_counts
 from riskfeat.operators.metrics import platt_apply, platt_fit
 from riskfeat.operators.ranking import exact_auc
@@ -38,14 +41,14 @@ def planted(spark):
 
 def test_searches_fit_100_trees(spark, planted, monkeypatch, tmp_path):
     """Low learning rates need many trees. The fits themselves are cut short here."""
-    asked, gbt = [], L.gbt
+    asked = []
 
-    def short_fit(**params):
-        asked.append(params["maxIter"])
-        return gbt(**params | {"maxIter": 1, "maxDepth": 2, "minInstancesPerNode": 5})
+    def short_fit(rows, columns, settings, *names, **options):
+        asked.extend(s.trees for s in settings)
+        return fit_boosted(rows, columns, [replace(s, trees=2, min_rows=5, learning_rate=0.1) for s in settings], *names, **options)
 
     table = planted.select("SK_ID_CURR", "TARGET", "x1", F.when(F.col("SK_ID_CURR") % 4 == 0, "dev").otherwise("train").alias("split"))
-    monkeypatch.setattr(L, "gbt", short_fit)
+    monkeypatch.setattr(modelling, "fit_boosted", short_fit)
     monkeypatch.setattr(modelling, "matrix_inputs", lambda *_: (table, ["x1"]))
     found = modelling.random_search_cv(spark, "", draws=1, folds=2, out_dir=str(tmp_path / "random")).first()
     assert 0.6 < found["mean_cv_auc"] < 1 and found["std_cv_auc"] < 0.2
