@@ -9,6 +9,9 @@ writers. Every transform is a single ``select`` of column expressions.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from functools import reduce
+from importlib import import_module
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -17,6 +20,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfeat.operators.cleaning import null_counts
 from riskfeat.operators.impute import fit_means, fit_modes, fit_ranges, min_max_expr
 
 
@@ -101,12 +105,6 @@ class MeanImputer(_ColumnsEstimator):
         return model
 
 
-class DropAllNullModel(_StateModel):
-    def _transform(self, df: DataFrame) -> DataFrame:
-        drop = set(self.get_state().get("drop", []))
-        return df.select(*[c for c in df.columns if c not in drop])
-
-
 # --- constant fill (the "no imputation" variant for learners without null support)
 
 class ConstantFillModel(_StateModel):
@@ -187,21 +185,38 @@ class OneHotModel(_StateModel):
 
 
 class OneHot(_ColumnsEstimator):
-    """One 0/1 column per level seen in training; a level not seen in
-    training (or null) sets no indicator. The source column is dropped."""
+    """One 0/1 column per level seen in training; a level not seen there sets no
+    indicator. The source column is dropped.
+
+    With ``nullLevel``, null is a level like any other where training has it,
+    named ``<col>_nan``; otherwise it sets no indicator. Names are made safe for
+    learners unless ``safeNames`` is off.
+    """
+
+    nullLevel = Param(Params._dummy(), "nullLevel", "whether null is a level", TypeConverters.toBoolean)
+    safeNames = Param(Params._dummy(), "safeNames", "whether names are made safe", TypeConverters.toBoolean)
+
+    @keyword_only
+    def __init__(self, inputCols: list[str] | None = None, nullLevel: bool = False, safeNames: bool = True):
+        super().__init__()
+        self._set(inputCols=inputCols or [], nullLevel=nullLevel, safeNames=safeNames)
 
     def _fit(self, df: DataFrame) -> OneHotModel:
         from riskfeat.functions.columns import sanitize_name
         from riskfeat.operators.rollup import vocabulary
 
         cols = [c for c in self.getInputCols() if c in df.columns]
-        levels = vocabulary(df, cols)
+        levels: dict[str, list[str | None]] = dict(vocabulary(df, cols))
+        if self.getOrDefault(self.nullLevel):
+            for c, n in null_counts(df, cols).items():
+                levels[c] = levels[c] + [None] * (n > 0)
+        safe = sanitize_name if self.getOrDefault(self.safeNames) else str
         taken = {c.lower() for c in df.columns}
         names: dict[str, list[str]] = {}
         for c in cols:
             names[c] = []
             for v in levels[c]:
-                base = sanitize_name(f"{c}_{v}")
+                base = safe(f"{c}_{'nan' if v is None else v}")
                 cand, k = base, 2
                 while cand.lower() in taken:
                     cand, k = f"{base}_{k}", k + 1
@@ -210,6 +225,29 @@ class OneHot(_ColumnsEstimator):
         return OneHotModel(cols, json.dumps({"levels": levels, "names": names}))
 
 
+# --- a user's own function -----------------------------------------------------------
+
+class FunctionStage(_StateModel):
+    """Calls a function from DataFrame to DataFrame, with fixed arguments.
+
+    The stage saves where the function can be imported from, and its arguments
+    as JSON; a loaded stage imports it again. So it must be a named function of a
+    module that is there when the stage is loaded.
+    """
+
+    @classmethod
+    def of(cls, function: Callable[..., DataFrame], **arguments) -> FunctionStage:
+        module, name = function.__module__, function.__qualname__
+        if "<" in name or module == "__main__":
+            raise ValueError(f"{module}.{name} can't be imported by name when the stage is loaded")
+        return cls([], json.dumps({"module": module, "name": name, "arguments": arguments}))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        state = self.get_state()
+        function = reduce(getattr, state["name"].split("."), import_module(state["module"]))
+        return function(df, **state["arguments"])
+
+
 # --- family fill ------------------------------------------------------------------------
 
 class FamilyFill(_ColumnsEstimator):

@@ -11,8 +11,8 @@ Semantics kept throughout:
   * a two-level roll-up aggregates level-one results, so a mean of loan means
     is unweighted by rows;
   * category levels come from the data, and an absent level counts 0. Wide
-    frames need a vocabulary, collected once, bounded and checked; for long
-    rows the levels stay a table in Spark and may be any number.
+    frames have a column for each, named from a list that is collected once; for
+    long rows the levels stay a table in Spark.
 
 Results are :class:`FeatureBlock` objects: a wide frame with short internal
 column names plus the list of public feature names, viewable as wide columns
@@ -31,9 +31,6 @@ from riskfeat.functions.columns import sql_name, sql_string
 
 STATS = ("mean", "sum", "min", "max")
 
-# Upper bound on the levels of one categorical column that may become columns.
-MAX_LEVELS = 1000
-
 
 @dataclass
 class FeatureBlock:
@@ -85,26 +82,18 @@ class FeatureBlock:
             raise ValueError(f"duplicate feature names: {dups[:10]}")
 
 
-def vocabulary(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def vocabulary(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null levels of each column, in one distributed job.
 
-    The columns are unpivoted and de-duplicated by Spark in a single scan;
-    at most ``max_levels`` pairs per column (plus one) reach the driver, so a
-    column with more than ``max_levels`` levels raises instead of flooding it.
+    The columns are unpivoted and de-duplicated by Spark in a single scan. Only
+    callers that name a column for each level need this list; for long rows the
+    levels stay in Spark.
     """
-    cols = list(cols)
-    if not cols:
-        return {}
-    pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
-    distinct = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    bound = max_levels * len(cols)
-    rows = distinct.limit(bound + 1).collect()
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for row in rows:
-        levels[row["c"]].append(row["v"])
-    too_many = [c for c, v in levels.items() if len(v) > max_levels]
-    if too_many or len(rows) > bound:
-        raise ValueError(f"columns with more than {max_levels} levels: {too_many or sorted(levels, key=lambda c: -len(levels[c]))[:1]}")
+    if levels:
+        pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in levels])
+        for row in df.select(F.inline(pairs)).where("v IS NOT NULL").distinct().collect():
+            levels[row["c"]].append(row["v"])
     return {c: sorted(v) for c, v in levels.items()}
 
 

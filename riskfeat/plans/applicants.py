@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeat.functions.columns import numeric_columns, string_columns
+from riskfeat.functions.columns import numeric_columns, sanitize_names, string_columns
 from riskfeat.operators.cleaning import (
     NullCategoryError,
     guard_null_categories,
@@ -18,7 +18,7 @@ from riskfeat.operators.cleaning import (
     one_versus_rest,
     remap_with_null,
 )
-from riskfeat.operators.encoding import null_indicator_columns, one_hot_block, one_hot_rows
+from riskfeat.operators.encoding import complete_one_hot_rows, null_indicator_columns, one_hot_block, one_hot_rows
 from riskfeat.operators.impute import fit_means, fit_modes, fit_ranges, min_max_expr
 from riskfeat.operators.rollup import FeatureBlock, vocabulary
 from riskfeat.sources.tables import read_table
@@ -104,12 +104,12 @@ def unpivot_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Original and learner-safe name of every one-hot feature."""
-    from riskfeat.functions.columns import sanitize_names
-
-    names = shared_one_hot(spark, data_dir).names
-    mapping = sanitize_names(names)
-    return spark.createDataFrame(sorted(mapping.items()), "original string, sanitized string")
+    """Original and learner-safe name of every column of the encoded applicant
+    table: its columns that aren't text, and its one-hot features."""
+    train = read_table(spark, data_dir, "application_train")
+    texts = set(string_columns(train))
+    names = [c for c in train.columns if c not in texts] + shared_one_hot(spark, data_dir).names
+    return spark.createDataFrame(sorted(sanitize_names(names).items()), "original string, sanitized string")
 
 
 def category_rule_columns(df: DataFrame) -> dict[str, object]:
@@ -130,13 +130,16 @@ def category_rule_columns(df: DataFrame) -> dict[str, object]:
     }
 
 
+def apply_category_rules(df: DataFrame) -> DataFrame:
+    """The category rules in one projection, without FONDKAPREMONT_MODE."""
+    rules = category_rule_columns(df)
+    return df.select(*[rules[c].alias(c) if c in rules else F.col(c) for c in df.columns if c != "FONDKAPREMONT_MODE"])
+
+
 def clean_categories(df: DataFrame, table: str = "applications") -> DataFrame:
-    """Apply the category rules in one projection, drop FONDKAPREMONT_MODE
-    and fail if an unexpected string column holds a null."""
+    """Apply the category rules, and fail if an unexpected string column holds a null."""
     guard_null_categories(df, KNOWN_NULLABLE, table)
-    rules = category_rule_columns(df)
-    out = [rules[c].alias(c) if c in rules else F.col(c) for c in df.columns if c != "FONDKAPREMONT_MODE"]
-    return df.select(*out)
+    return apply_category_rules(df)
 
 
 def application_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +150,26 @@ def application_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(KEY, "NAME_TYPE_SUITE", "OCCUPATION_TYPE", "HOUSETYPE_MODE", "WALLSMATERIAL_MODE", "EMERGENCYSTATE_MODE")
 
 
+def clean_and_encode(applicants: DataFrame) -> DataFrame:
+    """All-numeric features of raw applicants as long (SK_ID_CURR, feature,
+    value) rows: numeric columns as they are, and an indicator for each level
+    that the cleaned categories have.
+
+    Reading the result fails, naming the columns, if a category is still null.
+    """
+    cleaned = apply_category_rules(applicants)
+    numbers = numeric_columns(cleaned, exclude=(KEY, LABEL))
+    known = cleaned.select(KEY, *[F.col(c).cast("double").alias(c) for c in numbers]).unpivot(KEY, numbers, "feature", "value")
+    encoded = complete_one_hot_rows(cleaned, KEY, string_columns(cleaned))
+    return known.unionByName(encoded.withColumn("value", F.col("value").cast("double")))
+
+
+def applicant_clean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``clean_and_encode`` for the applicants of both tables together."""
+    train, test = _apps(spark, data_dir)
+    return clean_and_encode(train.drop(LABEL).unionByName(test))
+
+
 def null_category_guard(spark: SparkSession, data_dir: str, fail: bool = True) -> DataFrame:
     """Null counts of categorical columns per table; unknown ones fail."""
     rows = []

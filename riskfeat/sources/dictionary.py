@@ -1,7 +1,7 @@
 """The column dictionary: which table a column belongs to and what it means.
 
-The dictionary arrives either as a Parquet table (``column_descriptions``)
-or as the original ISO-8859-1 CSV with an unnamed row-number first column.
+It is the table ``column_descriptions``; ``load_csv_tables`` makes it from the
+dictionary's ISO-8859-1 file.
 Repeated (Table, Row) entries are resolved by keeping the latest entry.
 """
 
@@ -12,23 +12,6 @@ from pyspark.sql import functions as F
 
 from riskfeat.sources.tables import read_table
 
-DICTIONARY_COLUMNS = ("Table", "Row", "Description", "Special")
-
-
-def read_dictionary_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read the dictionary CSV in its declared encoding; the unnamed first
-    column becomes ENTRY_ID."""
-    raw = (
-        spark.read.option("header", True)
-        .option("encoding", encoding)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
-    first = raw.columns[0]
-    return raw.select(F.col(f"`{first}`").cast("long").alias("ENTRY_ID"), *[F.col(c) for c in DICTIONARY_COLUMNS])
-
-
 def resolve_dictionary(entries: DataFrame, pattern: str = "") -> DataFrame:
     """One row per (Table, Row): the entry with the largest ENTRY_ID wins.
     ``pattern`` keeps only rows whose Row contains it (case-sensitive)."""

@@ -65,11 +65,10 @@ def test_long_rows_take_any_number_of_levels(spark):
     assert hot.where("value = 1 AND feature = concat('c_v', loan)").count() == hot.agg(F.sum("value")).first()[0] == 1100
 
 
-def test_vocabulary_is_sorted_and_capped(spark):
+def test_vocabulary_is_sorted_and_complete(spark):
     df = spark.createDataFrame([("b", "x"), ("a", "x"), (None, "y"), ("a", "z")], "p string, q string")
     assert vocabulary(df, ["p", "q"]) == {"p": ["a", "b"], "q": ["x", "y", "z"]}
-    with pytest.raises(ValueError, match="more than 2 levels"):
-        vocabulary(df, ["p", "q"], max_levels=2)
+    assert len(vocabulary(spark.range(5000).selectExpr("CAST(id AS STRING) AS p"), ["p"])["p"]) == 5000
 
 
 def test_status_history_features(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskfeat.plans import applicants, features, loans, profiles, scores, splits
+from riskfeat.plans import applicants, drift, features, loans, profiles, repayment, scores, splits
 from riskfeat.sources import dictionary
 from tests.conftest import assert_frames_match, duck
 
@@ -91,6 +91,16 @@ CASES = {
     ),
     "pos_cash_features": (features.pos_cash_features, features.POS_CASH_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
     "credit_card_features": (features.credit_card_features, features.CREDIT_CARD_FEATURES_SQL, ["SK_ID_CURR", "feature"]),
+    "repayment_behaviour_features": (
+        repayment.repayment_behaviour_features, repayment.REPAYMENT_BEHAVIOUR_FEATURES_SQL, ["SK_ID_CURR"],
+    ),
+    "status_roll_rates": (repayment.status_roll_rates, repayment.STATUS_ROLL_RATES_SQL, ["from_status", "to_status"]),
+    "arrears_survival_curves": (
+        repayment.arrears_survival_curves, repayment.ARREARS_SURVIVAL_CURVES_SQL, ["NAME_CONTRACT_TYPE", "month"],
+    ),
+    "history_at_decision": (repayment.history_at_decision, repayment.HISTORY_AT_DECISION_SQL, ["SK_ID_PREV"]),
+    "peak_open_credit": (repayment.peak_open_credit, repayment.PEAK_OPEN_CREDIT_SQL, ["SK_ID_CURR"]),
+    "applicant_drift_report": (drift.applicant_drift_report, drift.APPLICANT_DRIFT_REPORT_SQL, ["column"]),
 }
 
 
