@@ -14,10 +14,11 @@ import time
 import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfeat.functions.columns import numeric_columns, string_columns
+from riskfeat.functions.columns import numeric_columns, sanitize_names, string_columns
 from riskfeat.models import learners as L
 from riskfeat.models.boosting import Settings, fit_boosted
 from riskfeat.models.stages import (
@@ -27,7 +28,6 @@ from riskfeat.models.stages import (
     MeanImputer,
     MinMax,
     ModeImputer,
-    OneHot,
     SparseColumnDrop,
 )
 from riskfeat.models.trees import attribution_rows, split_counts
@@ -68,7 +68,8 @@ def matrix_inputs(spark: SparkSession, data_dir: str, seed: int = 42):
 def fit_preprocessing(train: DataFrame, feature_cols: list[str], scale: bool = True, impute: bool = True):
     """Fit the baseline preprocessing on ``train``: drop sparse columns, then
     numeric mean imputation and min-max scaling, categorical mode imputation
-    and one-hot levels. Returns (fitted PipelineModel, model input columns).
+    and one-hot levels. Returns (fitted PipelineModel, feature names); it adds the
+    vector ``features``, in which a column's levels take no room where they are 0.
 
     Without ``impute`` numeric nulls get a below-range marker instead (after
     scaling), since the tree learner needs a value.
@@ -97,21 +98,27 @@ def fit_preprocessing(train: DataFrame, feature_cols: list[str], scale: bool = T
     mode = ModeImputer(inputCols=strings).fit(df)
     stages.append(mode)
     df = mode.transform(df)
-    onehot = OneHot(inputCols=strings).fit(df)
-    stages.append(onehot)
-    inputs = [c for c in numeric if c in df.columns] + onehot.output_columns()
-    return PipelineModel(stages=stages), inputs
+    # a level not seen in training gets the last number, which the encoder leaves out
+    numbers, levels = [f"{c}__number" for c in strings], [f"{c}__levels" for c in strings]
+    names = [c for c in numeric if c in df.columns]
+    inputs = list(names)
+    if strings:
+        indexer = StringIndexer(inputCols=strings, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc").fit(df)
+        stages += [indexer, OneHotEncoder(inputCols=numbers, outputCols=levels).fit(indexer.transform(df))]
+        safe = sanitize_names([*names, *(f"{c}_{v}" for c, found in zip(strings, indexer.labelsArray) for v in found)])
+        names += [safe[f"{c}_{v}"] for c, found in zip(strings, indexer.labelsArray) for v in found]
+        inputs += levels
+    stages.append(L.assembler(inputs))
+    return PipelineModel(stages=stages), names
 
 
 def fit_pipeline(train: DataFrame, feature_cols: list[str], classifier=None, scale: bool = True, impute: bool = True):
     """Preprocessing plus classifier as one fitted PipelineModel."""
     train = train.persist()
-    prep, inputs = fit_preprocessing(train, feature_cols, scale, impute)
-    asm = L.assembler(inputs)
-    ready = asm.transform(prep.transform(train))
-    clf = (classifier or L.gbt()).fit(ready)
+    prep, names = fit_preprocessing(train, feature_cols, scale, impute)
+    clf = (classifier or L.gbt()).fit(prep.transform(train))
     train.unpersist()
-    return L.chain(prep, asm, clf), inputs
+    return L.chain(prep, clf), names
 
 
 def application_features(df: DataFrame) -> list[str]:
@@ -164,10 +171,9 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     regression on the same baseline features."""
     apps = labelled_applicants(spark, data_dir, seed)
     train = _split(apps, "train").persist()
-    prep, inputs = fit_preprocessing(train, application_features(apps))
-    asm = L.assembler(inputs)
-    ready_train = asm.transform(prep.transform(train)).select(KEY, LABEL, "features").persist()
-    ready_dev = asm.transform(prep.transform(_split(apps, "dev"))).select(KEY, LABEL, "features").persist()
+    prep, _ = fit_preprocessing(train, application_features(apps))
+    ready_train = prep.transform(train).select(KEY, LABEL, "features").persist()
+    ready_dev = prep.transform(_split(apps, "dev")).select(KEY, LABEL, "features").persist()
     n = ready_train.count()
     rows = []
     for name, clf in (
@@ -286,8 +292,9 @@ def tree_settings(params: dict[str, float], trees: int, left_out: int = -1) -> S
 
 
 def fit_chosen(rows: DataFrame, features: list[str], params: dict[str, float], trees: int) -> PipelineModel:
-    """One boosted-tree model with chosen parameters, fitted on all ``rows``."""
-    fitted = fit_boosted(rows, features, [tree_settings(params, trees)], KEY, LABEL, keep=True)
+    """One boosted-tree model with chosen parameters, fitted on all ``rows``,
+    which have the vectors of ``features``. The model makes these itself."""
+    fitted = fit_boosted(rows, [tree_settings(params, trees)], KEY, LABEL, keep=True)
     return L.chain(L.assembler(features), fitted.model())
 
 
@@ -299,10 +306,10 @@ def search_draws(
     the model to best_model, its parameters as a line of JSON to best_params."""
     train = _split(filled, "train")
     dealt = assign_folds(train.select(KEY, LABEL), KEY, LABEL, k=folds, seed=seed).select(KEY, "fold")
-    train = train.join(dealt, KEY).persist()
+    train = L.assembler(features).transform(train).select(KEY, LABEL, "features").join(dealt, KEY).persist()
     rng = np.random.default_rng(seed)
     params = [draw_params(rng) for _ in range(draws)]
-    fitted = fit_boosted(train, features, [tree_settings(p, trees, k) for p in params for k in range(folds)], KEY, LABEL, "fold")
+    fitted = fit_boosted(train, [tree_settings(p, trees, k) for p in params for k in range(folds)], KEY, LABEL, "fold")
     aucs = {r["model"]: r["auc"] for r in exact_auc(fitted.left_out_scores(spark), "label", "score", ["model"]).collect()}
     rows = []
     for i, p in enumerate(params):
@@ -339,7 +346,8 @@ def final_refit_and_score(
     if search_dir is None:
         search_dir = f"{out_dir}/search"
         search_draws(spark, filled, features, search_dir, trees=trees)
-    model = fit_chosen(filled.where(F.col("split").isin("train", "dev")), features, chosen_params(spark, search_dir), trees)
+    labelled = L.assembler(features).transform(filled.where(F.col("split").isin("train", "dev")))
+    model = fit_chosen(labelled, features, chosen_params(spark, search_dir), trees)
     scored = L.score(model, filled.where(F.col("split").isin("test", "unlabelled")), [KEY, "split"]).persist()
     write_predictions_csv(scored.where(F.col("split") == "unlabelled").withColumnRenamed("score", "TARGET"), f"{out_dir}/predictions")
     return scored
@@ -606,12 +614,13 @@ def run_trials(
     proposed and fitted at once.
     """
     trials = [(p, a) for _, p, a in stored_trials(spark, trials_dir)]
-    rows = filled.where(F.col("split").isin("train", "dev")).withColumn("is_dev", (F.col("split") == "dev").cast("int")).persist()
+    rows = L.assembler(features).transform(filled.where(F.col("split").isin("train", "dev")))
+    rows = rows.select(KEY, LABEL, "features", (F.col("split") == "dev").cast("int").alias("is_dev")).persist()
     rng = np.random.default_rng(seed + len(trials))
     while len(trials) < budget:
         n = min(budget, n_random) - len(trials) if len(trials) < n_random else min(together, budget - len(trials))
         params = propose_together(trials, n, rng, n_random)
-        fitted = fit_boosted(rows, features, [tree_settings(p, trees, left_out=1) for p in params], KEY, LABEL, "is_dev")
+        fitted = fit_boosted(rows, [tree_settings(p, trees, left_out=1) for p in params], KEY, LABEL, "is_dev")
         aucs = {r["model"]: r["auc"] for r in exact_auc(fitted.left_out_scores(spark), "label", "score", ["model"]).collect()}
         new = [(len(trials) + i + 1, p, aucs[i]) for i, p in enumerate(params)]
         spark.createDataFrame(new, TRIALS).coalesce(1).write.mode("append").parquet(trials_dir)

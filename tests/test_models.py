@@ -43,9 +43,9 @@ def test_searches_fit_100_trees(spark, planted, monkeypatch, tmp_path):
     """Low learning rates need many trees. The fits themselves are cut short here."""
     asked = []
 
-    def short_fit(rows, columns, settings, *names, **options):
+    def short_fit(rows, settings, *names, **options):
         asked.extend(s.trees for s in settings)
-        return fit_boosted(rows, columns, [replace(s, trees=2, min_rows=5, learning_rate=0.1) for s in settings], *names, **options)
+        return fit_boosted(rows, [replace(s, trees=2, min_rows=5, learning_rate=0.1) for s in settings], *names, **options)
 
     table = planted.select("SK_ID_CURR", "TARGET", "x1", F.when(F.col("SK_ID_CURR") % 4 == 0, "dev").otherwise("train").alias("split"))
     monkeypatch.setattr(modelling, "fit_boosted", short_fit)
@@ -69,21 +69,30 @@ def test_pipeline_learns_and_reloads_identically(spark, planted, tmp_path):
     assert L.score(model, odd, ["SK_ID_CURR"]).count() == 2
 
 
+def test_a_column_with_thousands_of_levels_trains_a_model(spark, planted):
+    wide = planted.withColumn("employer", F.concat(F.lit("e"), F.col("SK_ID_CURR") % 500)).unionByName(
+        spark.range(10_000, 14_500).selectExpr("id AS SK_ID_CURR", "id % 2 AS TARGET", "1.5D * (id % 2) AS x1", "0.0D AS x2", "'a' AS cat", "'f' || id AS employer")
+    )
+    model, inputs = fit_pipeline(wide, ["x1", "employer"], classifier=L.gbt(trees=3))
+    assert len(inputs) == 5001
+    assert L.auc(L.score(model, wide, ["TARGET"])) > 0.9
+
+
 def test_split_counts_sum_to_the_number_of_splits(spark, planted):
-    model, inputs = fit_pipeline(planted, ["x1", "x2", "cat"], classifier=L.gbt(maxIter=5, maxDepth=3))
+    model, inputs = fit_pipeline(planted, ["x1", "x2", "cat"], classifier=L.gbt(trees=5, min_rows=20))
     counts = split_counts(spark, model.stages[-1], inputs).collect()
-    gbt = model.stages[-1]
-    total = sum(t.numNodes - (t.numNodes + 1) // 2 for t in gbt.trees)
+    total = sum(child >= 0 for tree in model.stages[-1].get_state()["trees"] for child in tree["left"])
     assert sum(r["importance"] for r in counts) == total
     assert [r["feature"] for r in counts][0] == "x1"
 
 
 def test_attributions_add_up_to_the_margin(spark, planted):
-    model, inputs = fit_pipeline(planted, ["x1", "x2", "cat"], classifier=L.gbt(maxIter=8, maxDepth=3))
+    model, inputs = fit_pipeline(planted, ["x1", "x2", "cat"], classifier=L.gbt(trees=8, min_rows=20))
     scored = model.transform(planted)
     contrib, expected = attribution_rows(spark, model.stages[-1], scored, "SK_ID_CURR", "features", inputs)
     sums = contrib.groupBy("SK_ID_CURR").agg(F.sum("contribution").alias("phi"))
-    margin = scored.select("SK_ID_CURR", (2 * vector_to_array("rawPrediction")[1]).alias("m"))
+    chance = vector_to_array("probability")[1]
+    margin = scored.select("SK_ID_CURR", F.log(chance / (1 - chance)).alias("m"))
     bad = sums.join(margin, "SK_ID_CURR").where(F.abs(F.col("phi") + F.lit(expected) - F.col("m")) > 1e-6)
     assert bad.count() == 0
 
