@@ -116,3 +116,22 @@ def test_calibration_keeps_order(spark):
         return -np.sum(t * np.log(q) + (1 - t) * np.log(1 - q))
 
     assert loss(a, b) <= min(loss(a + 1e-3, b), loss(a - 1e-3, b), loss(a, b + 1e-3), loss(a, b - 1e-3))
+
+
+def test_jobs_on_the_applicant_matrix(spark, planted, monkeypatch, tmp_path):
+    """Final refit, importances and pruning, on a small table in place of the matrix."""
+    split = F.element_at(F.array(*map(F.lit, ("train", "train", "dev", "test", "unlabelled"))), (F.col("SK_ID_CURR") % 5 + 1).cast("int"))
+    table = planted.fillna(0.0).select("SK_ID_CURR", "TARGET", "x1", "x2", F.lit(1.0).alias("same"), split.alias("split"))
+    monkeypatch.setattr(modelling, "matrix_inputs", lambda *_: (table, ["x1", "x2", "same"]))
+    search, out = str(tmp_path / "search"), str(tmp_path / "final")
+    modelling.random_search_cv(spark, "", draws=5, folds=2, trees=10, out_dir=search)
+    scored = modelling.final_refit_and_score(spark, "", search_dir=search, trees=20, out_dir=out)
+    assert {r["split"]: r["count"] for r in scored.groupBy("split").count().collect()} == {"test": 120, "unlabelled": 120}
+    assert scored.where("score BETWEEN 0 AND 1").count() == 240
+    assert spark.read.option("header", True).csv(f"{out}/predictions").count() == 120
+
+    assert modelling.split_feature_importance(spark, "").first()["feature"] == "x1"
+    rounds = modelling.feature_pruning_rounds(spark, "", rounds=2).orderBy("round").collect()
+    assert [r["n_features"] for r in rounds] == sorted((r["n_features"] for r in rounds), reverse=True)
+    assert rounds[0]["features"] == ["same", "x1", "x2"] and rounds[1]["features"] == ["x1", "x2"]
+    assert all("x1" in r["features"] and r["dev_auc"] > 0.7 for r in rounds)
