@@ -42,6 +42,8 @@ SEGMENTS_PER_SHARD = 2_500
 # Different segments of one anchor that a task takes; of more, single windows are compared.
 SEGMENTS_PER_ANCHOR = 1_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# What is known of a segment whose bytes are wanted.
+WANTED = ("anchor", "digest", "start", "windows", "crowded")
 
 
 def hashes_of(text: np.ndarray, length: int) -> np.ndarray:
@@ -178,12 +180,14 @@ def cut_segments(docs: DataFrame, variants: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, doc_id, version, wanted in zip(*(batch.column(c) for c in ("text", "doc_id", "version", "wanted"))):
-                text, wanted = text.as_py(), pd.DataFrame(wanted.as_py())
-                content = [text[s : s + w + SHORTEST - 1] for s, w in zip(wanted["start"], wanted["windows"])]
-                yield pa.RecordBatch.from_pandas(wanted.assign(doc_id=doc_id.as_py(), version=version.as_py(), content=content), preserve_index=False)
-
-    wanted = variants.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "crowded")).alias("wanted"))
+            wanted, texts = batch.column("wanted"), batch.column("text").to_pylist()
+            of, fields = wanted.value_parent_indices(), dict(zip(WANTED, wanted.flatten().flatten()))
+            places = zip(*(c.to_pylist() for c in (of, fields["start"], fields["windows"])))
+            content = pa.array([texts[i][s : s + w + SHORTEST - 1] for i, s, w in places], pa.binary())
+            names = [batch.column(c).take(of) for c in ("doc_id", "version")]
+            yield pa.RecordBatch.from_arrays([*fields.values(), *names, content], names=[*WANTED, "doc_id", "version", "content"])
+
+    wanted = variants.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*WANTED)).alias("wanted"))
     texts = texts_of(docs).join(wanted, ["doc_id", "version"])
     contents = texts.mapInArrow(cut, "anchor long, digest long, start long, windows long, crowded boolean, doc_id long, version long, content binary")
     # a repeated row gives its segments again
@@ -276,15 +280,22 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, found in zip(batch.column("text"), batch.column("found")):
+            rows, found = [], batch.column("found")
+            starts, windows, masks = found.flatten().flatten()
+            begins, ends, whole = starts.to_numpy(), starts.to_numpy() + windows.to_numpy(), masks.is_null().to_numpy(zero_copy_only=False)
+            bounds = np.append(0, np.cumsum(found.value_lengths().fill_null(0).to_numpy())).tolist()
+            for text, first, last in zip(batch.column("text"), bounds, bounds[1:]):
                 raw = np.frombuffer(text.as_py(), np.uint8)
                 change = np.zeros(len(raw) + 1, np.int32)
-                for f in found.as_py() or ():
-                    mask = np.ones(f["windows"], bool) if f["repeated"] is None else np.unpackbits(np.frombuffer(f["repeated"], np.uint8), count=f["windows"])
-                    starts = f["start"] + np.flatnonzero(mask)
-                    change[starts] += 1
-                    change[starts + SHORTEST] -= 1
+                of = whole[first:last]
+                # all windows of a run repeat, so it is covered from the first to the end of the last
+                change[begins[first:last][of]] += 1
+                change[ends[first:last][of] + SHORTEST - 1] -= 1
+                for i in (first + np.flatnonzero(~of)).tolist():
+                    mask = np.unpackbits(np.frombuffer(masks[i].as_py(), np.uint8), count=windows[i].as_py())
+                    repeated = begins[i] + np.flatnonzero(mask)
+                    change[repeated] += 1
+                    change[repeated + SHORTEST] -= 1
                 covered = np.cumsum(change[:-1]) > 0
                 rest = raw[~covered].tobytes()
                 spans = int(np.count_nonzero(np.diff(covered.astype(np.int8), prepend=0) == 1))
