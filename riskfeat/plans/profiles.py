@@ -10,7 +10,10 @@ rows and grouped, never looped column by column. Statistics that need order
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -315,9 +318,8 @@ def previous_loan_age_distribution(spark: SparkSession, data_dir: str, bins: int
 def kernel_density(spark: SparkSession, data_dir: str, column: str = "EXT_SOURCE_3", group: str = LABEL, points: int = 200) -> DataFrame:
     """Gaussian kernel density (Scott's bandwidth) on a 200-point grid per group.
 
-    Each value adds its kernel to every grid point; the per-point sums are
-    partially aggregated inside each task, so only grid-sized partial results
-    are shuffled.
+    Tasks add up the kernels of all their values at every grid point, and only
+    these sums are shuffled.
     """
     train = _train(spark, data_dir)
     v = train.select(F.col(group).alias("g"), F.col(column).cast("double").alias("x")).where(
@@ -327,23 +329,26 @@ def kernel_density(spark: SparkSession, data_dir: str, column: str = "EXT_SOURCE
         F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"), F.min("x").alias("lo"), F.max("x").alias("hi")
     ).where((F.col("n") >= 2) & (F.col("s") > 0))
     stats = stats.select(
-        "g", "n", "lo", "hi", (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")
+        F.col("g").cast("int").alias("g"), "n", "lo", ((F.col("hi") - F.col("lo")) / (points - 1)).alias("step"),
+        (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
     )
+
+    def kernels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for rows in batches:
+            for (g, lo, step, h), x in rows.groupby(["g", "lo", "step", "h"])["x"]:
+                away = (lo + step * np.arange(points) - x.to_numpy()[:, None]) / h
+                sums[g] = sums.get(g, 0) + np.exp(-0.5 * away**2).sum(axis=0)
+        for g, total in sums.items():
+            yield pd.DataFrame({"g": g, "point": np.arange(points), "k": total})
+
     # one row per group value, joined to every value of that group
-    joined = v.join(F.broadcast(stats), "g")
-    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = joined.select("g", "n", "h", "lo", step.alias("step"), "x", F.explode(grid).alias("point"))
-    gx = F.col("lo") + F.col("point") * F.col("step")
-    kern = F.exp(-0.5 * F.pow((gx - F.col("x")) / F.col("h"), 2)) / F.lit(math.sqrt(2 * math.pi))
-    sums = contrib.groupBy("g", "point").agg(
-        F.sum(kern).alias("k"), F.first("n").alias("n"), F.first("h").alias("h"), F.first("lo").alias("lo"), F.first("step").alias("step")
-    )
-    return sums.select(
-        F.col("g").cast("int").alias(group),
-        F.col("point").cast("int"),
+    added = v.join(F.broadcast(stats), "g").select(F.col("g").cast("int").alias("g"), "x", "lo", "step", "h").mapInPandas(kernels, "g int, point int, k double")
+    return added.groupBy("g", "point").agg(F.sum("k").alias("k")).join(F.broadcast(stats), "g").select(
+        F.col("g").alias(group),
+        "point",
         (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
-        (F.col("k") / (F.col("n") * F.col("h"))).alias("density"),
+        (F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
     )
 
 
