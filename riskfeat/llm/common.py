@@ -33,6 +33,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
+def learnable_labels(labels: DataFrame, column: str, most: int) -> DataFrame:
+    """Labels that may be learnt from: (labelled, label), one for each of at
+    most ``most`` documents that aren't held out, a sample by hash. Of clashing
+    labels the more frequent one holds, and 0 on a tie."""
+    return (
+        labels.where(F.col(column).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+        .groupBy(F.col("doc_id").alias("labelled"))
+        .agg((F.avg(F.col(column).cast("int")) > 0.5).cast("int").alias("label"))
+        .orderBy(F.xxhash64("labelled"), "labelled")
+        .limit(most)
+    )
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents whose labels are never learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

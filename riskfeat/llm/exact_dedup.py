@@ -96,9 +96,9 @@ def group_copies(docs: DataFrame) -> DataFrame:
 
     Texts are copies when equal without ASCII white space; null counts as
     empty, and empty texts are copies of each other. Of each group the longest
-    original text stays, then the smallest doc_id. Rows that repeat both
-    doc_id and text stand or fall together, each counted in the group; other
-    columns are ignored.
+    original text stays, then the smallest doc_id, rows without one last. Just
+    one row of a group is kept, also where rows repeat doc_id and text. A
+    doc_id may be of any type that has an order; other columns are ignored.
     """
     text = text_or_empty()
     numbered = saved(
@@ -111,22 +111,24 @@ def group_copies(docs: DataFrame) -> DataFrame:
         "exact-dedup-fingerprints",
     )
     prints = numbered.select("row", F.shiftright("row", SHARD_BITS).alias("shard"), F.xxhash64("text_sha256").alias("fingerprint"))
-    suspects = saved(numbered.join(repeated_fingerprints(prints), "row").select("doc_id").distinct(), "exact-dedup-suspects")
+    suspects = saved(numbered.join(repeated_fingerprints(prints), "row"), "exact-dedup-suspects")
     same_id = F.col("doc_id").eqNullSafe(F.col("suspect"))
-    texts = docs.select("doc_id", text.alias("text")).join(suspects.withColumnRenamed("doc_id", "suspect"), same_id, "left_semi")
+    texts = docs.select("doc_id", text.alias("text")).join(suspects.select(F.col("doc_id").alias("suspect")).distinct(), same_id, "left_semi")
     # Equal texts meet here in full; copies are combined before they are sent.
-    groups = (
-        texts.select("doc_id", F.length("text").alias("length"), normalised(F.col("text")).alias("same"))
-        .groupBy("same")
-        .agg(F.max(F.struct("length", (-F.col("doc_id")).alias("negated"))).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    equal = (
+        texts.groupBy(normalised(F.col("text")).alias("same"))
+        .agg(F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
-        .select(F.sha2("same", 256).alias("sha"), (-F.col("best.negated")).alias("keep_id"), "group_size")
+        .select(F.sha2("same", 256).alias("sha"), "group_size")
     )
+    preference = F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "row")
+    stays = suspects.groupBy(F.col("text_sha256").alias("sha")).agg(F.min_by(F.struct("doc_id", "row"), preference).alias("stays"))
+    groups = equal.join(stays, "sha").select("sha", "group_size", F.col("stays.doc_id").alias("keep_id"), F.col("stays.row").alias("keep_row"))
     return numbered.join(groups, F.col("text_sha256") == F.col("sha"), "left").select(
         "doc_id",
         F.when(F.col("sha").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("sha").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        (F.col("sha").isNull() | (F.col("row") == F.col("keep_row"))).alias("kept"),
         "text_sha256",
     )
 

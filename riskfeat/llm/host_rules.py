@@ -3,8 +3,8 @@
 One bad page says little about its host, and a host with three pages says
 little about itself. Every document is measured against simple rules; the
 failures are counted per host; each host's failure rates are pulled towards
-the corpus-wide rate by a beta prior fitted to the hosts themselves, the more
-so the fewer documents it has; and hosts whose shrunken rate is too high lose
+the corpus-wide rate by a beta prior fitted to all hosts' counts, the more so the
+fewer documents it has; and hosts whose shrunken rate is too high lose
 all their documents. Everything is DataFrame and SQL work.
 """
 
@@ -26,6 +26,8 @@ RULES = {
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
 }
 WORST_HOST_RATE = 0.5
+# Documents that the prior counts for: never so few that one page condemns its host.
+WEAKEST_PRIOR, STRONGEST_PRIOR = 5, 1_000_000
 
 
 def document_measures(docs: DataFrame) -> DataFrame:
@@ -79,21 +81,31 @@ def host_rates(measures: DataFrame) -> DataFrame:
     """Shrunken failure rates per host: (host, documents, <rule>_rate ...,
     host_rejected).
 
-    The prior of a rule is the beta distribution with the mean and variance of
-    the hosts' own rates. Hosts that barely differ, or a single host, give a
-    strong prior, so none stands out. Documents without a host form none.
+    A rule's failures per host follow a beta-binomial distribution, fitted by
+    moments: hosts count by their documents, and the spread that chance alone
+    gives rates of so few documents is taken off, which leaves the hosts' own.
+    Hosts that differ by no more than chance, hosts of one page each and a
+    single host give a strong prior, so none stands out. Documents without a
+    host form none.
     """
     # one row per host: the counts are combined before they are shuffled
     counts = measures.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count(F.lit(1)).alias("documents"), *[F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()]
     )
+    n = F.col("documents").cast("double")
     moments = counts.agg(
-        *[F.avg(F.col(r) / F.col("documents")).alias(f"{r}_mean") for r in RULES],
-        *[F.var_pop(F.col(r) / F.col("documents")).alias(f"{r}_var") for r in RULES],
+        (F.count(F.lit(1)) - 1).alias("others"),
+        (F.sum(n) - F.sum(n * n) / F.sum(n)).alias("spread_documents"),
+        *[(F.sum(r) / F.sum(n)).alias(f"{r}_mean") for r in RULES],
+        *[(F.sum(F.col(r) * F.col(r) / n) - F.sum(r) * F.sum(r) / F.sum(n)).alias(f"{r}_spread") for r in RULES],
     )
-    rates = counts.join(F.broadcast(moments))
+    rates = counts.join(F.broadcast(moments))  # one row
     for r in RULES:
-        strength = F.expr(f"greatest(1D, {r}_mean * (1 - {r}_mean) / greatest({r}_var, 1e-6D) - 1)")
+        # how alike documents of one host are: 0 if hosts differ by chance only, 1 if each fails as a whole
+        alike = f"try_divide(try_divide({r}_spread, {r}_mean * (1 - {r}_mean)) - others, spread_documents - others)"
+        strength = F.expr(
+            f"CASE WHEN {alike} > 0 THEN least(greatest(1 / {alike} - 1, {WEAKEST_PRIOR}D), {STRONGEST_PRIOR}D) ELSE {STRONGEST_PRIOR}D END"
+        )
         rates = rates.withColumn(f"{r}_rate", (F.col(r) + F.col(f"{r}_mean") * strength) / (F.col("documents") + strength))
     return rates.select(
         "host",

@@ -7,7 +7,8 @@ sources reach their targets at the same virtual time. Documents are taken in
 the order of finish times until the total budget is spent.
 
 Running sums never put a source into one task: the shuffled order is cut into
-slices, whose totals are added up first. Everything is DataFrame and SQL work.
+slices, more of them the more documents there are, whose totals are added up
+first. Everything is DataFrame and SQL work.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ WEIGHTS = (3, 1, 2)
 # Words to take for each word there is, and how often a document may be taken.
 BUDGET = 1.5
 MOST_PASSES = 2
-# Slices of the shuffled order, and of virtual time in each narrowing step.
+# Documents of the shuffled order in a slice, about.
+SLICE_DOCUMENTS = 50_000
+# Slices of virtual time in each narrowing step.
 SLICES = 1024
 # Documents among which the end of the budget is found by a plain sort.
 SORTED_AT_ONCE = 10_000
@@ -57,19 +60,19 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def queue_documents(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Add each document's virtual finish time on the first pass, and the
     virtual time a whole pass over its source takes."""
-    shuffled = sizes.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id")).withColumn(
-        "slice", F.shiftrightunsigned("turn", 64 - SLICES.bit_length() + 1)
-    )
+    bits = max(10, (sizes.count() // SLICE_DOCUMENTS).bit_length())
+    # the text's hash tells rows apart that share an id or have none
+    shuffled = sizes.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "text_hash")).withColumn("slice", F.shiftrightunsigned("turn", 64 - bits))
     slices = shuffled.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = slices.select(
         F.col("source").alias("of"), F.col("slice").alias("at"), F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before")
     )
-    inside = Window.partitionBy("source", "slice").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "slice").orderBy("turn", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
     placed = shuffled.withColumn("so_far", F.sum("size").over(inside))
     joined = placed.join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
     by = targets.withColumnRenamed("source", "from")
-    return joined.join(F.broadcast(by), F.col("source").eqNullSafe(F.col("from"))).select(
+    return joined.join(by, F.col("source").eqNullSafe(F.col("from"))).select(
         "doc_id",
         "source",
         "size",
@@ -119,10 +122,15 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
     the budget ends is taken if at least half of it was served. A null source
     is a source of its own, the last in name order; a null text has no words
     and is never taken. Rows that repeat a doc_id are documents of their own.
-    The same rows and seed give the same mix.
+    The same rows and seed give the same mix, also where ids repeat or lack.
     """
     sizes = saved(
-        docs.select("doc_id", F.col("source").cast("string").alias("source"), F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")),
+        docs.select(
+            "doc_id",
+            F.col("source").cast("string").alias("source"),
+            F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
+            F.xxhash64(text_or_empty()).alias("text_hash"),
+        ),
         "mix-sizes",
     )
     targets = saved(source_targets(sizes), "mix-targets")

@@ -23,9 +23,13 @@ LONGEST_REMEMBERED = 64
 
 
 class LongestMatchCounter:
-    """Counts the tokens of a word. The vocabulary must hold every single byte."""
+    """Counts the tokens of a word. Every byte that words or longer tokens hold
+    must be a token itself; a byte that isn't raises a ValueError."""
 
     def __init__(self, vocabulary: Iterable[bytes]) -> None:
+        vocabulary = set(vocabulary)
+        if lacking := {byte for token in vocabulary for byte in token if bytes([byte]) not in vocabulary}:
+            raise ValueError(f"the vocabulary has no token for the single bytes {sorted(lacking)}")
         child: dict[int, int] = {}  # node * 256 + byte: the node below
         ends = [False]
         for token in vocabulary:
@@ -60,6 +64,8 @@ class LongestMatchCounter:
         node = count = 0
         for byte in word:
             while (below := child.get(node << 8 | byte)) is None:
+                if not node:
+                    raise ValueError(f"the vocabulary has no token for the single byte {byte}")
                 count += popped[node]
                 node = link[node]
             node = below

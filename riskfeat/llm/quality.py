@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeat.llm.common import held_out, read_corpus, text_or_empty
+from riskfeat.llm.common import held_out, learnable_labels, read_corpus, text_or_empty
 
 TRIGRAMS = 2048
 REPETITION_LEVELS = 16
@@ -108,13 +108,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 def fit_vote(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
     """Learn from at most LABELLED_DOCUMENTS labelled documents that are not
     held out; term weights come from the whole corpus."""
-    sample = (
-        labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .select(F.col("doc_id").alias("labelled"), F.col("quality").cast("int").alias("label"))
-        .dropDuplicates(["labelled"])
-        .orderBy(F.xxhash64("labelled"), "labelled")
-        .limit(LABELLED_DOCUMENTS)
-    )
+    sample = learnable_labels(labels, "quality", LABELLED_DOCUMENTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +118,10 @@ def fit_vote(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
     matched = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("labelled", "label", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    # documents that repeat a labelled id vote with one text
+    known = matched.mapInArrow(count, f"id {kind}, label int, terms binary").groupBy("id", "label").agg(F.min("terms").alias("terms"))
     # bounded by LABELLED_DOCUMENTS rows of TERMS half floats
-    rows = sorted(matched.mapInArrow(count, f"id {kind}, label int, terms binary").collect(), key=lambda r: (r["id"], r["terms"]))
+    rows = sorted(known.collect(), key=lambda r: r["id"])
     frequencies, n = document_frequencies(docs)
     weights = (np.log((n + 1) / (frequencies + 1)) + 1).astype(np.float32)
     counts = np.array([np.frombuffer(r["terms"], np.float16) for r in rows], np.float32).reshape(-1, TERMS) ** 2
@@ -142,7 +138,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, row_key: str | None = None
     column ``row_key`` if one is named.
 
     ``score`` is between 0 and 1, higher for better text; ``predicted`` is 1
-    from 0.3 on. Labels of held-out documents are never used. Null and empty
+    from 0.3 on. Labels of held-out documents are never used; of clashing
+    labels for a document the more frequent one is. Null and empty
     texts get the share of good labels; without any label every score is 0.5.
     Repeated rows give repeated rows; other columns are ignored.
     """

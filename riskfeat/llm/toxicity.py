@@ -22,14 +22,13 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeat.llm.common import held_out, read_corpus, saved, text_or_empty
+from riskfeat.llm.common import held_out, learnable_labels, read_corpus, saved, text_or_empty
 
 # Bound on the labelled documents learnt from, a sample by hash.
 LABELLED_DOCUMENTS = 20_000
 # A stem is the beginning of a word, in any of these lengths. It is abusive if
 # enough toxic documents have it, and by this factor more often than others do.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-LEXICON_SIZE = 2000
 FEWEST_DOCUMENTS = 5
 LEAST_RATIO = 25
 NEAR_WORDS = 5
@@ -43,17 +42,6 @@ WORDS = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W\d_][0-9@$*!]+[^\W\d_]")
 
 
-def labelled_sample(labels: DataFrame) -> DataFrame:
-    """Labels that may be learnt from: (labelled, label), at most LABELLED_DOCUMENTS."""
-    return (
-        labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("label"))
-        .dropDuplicates(["labelled"])
-        .orderBy(F.xxhash64("labelled"), "labelled")
-        .limit(LABELLED_DOCUMENTS)
-    )
-
-
 def learn_lexicon(docs: DataFrame, sample: DataFrame) -> list[str]:
     """Stems that are much more frequent in toxic documents than in others."""
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
@@ -66,7 +54,8 @@ def learn_lexicon(docs: DataFrame, sample: DataFrame) -> list[str]:
     )
     ratio = (F.col("in_toxic") / max(toxic, 1)) / ((F.col("in_clean") + 0.5) / max(clean, 1))
     chosen = counts.where((F.length("stem") >= STEM_LENGTHS[0]) & (F.col("in_toxic") >= FEWEST_DOCUMENTS) & (ratio >= LEAST_RATIO))
-    return [r["stem"] for r in chosen.orderBy(F.desc("in_toxic"), "stem").limit(LEXICON_SIZE).collect()]
+    # bounded by the words of the labelled sample
+    return [r["stem"] for r in chosen.orderBy(F.desc("in_toxic"), "stem").collect()]
 
 
 def by_beginning(lexicon: list[str]) -> dict[str, tuple[str, ...]]:
@@ -116,12 +105,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``score`` is the calibrated probability that the text is toxic;
     ``predicted`` is 1 from 0.5 on. Labels of held-out documents are never
-    used. Null and empty texts have no abusive words and score like other
+    used; of clashing labels for a document the more frequent one is. Null and empty texts have no abusive words and score like other
     texts without any. Labels of one kind only, or none, give that kind's
     share as every score. Repeated rows give repeated rows; other columns are
     ignored.
     """
-    sample = saved(labelled_sample(labels), "toxicity-labels")
+    sample = saved(learnable_labels(labels, "toxic", LABELLED_DOCUMENTS), "toxicity-labels")
     features = saved(dense_features(docs, learn_lexicon(docs, sample)), "toxicity-features")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     known = saved(

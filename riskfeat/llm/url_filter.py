@@ -35,15 +35,20 @@ def listed_periods(entries: DataFrame) -> DataFrame:
     )
 
 
-def address_names(address: DataFrame) -> DataFrame:
-    """Add ``name``, a row for each pattern that would cover ``url``: its host,
-    every parent domain, and its host with each leading part of the path."""
+def address_names(address: DataFrame, most_labels: int, most_steps: int) -> DataFrame:
+    """Add ``name``, a row for each pattern that would cover ``url``: its host
+    and parent domains of up to ``most_labels`` labels, and its host with each
+    leading part of the path of up to ``most_steps`` steps. Without these
+    bounds the names of a long address would grow with its square."""
     host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     path = F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//[^/?#]*(/[^?#]*)", 1)
     parts = address.select("*", F.split(host, r"\.").alias("labels"), F.split(F.lower(path), "/").alias("steps"))
-    domains = "transform(sequence(1, size(labels)), i -> array_join(slice(labels, i, size(labels)), '.'))"
+    domains = (
+        f"transform(sequence(1, least(size(labels), {most_labels})),"
+        " i -> array_join(slice(labels, size(labels) - i + 1, i), '.'))"
+    )
     paths = (
-        "CASE WHEN size(steps) > 1 THEN transform(sequence(2, size(steps)),"
+        f"CASE WHEN least(size(steps), {most_steps}) > 1 THEN transform(sequence(2, least(size(steps), {most_steps})),"
         " i -> concat(array_join(labels, '.'), array_join(slice(steps, 1, i), '/'))) ELSE array() END"
     )
     return parts.select(*address.columns, F.explode(F.expr(f"array_distinct(concat({domains}, {paths}))")).alias("name")).where("name <> ''")
@@ -60,8 +65,13 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     returned, repeated rows as often; other columns are ignored.
     """
     asked = captures.select("page_id", "url", "fetched_on")
+    # No name is longer than the longest entries.
+    most = entries.agg(
+        F.max(F.size(F.split(F.substring_index("pattern", "/", 1), r"\."))).alias("labels"), F.max(F.size(F.split("pattern", "/"))).alias("steps")
+    ).first()
     # Each address and day is judged once, however often it was captured.
-    names = address_names(asked.select("url", "fetched_on").where("url IS NOT NULL AND fetched_on IS NOT NULL").distinct())
+    dated = asked.select("url", "fetched_on").where("url IS NOT NULL AND fetched_on IS NOT NULL").distinct()
+    names = address_names(dated, most["labels"] or 1, most["steps"] or 1)
     valid = (F.col("fetched_on") >= F.col("listed_from")) & (F.col("listed_until").isNull() | (F.col("fetched_on") < F.col("listed_until")))
     matches = names.join(listed_periods(entries), (F.col("name") == F.col("pattern")) & valid)
     verdicts = (

@@ -6,7 +6,7 @@ import zlib
 
 import pytest
 
-from riskfeat.llm.common import read_corpus
+from riskfeat.llm.common import learnable_labels, read_corpus
 from riskfeat.llm.quality import corpus_quality, score_quality
 from riskfeat.llm.toxicity import corpus_toxicity, score_toxicity
 from tests.llm.rows import ODD_TEXTS, documents
@@ -39,3 +39,13 @@ def test_odd_rows(spark, score):
         assert len(got) == len(rows) + 2
         assert all(0 <= r.score <= 1 and r.held_out is not None for r in got)
     assert score(documents(spark, []), labels).count() == 0
+
+
+def test_clashing_labels(spark):
+    """The more frequent label holds, 0 on a tie; held-out documents have none."""
+    rows = [(1, 1), (1, 1), (1, 0), (3, 1), (3, 0), (4, 1), (4, None), (None, 1)] + [(i, 1) for i in range(100, 120)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
+    got = {r.labelled: r.label for r in learnable_labels(labels, "quality", 100).collect()}
+    learnt = {i for i, _ in rows if i is not None and zlib.crc32(str(i).encode()) % 5}
+    assert got == {i: int(i != 3) for i in learnt}
+    assert learnable_labels(labels, "quality", 2).count() == 2

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskfeat.llm import exact_dedup
 from riskfeat.llm.exact_dedup import golomb_decode, golomb_encode, group_copies
@@ -39,6 +40,11 @@ def test_groups(spark, monkeypatch):
 def test_odd_rows(spark):
     rows = group_copies(documents(spark, [(1, "a", None), (1, "a", None), (None, "a", "s"), (2, "b", "s")])).collect()
     assert sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in rows) == [
-        (0, 1, 3, False), (1, 1, 3, True), (1, 1, 3, True), (2, 2, 1, True),
+        (0, 1, 3, False), (1, 1, 3, False), (1, 1, 3, True), (2, 2, 1, True),
     ]
+    # without any id, and with ids that are text
+    nameless = group_copies(documents(spark, [(None, "a", None), (None, "a", None), (None, "b", None)])).collect()
+    assert sorted((r.group_size, r.kept) for r in nameless) == [(1, True), (2, False), (2, True)]
+    named = group_copies(documents(spark, [(7, "a a", None), (10, "a a", None), (8, "aa", None)]).withColumn("doc_id", F.col("doc_id").cast("string")))
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in named.collect()) == [("10", "10", True), ("7", "10", False), ("8", "10", False)]
     assert group_copies(documents(spark, [])).count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from riskfeat.llm.host_rules import judge_documents
+from riskfeat.llm.host_rules import WEAKEST_PRIOR, host_rates, judge_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,3 +48,27 @@ def test_host_verdicts(spark):
     assert all(kept[i] for i, _, _ in good) and kept[202]
     assert not any(kept[i] for i, _, _ in bad) and not kept[201]
     assert judge_documents(documents(spark, [])).count() == 0
+
+
+def test_one_page_says_little(spark):
+    # made-up symbol soup on 20 of 400 hosts with a single page each
+    rows = [(i, prose(i, 30) if i >= 20 else " ".join(w + "$$" for w in prose(i, 30).split()), f"host{i}") for i in range(400)]
+    assert judge_documents(documents(spark, rows)).where("NOT kept").count() == 0
+
+
+def test_shrunken_rates(spark):
+    """Rates equal those of a beta-binomial prior computed by hand."""
+    failed = {"a": (9, 40), "b": (1, 50), "c": (0, 30), "d": (25, 30), "e": (1, 1)}
+    measures = spark.createDataFrame(
+        [(h, 30, 0 if i >= bad else 99, 0, 0, 1, 150) for h, (bad, n) in failed.items() for i in range(n)],
+        "host string, n_words long, n_symbols long, n_repeat_words long, n_dup_lines long, n_lines long, word_chars long",
+    )
+    n, x = sum(n for _, n in failed.values()), sum(bad for bad, _ in failed.values())
+    mean = x / n
+    spread = sum(m * (bad / m - mean) ** 2 for bad, m in failed.values()) / (mean * (1 - mean))
+    alike = (spread - 4) / (n - sum(m * m for _, m in failed.values()) / n - 4)
+    strength = max(1 / alike - 1, WEAKEST_PRIOR)
+    for r in host_rates(measures).collect():
+        bad, m = failed[r.host]
+        assert abs(r.symbols_rate - (bad + mean * strength) / (m + strength)) < 1e-9
+        assert r.host_rejected == (r.host == "d") and r.too_short_rate == 0

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from riskfeat.llm.mixing import mix_sources
+from pyspark.sql import functions as F
+
+from riskfeat.llm.mixing import mix_sources, queue_documents, source_targets
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -39,6 +41,28 @@ def test_targets_and_taken(spark):
     assert sorted(mix_sources(docs.repartition(5)).collect()) == sorted(rows)
 
 
+def test_taken_documents(spark):
+    """The documents taken are those that finish first, by a plain walk through the queues."""
+    r = random.Random(8)
+    # ids repeat or lack, so only the texts tell these rows apart
+    many = [(r.choice([None, 1, 2]), f"{i} " + "w " * r.randint(0, 9), r.choice("abc")) for i in range(400)]
+    docs = documents(spark, many)
+    sizes = docs.select("doc_id", "source", F.size(F.split(F.trim("text"), " ")).cast("long").alias("size"), F.xxhash64("text").alias("text_hash"))
+    queued = queue_documents(sizes, source_targets(sizes), 7).collect()
+    served = sorted((q.finish + n * q.pass_time, q.size) for q in queued for n in (0, 1))
+    left = 1.5 * sum(q.size for q in queued)
+    end = 0.0
+    for finish, size in served:
+        if size > left:
+            break
+        left, end = left - size, finish
+    want = sorted((q.source, q.size, sum(q.finish + n * q.pass_time - q.size / q.target / 2 <= end for n in (0, 1))) for q in queued)
+    source = {x: q.source for q in queued for x in [(q.source_size, q.target)]}
+    first, again = (mix_sources(d).collect() for d in (docs, docs.repartition(7)))
+    assert sorted((source[x.source_size, x.target], x.size, x.copies) for x in first) == want
+    assert sorted(map(str, first)) == sorted(map(str, again))
+
+
 def test_odd_rows(spark):
     rows = [(i, t, [None, "", "z"][i % 3]) for i, t in enumerate(ODD_TEXTS)]
     mixed = mix_sources(documents(spark, [*rows, rows[3], (None, "a b", "nul")])).collect()

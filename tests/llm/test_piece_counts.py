@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from riskfeat.llm.bpe import codec_of, read_vocabulary
 from riskfeat.llm.piece_counts import LongestMatchCounter, count_tokens
 from tests.llm.rows import ODD_TEXTS, documents
@@ -27,6 +29,13 @@ def test_automaton_on_random_vocabularies():
             assert counter.count(word) == greedy(word, vocabulary)
 
 
+def test_lacking_bytes():
+    with pytest.raises(ValueError, match="single bytes"):
+        LongestMatchCounter([b"a", b"ab"])
+    with pytest.raises(ValueError, match="single byte"):
+        LongestMatchCounter([b"a", b"aa"]).count(b"aab")
+
+
 def test_documents(spark):
     codec = codec_of(read_vocabulary())
     vocabulary = {raw for i, raw in codec.bytes_of.items() if i not in codec.special.values()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from riskfeat.llm.common import read_corpus, saved
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -59,3 +61,13 @@ def test_mix_takes_rows_not_ids(spark, sf001):
     taken = [r.text for r in corpus_pipeline.mix(spark, docs, sf001).collect()]
     assert max(taken.count(t) for t in texts) <= 2
     assert abs(len(taken) - 90) <= 3
+
+
+def test_clashing_columns(spark, sf001):
+    """Columns named like those that the stages add come through unchanged."""
+    names = {c: F.concat(F.lit(c), "text") for c in ("key", "row", "copies", "taken_key", "dropped_key")}
+    docs = documents(spark, [(i, prose(i, 60), "s") for i in range(4)]).withColumns(names)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf001)
+        assert out.columns == docs.columns
+        assert out.where(" OR ".join(f"{c} <> concat('{c}', text)" for c in names)).count() == 0

@@ -6,7 +6,7 @@ import random
 from datetime import date, timedelta
 from urllib.parse import urlsplit
 
-from riskfeat.llm.url_filter import filter_captures
+from riskfeat.llm.url_filter import address_names, filter_captures
 
 START = date(2024, 1, 1)
 ENTRIES = "pattern string, changed_on date, action string, url string"
@@ -39,6 +39,15 @@ def test_replay(spark):
         assert row.pattern == max(found, key=lambda p: (len(p), p), default=None)
 
 
+def test_long_addresses(spark):
+    """An address has no more names than the list's longest entries need."""
+    long = "http://" + "w." * 3000 + "x.test" + "/ab" * 8000
+    entries = spark.createDataFrame([("x.test", START, "add", ""), ("w.x.test/ab", START, "add", "")], ENTRIES)
+    assert address_names(spark.createDataFrame([(long,)], "url string"), 3, 2).count() == 4
+    row = filter_captures(spark.createDataFrame([(1, long, START, "", "")], CAPTURES), entries).first()
+    assert row.blocked and row.pattern == "x.test"
+
+
 def test_odd_rows(spark):
     entries = spark.createDataFrame([(None, START, "add", ""), ("x.test", None, "add", ""), ("", START, "add", ""), ("y.test", START, "add", "")], ENTRIES)
     captures = [(1, None, START, "", ""), (2, "", START, "", ""), (3, "not a url", START, "", ""), (4, "http://y.test", None, "", ""), (None, "http://y.test", START, "", ""), (5, "http://y.test", START, "", ""), (5, "http://y.test", START, "", "")]
