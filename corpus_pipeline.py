@@ -19,62 +19,69 @@ from riskfeat.llm.quality import score_quality
 from riskfeat.operators.ranking import with_position
 
 
-# Names a row within a stage, whatever its doc_id.
-KEY = "_row_key"
-
-
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Add a key that no two rows share and that sorts as doc_id does, rows without one last.
+    """(key, row): the rows as structs, each with a key that no other row has
+    and that sorts as doc_id does, rows without one last.
 
     Where every row has a doc_id of its own, that is the key. Otherwise it is
-    the row's position, written with the rows so that it stays the same.
+    the row's position, written with the rows so that it stays the same. The
+    structs keep the names of the rows' columns apart from those used here.
     """
+    rows = docs.select(F.struct("*").alias("row"))
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn(KEY, F.col("doc_id"))
-    order = [F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(*docs.columns), F.monotonically_increasing_id()]
-    return saved(with_position(docs, order, KEY), "pipeline-keys")
+        return rows.select(F.col("row.doc_id").alias("key"), "row")
+    order = [F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.xxhash64("row"), F.monotonically_increasing_id()]
+    return saved(with_position(rows, order, "key"), "pipeline-keys")
 
 
 def by_key(keyed: DataFrame) -> DataFrame:
-    """The rows with their keys for doc_ids, for an operator to judge."""
-    return keyed.withColumn("doc_id", F.col(KEY)).drop(KEY)
+    """The documents with their keys for doc_ids, for an operator to judge."""
+    return keyed.select(F.col("key").alias("doc_id"), "row.text", "row.source")
 
 
 def without(keyed: DataFrame, dropped: DataFrame, name: str = "doc_id") -> DataFrame:
     """The rows whose key isn't in the column ``name`` of ``dropped``. The
     dropped ones are the fewer, so Spark can often send just their keys around."""
     gone = dropped.select(F.col(name).alias("dropped_key"))
-    return keyed.join(gone, keyed[KEY] == gone["dropped_key"], "left_anti").drop(KEY)
+    return keyed.join(gone, F.col("key") == F.col("dropped_key"), "left_anti").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Null and empty
+    texts get the share of good labels as their score; each row is judged on
+    its own, so repeated rows stay or go together."""
     keyed = with_keys(docs)
-    return without(keyed, score_quality(keyed, read_corpus(spark, sf_dir, "labels"), KEY).where("predicted = 0"), KEY)
+    scored = score_quality(keyed.select("key", "row.doc_id", "row.text"), read_corpus(spark, sf_dir, "labels"), "key")
+    return without(keyed, scored.where("predicted = 0"), "key")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of equal texts."""
+    """Keep one row of each group of equal texts: the longest original, then
+    the smallest doc_id. Null and empty texts form one group."""
     keyed = with_keys(docs)
     return without(keyed, group_copies(by_key(keyed)).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar texts."""
+    """Keep one row of each group of similar texts. Texts too short to compare
+    are similar to equal ones only."""
     keyed = with_keys(docs)
     return without(keyed, group_near_copies(by_key(keyed)).where("NOT kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take every row as often as the mix wants it: never, once or twice."""
+    """Take every row as often as the mix wants it: never, once or twice. Null
+    texts and texts without words are never taken; rows without a source are a
+    source of their own."""
     keyed = with_keys(docs)
-    taken = mix_sources(by_key(keyed)).where("copies > 0").select(F.col("doc_id").alias("taken_key"), F.col("copies").alias("copies_taken"))
-    times = keyed.join(taken, keyed[KEY] == taken["taken_key"])
-    return times.withColumn("copy_number", F.explode(F.sequence(F.lit(1), "copies_taken"))).select(*[keyed[c] for c in docs.columns])
+    taken = mix_sources(by_key(keyed)).where("copies > 0").select(F.col("doc_id").alias("taken_key"), "copies")
+    times = keyed.join(taken, F.col("key") == F.col("taken_key"))
+    return times.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document: (doc_id, ids)."""
+    """Token ids of every document: (doc_id, ids). A text that the mix took
+    twice is encoded twice."""
     return encode_documents(docs)
 
 
