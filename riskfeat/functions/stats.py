@@ -5,49 +5,35 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
+# Where the integrand has fallen to exp(-FAINTEST) of its start, the rest no longer counts.
+FAINTEST = 45.0
+NODES, NODE_WEIGHTS = np.polynomial.legendre.leggauss(200)
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction for the regularized incomplete beta (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < eps:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
+
+def _tail(t: float, dof: float) -> tuple[float, float]:
+    """The integral of cosh(u) ** -dof from asinh(t / sqrt(dof)) on, as
+    (logarithm of the integrand at its start, integral relative to that)."""
+    log_cosh = 0.5 * math.log1p(t * t / dof)
+    start = math.asinh(t / math.sqrt(dof))
+    # the u whose log(cosh(u)) is FAINTEST / dof more
+    faint = log_cosh + FAINTEST / dof
+    width = faint + math.log1p(math.sqrt(-math.expm1(-2 * faint))) - start
+    u = start + width * (NODES + 1) / 2
+    fall = np.log1p(np.sinh(np.minimum(u, 300)) ** 2) / 2 + np.maximum(u - 300, 0) - log_cosh
+    return -dof * log_cosh, float(width / 2 * (NODE_WEIGHTS @ np.exp(-dof * fall)))
 
 
 def student_t_two_sided_p(t: float, dof: float) -> float:
-    """Two-sided p-value of ``t`` under Student's t with ``dof`` degrees of freedom."""
+    """Two-sided p-value of ``t`` under Student's t with ``dof`` degrees of freedom.
+
+    With x = sqrt(dof) * sinh(u) the density becomes a multiple of
+    cosh(u) ** -dof. The p-value is the share of its integral beyond ``t``, so
+    no normalising constant is needed.
+    """
     if math.isinf(t):
         return 0.0
-    return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    log_height, beyond = _tail(abs(t), dof)
+    _, half = _tail(0.0, dof)
+    return min(1.0, math.exp(log_height) * beyond / half)

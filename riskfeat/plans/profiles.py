@@ -229,28 +229,69 @@ def _pearson(x: str, y: str):
     return n, r
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson r of every pair of numeric columns, pairwise complete.
+def pairwise_sums(table: DataFrame, cols: list[str]) -> DataFrame:
+    """What correlations need of every pair of columns, over the rows that have
+    both: (a, b, n, sa, sb, saa, sbb, sab, lo_a, hi_a, lo_b, hi_b), with a and b
+    as places in ``cols`` and values taken from their column's mean.
 
-    Rows are expanded into one (a, b, x, y) record per column pair (a factor
-    bounded by the schema) and grouped by pair, so the aggregation stays a
-    handful of expressions inside generated code.
+    A task adds its rows up in matrices and hands on one row per pair.
     """
+    means = table.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    centre = np.array([0.0 if m is None else m for m in means])
+    a, b = np.triu_indices(len(cols), 1)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shape = (len(cols), len(cols))
+        # [i, j]: of column i where column j has a value
+        n, total, squares, products = (np.zeros(shape) for _ in range(4))
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        for rows in batches:
+            values = rows.to_numpy(float) - centre
+            known = ~np.isnan(values)
+            filled = np.where(known, values, 0.0)
+            n += known.T.astype(float) @ known
+            total += filled.T @ known
+            squares += (filled**2).T @ known
+            products += filled.T @ filled
+            # most columns lack the same rows, if any
+            patterns, of = np.unique(known, axis=1, return_inverse=True)
+            for k, pattern in enumerate(patterns.T):
+                if pattern.any():
+                    like = np.flatnonzero(of.ravel() == k)
+                    least, most = np.fmin.reduce(values[pattern]), np.fmax.reduce(values[pattern])
+                    low[:, like] = np.fmin(low[:, like], least[:, None])
+                    high[:, like] = np.fmax(high[:, like], most[:, None])
+        yield pd.DataFrame(
+            {
+                "a": a, "b": b, "n": n[a, b].astype(int),
+                "sa": total[a, b], "sb": total[b, a], "saa": squares[a, b], "sbb": squares[b, a], "sab": products[a, b],
+                "lo_a": low[a, b], "hi_a": high[a, b], "lo_b": low[b, a], "hi_b": high[b, a],
+            }
+        )
+
+    sums, lows, highs = ("sa", "sb", "saa", "sbb", "sab"), ("lo_a", "lo_b"), ("hi_a", "hi_b")
+    schema = ", ".join(["a int, b int, n long", *[f"{c} double" for c in ("sa", "sb", "saa", "sbb", "sab", "lo_a", "hi_a", "lo_b", "hi_b")]])
+    values = table.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    return values.mapInPandas(add_up, schema).groupBy("a", "b").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs]
+    )
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every pair of numeric columns, pairwise complete."""
     train = _train(spark, data_dir)
     cols = sorted(numeric_columns(train, exclude=(KEY,)))
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    recs = F.array(
-        *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for a, b in pairs
-        ]
+    r = F.expr("(sab - sa * sb / n) / sqrt((saa - sa * sa / n) * (sbb - sb * sb / n))")
+    varies = (F.col("n") >= 2) & (F.col("lo_a") < F.col("hi_a")) & (F.col("lo_b") < F.col("hi_b"))
+    found = pairwise_sums(train, cols).select(
+        "a", "b", "n", F.when(varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r")
+    )
+    # pairs of an empty table still get a row
+    pairs = [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
+    every = spark.createDataFrame(pairs, "i int, j int, first string, second string")
+    return every.join(found, (F.col("i") == F.col("a")) & (F.col("j") == F.col("b")), "left").select(
+        F.col("first").alias("a"), F.col("second").alias("b"), F.coalesce("n", F.lit(0).cast("long")).alias("n"), "r"
     )
-    long = train.select(F.inline(recs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    n, r = _pearson("x", "y")
-    found = long.groupBy("a", "b").agg(n.cast("long").alias("n"), r.alias("r"))
-    # pairs without any complete row still get a row
-    every = spark.createDataFrame(pairs, "a string, b string").join(found, ["a", "b"], "left")
-    return every.select("a", "b", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "r")
 
 
 def target_correlation_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

@@ -188,6 +188,12 @@ def test_correlation_test_known_answer(spark):
     assert row["r"] == pytest.approx(0.8)
     t = 0.8 * math.sqrt(2 / (1 - 0.64))
     assert student_t_two_sided_p(t, 2) == pytest.approx(0.2)
+    # closed forms for 1 and 2 degrees of freedom, the normal distribution for very many
+    for t in (0.0, 1e-9, 0.3, -2.5, 40.0, 1e6):
+        assert student_t_two_sided_p(t, 1) == pytest.approx(1 - 2 * math.atan(abs(t)) / math.pi, rel=1e-9, abs=1e-15)
+        assert student_t_two_sided_p(t, 2) == pytest.approx(2 / (2 + t * t + abs(t) * math.sqrt(2 + t * t)), rel=1e-9)
+    for t in (0.5, 3.0, 12.0):
+        assert student_t_two_sided_p(t, 1e12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-6)
 
 
 def test_auc_and_log_loss_known_answer(spark):
