@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfeat.plans.features import bureau_status_block, installments_block
+from riskfeat.streaming import upsert_log
 from riskfeat.streaming.bureau_status import BUREAU_BALANCE_SCHEMA, current_bureau_status, run_bureau_status_stream
 from riskfeat.streaming.installments import INSTALLMENTS_SCHEMA, current_installments_features, run_installments_stream
 
@@ -36,7 +37,23 @@ def test_bureau_stream_restart_matches_batch(spark, tmp_path):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_installments_stream_restart_matches_batch(spark, tmp_path):
+def test_upserts_read_only_what_is_recent(spark, tmp_path, monkeypatch):
+    """The current rows stay right, from no more files than a compaction and the batches since."""
+    monkeypatch.setattr(upsert_log, "COMPACT_EVERY", 3)
+    table, want = str(tmp_path / "table"), {}
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10]:  # one batch is replayed
+        rows = [(k, k % 5, batch * 100 + k) for k in range(batch % 4, 40, 4)] if batch != 5 else []
+        want |= {k: v for k, _, v in rows}
+        now = upsert_log.upsert_buckets(spark.createDataFrame(rows, "k long, owner long, v long"), table, ["k", "owner"], "owner", batch)
+        buckets = {upsert_log.BUCKET_COL: upsert_log.bucket_of("owner")}
+        assert {r.k: r.v for r in now.collect()} == (want if rows else {})
+        assert now.withColumns(buckets).select(*buckets).distinct().count() <= 5
+        folders = {f.split("/_bucket=")[0] for f in now.inputFiles()}
+        assert len(folders) <= 4
+
+
+def test_installments_stream_restart_matches_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_log, "COMPACT_EVERY", 2)
     nan = float("nan")
     rows = [
         (10, 1, 1.0, 1, -30.0, -31.0, 100.0, 100.0),
@@ -47,9 +64,9 @@ def test_installments_stream_restart_matches_batch(spark, tmp_path):
     ]
     df, first, second = _waves(spark, rows, INSTALLMENTS_SCHEMA, tmp_path)
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    first.write.parquet(f"{src}/w1")
+    first.repartition(2).write.parquet(f"{src}/w1")
     run_installments_stream(spark, f"{src}/*", out, ckpt)
-    second.write.parquet(f"{src}/w2")
+    second.repartition(2).write.parquet(f"{src}/w2")
     run_installments_stream(spark, f"{src}/*", out, ckpt)
     got = {(r["SK_ID_CURR"], r["feature"]): r["value"] for r in current_installments_features(spark, out).collect()}
     batch = installments_block(df.withColumn("AMT_PAYMENT", F.nanvl("AMT_PAYMENT", F.lit(None).cast("double"))))
