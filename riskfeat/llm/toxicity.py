@@ -28,7 +28,8 @@ from riskfeat.llm.common import held_out, learnable_labels, read_corpus, saved,
 LABELLED_DOCUMENTS = 20_000
 # A stem is the beginning of a word, in any of these lengths. It is abusive if
 # enough toxic documents have it, and by this factor more often than others do.
-STEM_LENGTHS = (4, 5, 6, 7, 8)
+# Lengths and factor were chosen by cross-validation on documents not held out.
+STEM_LENGTHS = (5, 6, 7, 8)
 FEWEST_DOCUMENTS = 5
 LEAST_RATIO = 25
 NEAR_WORDS = 5
@@ -105,10 +106,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``score`` is the calibrated probability that the text is toxic;
     ``predicted`` is 1 from 0.5 on. Labels of held-out documents are never
-    used; of clashing labels for a document the more frequent one is. Null and empty texts have no abusive words and score like other
-    texts without any. Labels of one kind only, or none, give that kind's
-    share as every score. Repeated rows give repeated rows; other columns are
-    ignored.
+    used; of clashing labels for a document the more frequent one is. Null and
+    empty texts have no abusive words and score like other texts without any.
+    Labels of one kind only, or none, give that kind's share as every score.
+    Repeated rows give repeated rows; other columns are ignored.
     """
     sample = saved(learnable_labels(labels, "toxic", LABELLED_DOCUMENTS), "toxicity-labels")
     features = saved(dense_features(docs, learn_lexicon(docs, sample)), "toxicity-features")
