@@ -40,6 +40,8 @@ POOL = 1 << 16
 RUNS_AT_ONCE = 1 << 15
 # Pairs whose similarities are computed together.
 PAIRS_AT_ONCE = 64
+# Runs that more undecided texts than this have in common come last in their order.
+CROWDED_FROM = 100
 # Members compared with all others that share a rare run in a step.
 LEADERS = 500
 # Relative error of summed weights.
@@ -230,6 +232,14 @@ def relabelled(components: DataFrame, joined: DataFrame) -> DataFrame:
     return moved.union(joined.join(components.select("node"), "node", "left_anti").select("node", "component"))
 
 
+def crowded_runs(compared: DataFrame) -> DataFrame:
+    """The runs of each of ``compared`` (node, runs) that over CROWDED_FROM of them
+    have, with their exact numbers: (node, crowded), for nodes with such runs."""
+    each = compared.select("node", F.explode(F.array_distinct("runs")).alias("run"))
+    crowded = each.groupBy("run").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > CROWDED_FROM)
+    return each.join(crowded, "run").groupBy("node").agg(F.collect_list(F.struct("run", "texts")).alias("crowded"))
+
+
 def rare_runs(nodes: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """The rarest runs of every one of ``nodes`` (node, label): (bucket, node,
     label, weight, ahead), a bucket being a run, ``weight`` that of the whole text
@@ -237,8 +247,8 @@ def rare_runs(nodes: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFram
 
     Similar texts differ in at most a fifth of either one's weight. If each
     gives its runs in the same order until they exceed that, the first run that
-    both have is among those given. With rare runs first, texts that only share
-    a common passage give none of it.
+    both have is among those given. Runs that many of ``nodes`` have come last, by
+    their exact number, so texts that only share a common passage give none of it.
     """
     kind = nodes.schema["node"].dataType.simpleString()
     weights = nodes.sparkSession.sparkContext.broadcast(rarity)
@@ -247,9 +257,15 @@ def rare_runs(nodes: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFram
         for batch in batches:
             column = batch.column("runs")
             ends, values = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint32)
+            crowded = batch.column("crowded")
+            crowd_ends = crowded.offsets.to_numpy()
+            crowd_runs, crowd_texts = crowded.values.field("run").to_numpy().view(np.uint32), crowded.values.field("texts").to_numpy()
             for row, (a, b) in enumerate(zip(ends, ends[1:])):
                 distinct, weight = weigh(values[a:b], weights.value)
-                order = np.lexsort((distinct, -weights.value[distinct % FREQUENCY_CLASSES]))
+                texts = np.zeros(len(distinct), np.int64)
+                crowd = slice(crowd_ends[row], crowd_ends[row + 1])
+                texts[np.searchsorted(distinct, crowd_runs[crowd])] = crowd_texts[crowd]
+                order = np.lexsort((distinct, -weights.value[distinct % FREQUENCY_CLASSES], texts))
                 upto = np.cumsum(weight[order], dtype=np.float64)
                 given = distinct[order[upto - weight[order] <= (1 - SIMILAR_FROM) * upto[-1] * (1 + ROUNDING)]]
                 at = pa.array(np.full(len(given), row))
@@ -261,7 +277,10 @@ def rare_runs(nodes: DataFrame, runs: DataFrame, rarity: np.ndarray) -> DataFram
                     names=["bucket", "node", "label", "weight", "ahead"],
                 )
 
-    return nodes.join(runs, "node").select("node", "label", "runs").mapInArrow(give, f"bucket long, node {kind}, label {kind}, weight double, ahead double")
+    compared = saved(nodes.join(runs, "node").select("node", "label", "runs"), "near-dedup-compared")
+    none = F.array().cast("array<struct<run: int, texts: bigint>>")
+    ordered = compared.join(crowded_runs(compared), "node", "left").withColumn("crowded", F.coalesce("crowded", none))
+    return ordered.select("node", "label", "runs", "crowded").mapInArrow(give, f"bucket long, node {kind}, label {kind}, weight double, ahead double")
 
 
 def still_mixed(members: DataFrame) -> DataFrame:

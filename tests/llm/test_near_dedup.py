@@ -10,7 +10,18 @@ import numpy as np
 import pyarrow as pa
 
 from riskfeat.llm.components import connected_components
-from riskfeat.llm.near_dedup import FREQUENCY_CLASSES, PICKS, WeightedSampler, band_choices, group_near_copies, similarities, weigh
+from riskfeat.llm.near_dedup import (
+    CROWDED_FROM,
+    FREQUENCY_CLASSES,
+    PICKS,
+    WeightedSampler,
+    band_choices,
+    group_near_copies,
+    node_runs,
+    rare_runs,
+    similarities,
+    weigh,
+)
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -77,6 +88,18 @@ def test_classes(spark):
     assert all(r.class_size == sizes[r.class_id] and r.kept == (r.doc_id == r.class_id) for r in got)
 
 
+def test_common_passage_brings_no_texts_together(spark):
+    """Texts that share 70 of 100 words meet in none of these, even where all
+    classes of runs look equally frequent, as in a large corpus. Copies still meet."""
+    passage = prose(1, 70)
+    texts = [f"{passage} {' '.join(f'own{i}x{k}' for k in range(30))}" for i in range(CROWDED_FROM + 20)]
+    docs = documents(spark, [(i, t, "s") for i, t in enumerate([*texts, edited(texts[0], 1, 7)])])
+    nodes = docs.selectExpr("doc_id AS node", "doc_id AS label")
+    given = rare_runs(nodes, node_runs(docs, nodes), np.ones(FREQUENCY_CLASSES, np.float32)).select("bucket", "node").toPandas()
+    met = given.groupby("bucket")["node"].agg(frozenset)
+    assert set(met[met.map(len) > 1]) == {frozenset({0, len(texts)})}
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f", None), (1, "a b c d e f", None), (None, "a b c d e f", "s"), (2, "", "s"), (3, None, "s")]
     got = group_near_copies(documents(spark, rows)).collect()
