@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskfeat.session import new_work_dir
@@ -23,8 +23,10 @@ from riskfeat.session import new_work_dir
 # holds: some 100 MB for a billion points.
 ROWS_PER_CELL = 10_000
 SAMPLED_PER_CELL = 40
+# Most tasks that the cells are dealt to.
+MOST_TASKS = 10_000
 # Places searched together, and the distances held at once.
-PLACES_PER_BLOCK = 128
+PLACES_PER_BLOCK = 16
 DISTANCES_AT_ONCE = 1_000_000
 # Bounds on distances are widened by this share, so that rounding loses nothing.
 ROUNDING = 1e-9
@@ -81,26 +83,42 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
-def blocks(places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """(rows, centre, radius) of blocks of places that lie close together."""
-    for _, rows in rows_by_cell(cut_cells(places, PLACES_PER_BLOCK), places, np.arange(len(places))):
-        centre = (places[rows].min(axis=0) + places[rows].max(axis=0)) / 2
-        yield rows, centre, float(np.sqrt(squared_distances(centre[None], places[rows]).max()))
-
-
 def distance_to_nth(centre: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, float]:
     """Distances of all points to ``centre``, and the n-th smallest of them."""
     away = np.sqrt(squared_distances(centre[None], points)[0])
     return away, float(np.partition(away, n - 1)[n - 1]) if len(away) >= n else float("inf")
 
 
+def blocks(places: np.ndarray, points: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """(places, points, reach) of blocks of places that lie close together: the
+    ``n`` nearest points of each of the places are among the points, and within reach.
+
+    Places are halved again and again, and each half looks only at the points left
+    to the whole. So places far from all others cost those in their cell nothing.
+    """
+    waiting = [(np.arange(len(places)), np.arange(len(points)))]
+    while waiting:
+        rows, near = waiting.pop()
+        low, high = places[rows].min(axis=0), places[rows].max(axis=0)
+        centre = (low + high) / 2
+        radius = float(np.sqrt(squared_distances(centre[None], places[rows]).max()))
+        away, nth = distance_to_nth(centre, points[near], n)
+        # a place is at most a radius from the centre, and so are its nearest points from nth
+        near = near[away <= (nth + 2 * radius) * (1 + ROUNDING)]
+        if len(rows) <= PLACES_PER_BLOCK:
+            yield rows, near, nth + radius
+        else:
+            halved = rows[np.argpartition(places[rows, np.argmax(high - low)], len(rows) // 2)]
+            waiting += [(half, near) for half in np.split(halved, [len(rows) // 2])]
+
+
 def find_reach(places: pd.DataFrame, points: pd.DataFrame, axes: list[str], n: int) -> pd.DataFrame:
     """The box around a cell's places, and a distance within which each of them
     has ``n`` points: that of the n-th point from a block's centre, and the way there."""
     at, known = places[axes].to_numpy(float), points[axes].to_numpy(float)
     if not len(at):
         return pd.DataFrame({"cell": [], "low": [], "high": [], "reach": []})
-    reach = max(distance_to_nth(centre, known, n)[1] + radius for _, centre, radius in blocks(at))
+    reach = max(reach for *_, reach in blocks(at, known, n))
     return pd.DataFrame({"cell": places["cell"].iloc[:1], "low": [at.min(axis=0)], "high": [at.max(axis=0)], "reach": reach * (1 + ROUNDING)})
 
 
@@ -115,10 +133,7 @@ def nearest_in_cell(places: pd.DataFrame, points: pd.DataFrame, axes: list[str],
         return found
     n_marked, last = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
     distance, before = np.zeros(len(at)), np.zeros(len(at))
-    for rows, centre, radius in blocks(at):
-        away, nth = distance_to_nth(centre, known, listed)
-        # a place is at most a radius from the centre, and so are its nearest points from nth
-        near = np.flatnonzero(away <= (nth + 2 * radius) * (1 + ROUNDING))
+    for rows, near, _ in blocks(at, known, listed):
         step = max(1, DISTANCES_AT_ONCE // len(near))
         for some in (rows[i : i + step] for i in range(0, len(rows), step)):
             squared = squared_distances(at[some], known[near])
@@ -157,7 +172,10 @@ def nearest_points(places: DataFrame, points: DataFrame, axes: Sequence[str], n:
     kept = _stored(points.select("id", "marked", *axes, F.row_number().over(in_place).alias("nth")).where(F.col("nth") <= n).drop("nth"), "points")
     share = max(1, rows_per_cell // SAMPLED_PER_CELL)
     sample = kept.where(F.pmod(F.xxhash64("id", *axes), F.lit(share)) == 0).select(*axes).toPandas()
-    cells = spark.sparkContext.broadcast(cut_cells(sample.to_numpy(float), SAMPLED_PER_CELL))
+    numbers = count()
+    cells = spark.sparkContext.broadcast(cut_cells(sample.to_numpy(float), SAMPLED_PER_CELL, numbers))
+    # A cell has few bytes but much work, so Spark must not join cells into tasks by their size.
+    tasks = min(next(numbers), MOST_TASKS)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,7 +191,7 @@ def nearest_points(places: DataFrame, points: DataFrame, axes: Sequence[str], n:
     asked = in_cells(places.select(*axes).distinct(), "places")
     kept = in_cells(kept, "points-by-cell")
     boxes = (
-        asked.groupBy("cell").cogroup(kept.groupBy("cell"))
+        _by_cell(asked, tasks).cogroup(_by_cell(kept, tasks))
         .applyInPandas(partial(_with_axes, find_reach, axes, n), "cell int, low array<double>, high array<double>, reach double")
         .toPandas()  # one row per cell
     )
@@ -195,7 +213,11 @@ def nearest_points(places: DataFrame, points: DataFrame, axes: Sequence[str], n:
         [*[f"{a} double" for a in axes], "listed long, n_marked long, last_id long, last_marked boolean, last_distance double, distance_before double"]
     )
     sent = kept.mapInPandas(send, kept.schema)
-    return asked.groupBy("cell").cogroup(sent.groupBy("cell")).applyInPandas(partial(_with_axes, nearest_in_cell, axes, n), result)
+    return _by_cell(asked, tasks).cogroup(_by_cell(sent, tasks)).applyInPandas(partial(_with_axes, nearest_in_cell, axes, n), result)
+
+
+def _by_cell(rows: DataFrame, tasks: int) -> GroupedData:
+    return rows.repartition(tasks, "cell").groupBy("cell")
 
 
 def _with_axes(search, axes: list[str], n: int, places: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:

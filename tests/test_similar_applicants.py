@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from riskfeat.operators.neighbours import blocks, squared_distances
 from riskfeat.plans.similar_applicants import NEIGHBOUR_DEFAULT_RATE_SQL, neighbour_default_rate
 from tests.conftest import assert_frames_match, duck
 
@@ -41,6 +42,20 @@ def test_many_cells_and_shared_places(spark, tmp_path):
     assert_frames_match(actual, expected, ["SK_ID_CURR"])
 
 
+def test_far_places_look_at_few_points():
+    """Places far apart from each other don't make all of their cell look at everything."""
+    rng = np.random.default_rng(6)
+    points = np.concatenate([rng.random((4_000, 3)), 30 * rng.normal(size=(20, 3))])
+    places = points
+    found = list(blocks(places, points, 20))
+    assert sorted(np.concatenate([rows for rows, *_ in found])) == list(range(len(places)))
+    for rows, near, reach in found:
+        away = np.sqrt(squared_distances(places[rows], points))
+        assert np.isin(np.argsort(away, axis=1)[:, :20], near).all()
+        assert (np.sort(away, axis=1)[:, 19] <= reach * (1 + 1e-9)).all()
+    assert np.median([len(near) for _, near, _ in found]) < 0.25 * len(points)
+
+
 def test_few_applicants(spark, tmp_path):
     write_applicants(spark, tmp_path, [(1, 1, 0.0, None, None), (2, 0, 3.0, None, float("nan"))], [(3, None, 0.0, 4.0, None)])
     got = {tuple(r) for r in neighbour_default_rate(spark, str(tmp_path)).collect()}
