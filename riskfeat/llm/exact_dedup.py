@@ -19,6 +19,9 @@ from riskfeat.llm.common import WHITE_SPACE, read_corpus, saved, text_or_empty
 # Documents in a shard, and fingerprints that one owner compares at a time.
 SHARD_BITS = 18
 OWNED_FINGERPRINTS = 2_000_000
+# Bits that mark wanted keys (4 MB), and the power of two of them in one of Spark's bitmaps.
+MARKS = 1 << 25
+BLOCK_BITS = 15
 
 
 def normalised(text: Column) -> Column:
@@ -90,6 +93,20 @@ def repeated_fingerprints(prints: DataFrame) -> DataFrame:
     return prints.groupBy("shard").cogroup(answers.groupBy("shard")).applyInPandas(mark, "row long")
 
 
+def marked_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and a few others.
+
+    The wanted keys are marked in a bitmap of fixed size that every task gets, so
+    that a join by key needn't move the rest, however large the tables are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    block, bit = F.shiftright(place, BLOCK_BITS), place.bitwiseAND((1 << BLOCK_BITS) - 1)
+    marks = wanted.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(marks), block == F.col("_block")).where(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1)
+    return found.select(*rows.columns)
+
+
 def group_copies(docs: DataFrame) -> DataFrame:
     """Find the copies of every document: (doc_id, keep_id, group_size, kept,
     text_sha256).
@@ -113,7 +130,10 @@ def group_copies(docs: DataFrame) -> DataFrame:
     prints = numbered.select("row", F.shiftright("row", SHARD_BITS).alias("shard"), F.xxhash64("text_sha256").alias("fingerprint"))
     suspects = saved(numbered.join(repeated_fingerprints(prints), "row"), "exact-dedup-suspects")
     same_id = F.col("doc_id").eqNullSafe(F.col("suspect"))
-    texts = docs.select("doc_id", text.alias("text")).join(suspects.select(F.col("doc_id").alias("suspect")).distinct(), same_id, "left_semi")
+    texts = marked_rows(docs.select("doc_id", text.alias("text")), suspects.select("doc_id"), "doc_id").join(
+        # as an inner join, for Spark would do a semi join first and so move all texts
+        suspects.select(F.col("doc_id").alias("suspect")).distinct(), same_id
+    ).select("text")
     # Equal texts meet here in full; copies are combined before they are sent.
     equal = (
         texts.groupBy(normalised(F.col("text")).alias("same"))

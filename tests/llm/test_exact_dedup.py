@@ -48,3 +48,11 @@ def test_odd_rows(spark):
     named = group_copies(documents(spark, [(7, "a a", None), (10, "a a", None), (8, "aa", None)]).withColumn("doc_id", F.col("doc_id").cast("string")))
     assert sorted((r.doc_id, r.keep_id, r.kept) for r in named.collect()) == [("10", "10", True), ("7", "10", False), ("8", "10", False)]
     assert group_copies(documents(spark, [])).count() == 0
+
+
+def test_few_rows_are_left_to_be_joined(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, NULL, id) AS doc_id", "'x' AS text")
+    wanted = rows.where("doc_id % 100 = 3 OR doc_id IS NULL").select("doc_id")
+    left = {r["doc_id"] for r in exact_dedup.marked_rows(rows, wanted, "doc_id").collect()}
+    assert {r["doc_id"] for r in wanted.collect()} <= left
+    assert len(left) < 220
