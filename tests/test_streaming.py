@@ -78,3 +78,19 @@ def test_installments_stream_restart_matches_batch(spark, tmp_path, monkeypatch)
         else:
             assert got[k] == pytest.approx(v), k
     assert not any(isinstance(v, float) and math.isnan(v) for v in got.values())
+
+
+def test_installments_stream_keeps_loans_once(spark, tmp_path):
+    """Loans are kept in the table of loans, not also as state that every batch has to save; a replayed batch counts once."""
+    rows = [(loan, loan % 3, 1.0, 1, -5.0, -5.0, 10.0 * loan, 10.0) for loan in range(1, 7)]
+    src, out, ckpt = tmp_path / "src", str(tmp_path / "out"), tmp_path / "ckpt"
+    for wave in range(2):
+        spark.createDataFrame(rows, INSTALLMENTS_SCHEMA).coalesce(1).write.parquet(str(src / f"w{wave}"))
+        run_installments_stream(spark, str(src / "*"), out, str(ckpt))
+    assert not (ckpt / "state").exists()
+    # the last batch is done again, as after a stop before its end was noted
+    for name in ("1", ".1.crc"):
+        (ckpt / "commits" / name).unlink()
+    run_installments_stream(spark, str(src / "*"), out, str(ckpt))
+    got = {r["SK_ID_CURR"]: r["value"] for r in current_installments_features(spark, out).where("feature = 'installments_payments_AMT_INSTALMENT_sum_sum'").collect()}
+    assert got == {0: 180.0, 1: 100.0, 2: 140.0}
