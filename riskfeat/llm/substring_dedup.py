@@ -35,10 +35,10 @@ ANCHOR_BYTES = 32
 REACH = SHORTEST - ANCHOR_BYTES + 1
 SYMBOL_BYTES = 10
 PASSES = SHORTEST // SYMBOL_BYTES
-# Bytes of a text looked at together, segments merged in a task at a time and in a shard.
+# Bytes of a text looked at together, segments merged in a task at a time (which takes 100 MB) and in a shard.
 PIECE = 1 << 20
-SEGMENTS_PER_TASK = 20_000
-SEGMENTS_PER_SHARD = 2_500
+SEGMENTS_PER_TASK = 5_000
+SEGMENTS_PER_SHARD = 1_000
 # Different segments of one anchor that a task takes; of more, single windows are compared.
 SEGMENTS_PER_ANCHOR = 1_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -46,13 +46,18 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 WANTED = ("anchor", "digest", "start", "windows", "crowded")
 
 
-def hashes_of(text: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all strings of ``length`` bytes, a power of two."""
-    hashed = (text.astype(np.uint64) + np.uint64(1)) * MIX
-    step = 1
+def rolled(text: np.ndarray, length: int, hashed: np.ndarray | None = None, step: int = 1) -> np.ndarray:
+    """Rolling sums over all strings of ``length`` bytes, a power of two, going on
+    from those over ``step`` bytes if there are any."""
+    hashed = (text.astype(np.uint64) + np.uint64(1)) * MIX if hashed is None else hashed
     while step < length:
         hashed = (hashed[:-step] ^ hashed[:-step] >> np.uint64(31)) * np.uint64(2 * step + 0x5851F42D) + hashed[step:]
         step *= 2
+    return hashed
+
+
+def mixed(hashed: np.ndarray) -> np.ndarray:
+    """Hashes from rolling sums."""
     return (hashed ^ hashed >> np.uint64(32)) * MIX
 
 
@@ -77,14 +82,15 @@ def segments_of(text: np.ndarray) -> tuple[np.ndarray, ...]:
         piece = text[base : base + PIECE + SHORTEST - 1]
         if len(piece) < SHORTEST:
             break
-        strings = hashes_of(piece, ANCHOR_BYTES)
+        sums = rolled(piece, ANCHOR_BYTES)
+        strings = mixed(sums)
         place = anchors(strings)
         start = np.flatnonzero(np.diff(place, prepend=-1))
         windows = np.diff(start, append=len(place))
         # two overlapping strings of 64 bytes cover a window, its first and last windows a segment
-        halves = hashes_of(piece, 64)
-        window = halves * np.uint64(3) ^ np.roll(halves, 64 - SHORTEST) >> np.uint64(7)
-        digest = (window[start] * MIX ^ window[start + windows - 1]) + windows.astype(np.uint64)
+        halves = rolled(piece, 64, sums, ANCHOR_BYTES)
+        window = lambda at: mixed(halves[at]) * np.uint64(3) ^ mixed(halves[at + SHORTEST - 64]) >> np.uint64(7)
+        digest = (window(start) * MIX ^ window(start + windows - 1)) + windows.astype(np.uint64)
         found.append((start + base, windows, strings[place[start]].view(np.int64), digest.view(np.int64)))
     return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.zeros(0, np.int64) for _ in range(4))
 

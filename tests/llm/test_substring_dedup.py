@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import pandas as pd
 import pytest
 
 from riskfeat.llm import substring_dedup
@@ -87,3 +89,18 @@ def test_odd_rows(spark):
     rows = remove_repeats(documents(spark, [(None, long, "s"), (1, long, None), (2, None, None)])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 0), (2, 0)]
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_memory_of_a_full_task():
+    """Several tasks of full size fit beside each other."""
+    r = random.Random(1)
+    n = substring_dedup.SEGMENTS_PER_TASK
+    segments = [(i // 3, i, i, 0, 0, 35, r.randbytes(35 + substring_dedup.SHORTEST - 1)) for i in range(n)]
+    segments = pd.DataFrame(segments, columns=["anchor", "digest", "doc_id", "version", "start", "windows", "content"])
+    tracemalloc.start()
+    try:
+        judged = substring_dedup.judge_segments(segments)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(judged) == n and peak < 150e6
